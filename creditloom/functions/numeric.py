@@ -32,7 +32,14 @@ def finite_sql(name: str) -> str:
     call rather than one for every operator.
     """
     value = f"double({quoted(name)})"
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+    # Infinity times zero is NaN. This compiles to a third of the code that a comparison takes,
+    # which keeps wide projections below the size that the JVM still optimises.
+    return f"nanvl({value} * 0 + {value}, NULL)"
+
+
+def double_sql(number: float) -> str:
+    """A number as SQL text that gives back exactly the same double."""
+    return f"double('{float(number)!r}')"
 
 
 def sigmoid(log_odds: Column) -> Column:

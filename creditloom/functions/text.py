@@ -71,5 +71,5 @@ def numeric_label(number: Column) -> Column:
 
 def text_label(text: Column) -> Column:
     """``'0'`` or ``'1'`` if the stripped text is one of ``LABEL_SPELLINGS``, else null."""
-    stripped = strip(text)
-    return F.when(stripped.isin(*LABEL_SPELLINGS), F.substring(stripped, 1, 1))
+    as_given, stripped = (F.when(each.isin(*LABEL_SPELLINGS), each) for each in (text, strip(text)))
+    return F.substring(F.coalesce(as_given, stripped), 1, 1)

@@ -15,7 +15,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import finite_sql
+from creditloom.functions.numeric import double_sql, finite_sql
 from creditloom.operators.distribution import value_counts
 from creditloom.operators.order_statistics import OrderStatistics
 from creditloom.operators.profiling import weighted_moments
@@ -50,7 +50,7 @@ class FeaturePreparer(Transformer, HasInputCols, DefaultParamsReadable, DefaultP
         statistics = self.getOrDefault(self.statistics)
         if name not in statistics:
             return "0D"
-        fill, center, scale = (f"double('{number!r}')" for number in statistics[name])
+        fill, center, scale = map(double_sql, statistics[name])
         return f"(coalesce({finite_sql(name)}, {fill}) - {center}) / {scale}"
 
 

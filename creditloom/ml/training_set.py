@@ -26,7 +26,7 @@ _MAX_ROWS_PER_PARTITION = 500_000
 class TrainingSet:
     """Labelled rows with their folds and fitted preprocessing. Use it in a ``with`` block.
 
-    Rows are placed and ordered by their id, so bootstrap draws do not depend on how the input
+    A row's place follows from its content, so bootstrap draws do not depend on how the input
     was laid out, and a partition that is recomputed after a lost executor comes out the same.
     """
 
@@ -52,7 +52,8 @@ class TrainingSet:
 
         self.preparers = fit_preparers(rows, spec.features, [NO_FOLD, *self.folds])
         placed = rows.repartition(n_partitions, spec.id_column)
-        self.rows = placed.sortWithinPartitions(spec.id_column)
+        # Similar rows end up in the same tree nodes; side by side, they are counted faster.
+        self.rows = placed.sortWithinPartitions(*spec.features, spec.id_column)
 
     def __enter__(self) -> TrainingSet:
         self.rows.persist().count()

@@ -131,13 +131,15 @@ def code_violations(frame: DataFrame, spec: TableSpec) -> DataFrame:
     One row per ``feature`` and ``invalid_value`` has its ``n_rows``, and ``feature_rows`` for
     all values of that feature.
     """
-    feature = F.col("feature")
-    values = [F.when(feature == name, F.col(name)) for name in spec.allowed_codes]
+    offences = [
+        F.when(F.expr(f"NOT {test}"), F.create_map(F.lit(name), F.col(name)))
+        for name, test in _code_tests(spec).items()
+    ]
+    first_offence = F.coalesce(*offences, F.lit(None).cast("map<string,double>"))
     counts = (
-        frame.withColumn("feature", first_bad_code(spec))
-        .groupBy("feature", F.coalesce(*values, F.lit(None).cast("double")).alias("invalid_value"))
-        .agg(F.count("feature").alias("n_rows"))
-        .where(F.col("n_rows") > 0)
+        frame.select(F.explode(first_offence).alias("feature", "invalid_value"))
+        .groupBy("feature", "invalid_value")
+        .agg(F.count("*").alias("n_rows"))
     )
     per_feature = counts.groupBy("feature").agg(F.sum("n_rows").alias("feature_rows"))
     return counts.join(F.broadcast(per_feature), "feature")

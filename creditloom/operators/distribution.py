@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import constant
+from creditloom.operators.long_form import POSITION, cells, column_name
 from creditloom.operators.order_statistics import OrderStatistics
 from creditloom.operators.small import small_table
 from creditloom.sources.scratch import materialize
@@ -29,10 +29,9 @@ class Quartiles(NamedTuple):
 
 def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Rows of ``(*by, column_name, value, n_rows)``. Null and NaN both count as the null value."""
-    cells = F.posexplode(F.array(*columns).cast("array<double>")).alias("_column", "_cell")
-    value = F.nanvl(F.col("_cell"), F.lit(None).cast("double")).alias("value")
-    name = constant(list(columns), "array<string>")[F.col("_column")].alias("column_name")
-    counted = frame.select(*by, cells).groupBy(*by, "_column", value).count()
+    value = F.expr("nanvl(value, NULL) AS value")
+    counted = cells(frame, columns, by).groupBy(*by, POSITION, value).count()
+    name = column_name(columns).alias("column_name")
     return counted.select(*by, name, "value", F.col("count").alias("n_rows"))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.numeric import double_sql, quoted
 from creditloom.operators.cleaning import drop_incomplete
 from creditloom.operators.distribution import Distribution
 from creditloom.operators.small import small_table
@@ -32,8 +33,10 @@ def role_fills(distribution: Distribution, spec: TableSpec) -> dict[str, float]:
 
 
 def fill_missing(frame: DataFrame, fills: Mapping[str, float]) -> DataFrame:
-    """Replace null and NaN by the given values, which may have been learned on another table."""
-    return frame.fillna(dict(fills))
+    """Replace nulls by the given values, which may have been learned on another table."""
+    return frame.withColumns(
+        {name: F.expr(f"coalesce({quoted(name)}, {double_sql(v)})") for name, v in fills.items()}
+    )
 
 
 def fill_by_role(frame: DataFrame, spec: TableSpec) -> DataFrame:

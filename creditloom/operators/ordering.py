@@ -28,6 +28,12 @@ def range_slices(frame: DataFrame, by: Sequence[str], order: Column | str) -> Da
     return frame.repartitionByRange(*by, order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Lay rows out for a window over ``SLICE``. Hashing would give some tasks several slices."""
+    n_partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(n_partitions, SLICE)
+
+
 def running_totals(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
 ) -> DataFrame:
@@ -43,7 +49,8 @@ def running_totals(
 
     # Only a slice's first and last group can reach beyond it: at most two rows per partition.
     carries = F.broadcast(_carries(sliced, by, amounts))
-    joined = sliced.join(carries, F.struct(*by, SLICE) == F.col(f"{_CARRY}.key"), "left")
+    same_slice = F.struct(*by, SLICE) == F.col(f"{_CARRY}.key")
+    joined = one_task_per_slice(sliced.join(carries, same_slice, "left"))
 
     in_slice = Window.partitionBy(*by, SLICE).orderBy(_POSITION)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)

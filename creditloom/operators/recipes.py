@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.hashing import row_hash
@@ -55,20 +55,23 @@ class StandardCleaning:
         Pass the stored result of ``rows`` as ``survivors`` to save de-duplicating again.
         """
         survivors = self.rows() if survivors is None else survivors
-        kept = survivors.select(*self.carry, F.lit("kept").alias("_fate"), F.lit(0).alias("_gaps"))
-        fate = F.col("_fate")
-        original_rows, final_rows = F.count_if(fate != "kept"), F.count_if(fate == "kept")
-        cells_filled = F.sum(F.when(fate != "bad_target", F.col("_gaps")))
+        n_rows = F.count("*").alias("n_rows")
+        judged = self._fates().groupBy(*self.carry, "fate").agg(n_rows, F.sum("gaps").alias("gaps"))
+        kept = survivors.groupBy(*self.carry).agg(F.lit("kept").alias("fate"), n_rows)
+
+        def total(column: str, *fates: str) -> Column:
+            return F.sum(F.when(F.col("fate").isin(*fates), F.col(column)).otherwise(0))
+
+        original_rows, final_rows = total("n_rows", *_REJECTIONS, "valid"), total("n_rows", "kept")
         return (
-            self._fates()
-            .unionByName(kept)
+            judged.unionByName(kept, allowMissingColumns=True)
             .groupBy(*self.carry)
             .agg(
                 original_rows.alias("original_rows"),
-                *[F.count_if(fate == reason).alias(reason) for reason in _REJECTIONS],
-                (F.count_if(fate == "valid") - final_rows).alias("duplicates"),
+                *[total("n_rows", reason).alias(reason) for reason in _REJECTIONS],
+                (total("n_rows", "valid") - final_rows).alias("duplicates"),
                 final_rows.alias("final_rows"),
-                F.coalesce(cells_filled, F.lit(0)).alias("cells_filled"),
+                total("gaps", "incomplete", "bad_code", "valid").alias("cells_filled"),
                 percent(original_rows - final_rows, original_rows).alias("removed_pct"),
                 percent(final_rows, original_rows).alias("retention_pct"),
             )
@@ -85,7 +88,7 @@ class StandardCleaning:
         )
         with_gaps = self.typed.withColumn("_gaps", cleaning.count_missing(list(self.fills)))
         filled = imputation.fill_missing(with_gaps, self.fills)
-        return filled.select(*self.carry, fate.alias("_fate"), "_gaps")
+        return filled.select(*self.carry, fate.alias("fate"), F.col("_gaps").alias("gaps"))
 
 
 @dataclass(frozen=True)

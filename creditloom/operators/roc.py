@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import wide
 from creditloom.operators import metrics
-from creditloom.operators.ordering import SLICE, range_slices, running_totals
+from creditloom.operators.ordering import SLICE, one_task_per_slice, range_slices, running_totals
 from creditloom.spec import APPROVAL_CUTOFF
 
 
@@ -153,13 +153,14 @@ def _area(steps: DataFrame, by: Sequence[str], cells: Sequence[str] = ()) -> Dat
     """Merge scores into slices and slices into groups, giving a won pair 2 points and a tie 1."""
     good = wide(F.col("n_good"))
 
-    def merge(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-        points = F.col("auc_numerator") + good * (2 * _bad_below(keys, order))
-        sums = _sums("n_good", "n_bad", *cells, "auc_numerator")
-        return parts.withColumn("auc_numerator", points).groupBy(*keys).agg(*sums)
+    def merge(parts: DataFrame, keys: Sequence[str], order: str, points: Column) -> DataFrame:
+        ordered = parts.withColumn("_bad_below", _bad_below(keys, order))
+        sums = _sums("n_good", "n_bad", *cells)
+        return ordered.groupBy(*keys).agg(*sums, F.sum(points).alias("auc_numerator"))
 
-    tied = range_slices(steps, by, "score").withColumn("auc_numerator", good * F.col("n_bad"))
-    groups = merge(merge(tied, [*by, SLICE], "score"), by, SLICE)
+    sliced = one_task_per_slice(range_slices(steps, by, "score"))
+    slices = merge(sliced, [*by, SLICE], "score", good * F.expr("2 * _bad_below + n_bad"))
+    groups = merge(slices, by, SLICE, good * F.expr("2 * _bad_below") + F.col("auc_numerator"))
     denominator = good * (2 * F.col("n_bad"))
     return groups.withColumns(
         {"auc_denominator": denominator, "auc_roc": _quotient(F.col("auc_numerator"), denominator)}

@@ -8,41 +8,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import constant, finite_sql, sigmoid
+from creditloom.functions.numeric import constant, double_sql, finite_sql, quoted, sigmoid
 from creditloom.operators.metrics import decision
 from creditloom.operators.small import collect_small
 
-MAX_SCORECARDS = 1000
-_LISTS = ("fill_values", "centers", "scales", "weights")
+MAX_SCORECARDS = 100
 
 
 def apply_scorecards(loans: DataFrame, scorecards: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per loan and scorecard, with ``model_key``, ``probability`` and ``predicted_label``.
 
-    The few scorecards become a constant of the plan, so scoring needs no join and works on
+    The few scorecards become constants of the plan, so scoring needs no join and works on
     streams too. A null or non-finite feature takes the scorecard's fill value.
     """
-    scorecards = scorecards.select("model_key", "intercept", *_LISTS)
-    cards = [row.asDict() for row in collect_small(scorecards, "scorecards", MAX_SCORECARDS)]
-    for card in cards:
-        if any(len(card[name]) != len(features) for name in _LISTS):
-            raise ValueError(f"{card['model_key']!r} is no model of {len(features)} features")
-
-    terms = [
-        f"_card.weights[{i}] * (coalesce({finite_sql(name)}, _card.fill_values[{i}])"
-        f" - _card.centers[{i}]) / _card.scales[{i}]"
-        for i, name in enumerate(features)
-    ]
-    log_odds = F.col("_card.intercept") + F.expr(" + ".join(terms))
-    each_card = F.explode(constant(cards, f"array<{scorecards.schema.simpleString()}>"))
+    cards = collect_small(scorecards, "scorecards", MAX_SCORECARDS)
+    values = {f"_finite_{name}": F.expr(finite_sql(name)) for name in features}
+    log_odds = F.array(*[F.expr(_log_odds_sql(card, list(values))) for card in cards])
+    keys = constant([card["model_key"] for card in cards], "array<string>")
     return (
-        loans.withColumn("_card", each_card)
-        .withColumns({"model_key": F.col("_card.model_key"), "probability": sigmoid(log_odds)})
+        loans.withColumns(values)
+        .select("*", F.posexplode(log_odds).alias("_card", "_log_odds"))
+        .withColumn("model_key", keys[F.col("_card")])
+        .withColumn("probability", sigmoid(F.col("_log_odds")))
         .withColumn("predicted_label", decision(F.col("probability")))
-        .drop("_card")
+        .drop(*values, "_card", "_log_odds")
     )
 
 
@@ -50,3 +42,15 @@ def latest_revisions(requests: DataFrame, keys: Sequence[str] = ("request_id",))
     """The row with the highest ``revision`` for each key; redelivered rows count once."""
     others = [name for name in requests.columns if name not in keys]
     return requests.groupBy(*keys).agg(*[F.max_by(c, "revision").alias(c) for c in others])
+
+
+def _log_odds_sql(card: Row, columns: Sequence[str]) -> str:
+    lists = [card[name] for name in ("fill_values", "centers", "scales", "weights")]
+    if any(len(numbers) != len(columns) for numbers in lists):
+        raise ValueError(f"{card['model_key']!r} is no model of {len(columns)} features")
+    terms = [
+        f"(coalesce({quoted(name)}, {double_sql(fill)}) - {double_sql(center)})"
+        f" * {double_sql(weight / scale)}"
+        for name, fill, center, scale, weight in zip(columns, *lists, strict=True)
+    ]
+    return " + ".join([*terms, double_sql(card["intercept"])])

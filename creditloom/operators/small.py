@@ -32,6 +32,11 @@ def collect_small(summary: DataFrame, what: str, limit: int = MAX_SMALL_ROWS) ->
     return rows
 
 
+def keep_small(summary: DataFrame, what: str) -> DataFrame:
+    """Compute a small aggregate now, so that using it several times scans nothing again."""
+    return small_table(summary.sparkSession, collect_small(summary, what), summary.schema)
+
+
 def place_in_report(order: Sequence[Column | str], by: Sequence[str] = ()) -> Column:
     """Places from 1 in a small report. For tables that grow, use ``ordering.row_numbers``."""
     return F.row_number().over(Window.partitionBy(*by).orderBy(*order))

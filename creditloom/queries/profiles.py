@@ -12,6 +12,7 @@ from creditloom.operators.distribution import Distribution
 from creditloom.operators.features import DERIVED_FEATURES, add_derived_features
 from creditloom.operators.histograms import BINS_PER_CLASS, bin_columns, bin_distribution
 from creditloom.operators.scaling import Scaling, compare_scaled
+from creditloom.operators.small import keep_small
 from creditloom.sources.tables import read_loans, read_table
 from creditloom.spec import APPLICATIONS, LOANS
 
@@ -91,7 +92,8 @@ def collinear_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features most in favour of repayment, and the 5 strongest continuous ones."""
-    found = correlation.correlate_with(read_loans(spark, data_dir), LOANS.features, LOANS.target)
+    loans = read_loans(spark, data_dir)
+    found = keep_small(correlation.correlate_with(loans, LOANS.features, LOANS.target), "features")
     continuous = found.where(F.col("feature").isin(*LOANS.continuous))
     rankings = {
         "signed": correlation.strongest(found, 15),

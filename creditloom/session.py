@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM does not optimise longer methods, so Spark should split its generated code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the call site of every column operation doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

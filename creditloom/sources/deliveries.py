@@ -80,7 +80,7 @@ class Deliveries:
         headers = lines.groupBy("file_id").agg(
             F.min("line_no").alias("header_line"),
             F.max("line_no").alias("last_line"),
-            F.transform(_split_fields(header), _unquote).alias("names"),
+            _split_fields(header).alias("names"),
         )
         self._files = materialize(self._check(materialize(headers, "headers")), "files")
 
@@ -106,7 +106,7 @@ class Deliveries:
         wanted = constant(list(columns), "array<string>")
         places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
         sound = self._files.where(F.col("n_broken") == 0).withColumn("places", places)
-        texts = F.transform("places", lambda place: _unquote(F.get("fields", place)))
+        texts = F.transform("places", lambda place: F.get("fields", place))
         return (
             self._data_lines(sound)
             # The one-row generator makes Spark split a line once, not once for each column.
@@ -150,8 +150,8 @@ class Deliveries:
 
 
 def _split_fields(line: Column) -> Column:
-    split_outside_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), split_outside_quotes).otherwise(F.split(line, ","))
+    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(pieces, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:
