@@ -9,14 +9,14 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.ml.preprocessing import FEATURES
+from creditloom.ml.preprocessing import prepared_columns
 from creditloom.ml.training_set import Examples, TrainingSet
 from creditloom.operators.metrics import decision
 from creditloom.spec import TableSpec
 
 
 class Classifier(Transformer):
-    """The last stage of a model: turns ``FEATURES`` into ``probability`` and ``predicted_label``."""
+    """The last stage of a model: adds ``probability`` and ``predicted_label`` to prepared rows."""
 
     @abstractmethod
     def add_probabilities(
@@ -36,7 +36,7 @@ class Classifier(Transformer):
             self.add_probabilities(dataset, "probability")
             .withColumn("probability", F.col("probability")[0])
             .withColumn("predicted_label", decision(F.col("probability")))
-            .drop(FEATURES)
+            .drop(*prepared_columns(dataset))
         )
 
 
@@ -62,12 +62,6 @@ class Learner(ABC):
         return family[0]
 
 
-def fit_model(learner: Learner, frame: DataFrame, spec: TableSpec) -> PipelineModel:
-    """Fit one model on a labelled table."""
-    with TrainingSet(frame, spec) as training:
-        return learner.fit(training)
-
-
 def score_labelled(
     model: PipelineModel, frame: DataFrame, spec: TableSpec, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -23,15 +23,20 @@ from creditloom.operators.sampling import FOLD
 from creditloom.operators.small import small_table
 from creditloom.sources.scratch import materialize
 
-FEATURES = "_features"
 # Stands for "no fold is held out" wherever a fold number is expected.
 NO_FOLD = -1
+_PREFIX = "_prepared_"
+
+
+def prepared_columns(rows: DataFrame) -> list[str]:
+    """The columns that a ``FeaturePreparer`` has added to the rows, in feature order."""
+    return [name for name in rows.columns if name.startswith(_PREFIX)]
 
 
 class FeaturePreparer(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds ``FEATURES``, the array of a row's filled and standardised input columns.
+    """Adds a filled and standardised copy of each input column.
 
-    A column that had no value in training is left out of the model: its entry is always 0.
+    A column that had no value in training is left out of the model: its copy is always 0.
     """
 
     statistics = Param(Params._dummy(), "statistics", "fill value, center and scale by column")
@@ -43,15 +48,16 @@ class FeaturePreparer(Transformer, HasInputCols, DefaultParamsReadable, DefaultP
         self._set(inputCols=list(columns), statistics=statistics or {})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        entries = ", ".join(map(self._prepared_sql, self.getInputCols()))
-        return dataset.withColumn(FEATURES, F.expr(f"array({entries})"))
+        copies = map(self._prepared_sql, self.getInputCols())
+        return dataset.selectExpr("*", *[f"{sql} AS {_PREFIX}{i}" for i, sql in enumerate(copies)])
 
     def _prepared_sql(self, name: str) -> str:
         statistics = self.getOrDefault(self.statistics)
         if name not in statistics:
             return "0D"
-        fill, center, scale = map(double_sql, statistics[name])
-        return f"(coalesce({finite_sql(name)}, {fill}) - {center}) / {scale}"
+        fill, center, scale = statistics[name]
+        filled = f"coalesce({finite_sql(name)}, {double_sql(fill)})"
+        return f"({filled} - {double_sql(center)}) * {double_sql(1 / scale)}"
 
 
 def fit_preparers(

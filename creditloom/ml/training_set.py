@@ -1,4 +1,4 @@
-"""Training rows, laid out and cached once for all the fits that a job makes."""
+"""Training rows, laid out and stored once for all the fits that a job makes."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.ml.preprocessing import FEATURES, NO_FOLD, FeaturePreparer, fit_preparers
+from creditloom.ml.preprocessing import NO_FOLD, FeaturePreparer, fit_preparers, prepared_columns
 from creditloom.operators.cleaning import null_non_finite
 from creditloom.operators.features import balanced_weight
 from creditloom.operators.sampling import FOLD, assign_folds
 from creditloom.operators.small import collect_small
+from creditloom.sources.scratch import materialize
 from creditloom.spec import TableSpec
 
 CLASS_WEIGHTS = ("balanced", "none")
@@ -24,10 +25,11 @@ _MAX_ROWS_PER_PARTITION = 500_000
 
 
 class TrainingSet:
-    """Labelled rows with their folds and fitted preprocessing. Use it in a ``with`` block.
+    """Labelled rows with their folds and their fitted preprocessing.
 
-    A row's place follows from its content, so bootstrap draws do not depend on how the input
-    was laid out, and a partition that is recomputed after a lost executor comes out the same.
+    The rows go to a scratch table, so each of MLlib's many small jobs has a short lineage that
+    survives a lost executor. A row's place there follows from its content, so bootstrap draws
+    do not depend on how the input was laid out.
     """
 
     def __init__(self, frame: DataFrame, spec: TableSpec, n_folds: int | None = None) -> None:
@@ -50,17 +52,11 @@ class TrainingSet:
         self.concurrent_fits = min(max(room, 1), MAX_CONCURRENT_FITS)
         self.fit_slots = threading.BoundedSemaphore(self.concurrent_fits)
 
-        self.preparers = fit_preparers(rows, spec.features, [NO_FOLD, *self.folds])
         placed = rows.repartition(n_partitions, spec.id_column)
         # Similar rows end up in the same tree nodes; side by side, they are counted faster.
-        self.rows = placed.sortWithinPartitions(*spec.features, spec.id_column)
-
-    def __enter__(self) -> TrainingSet:
-        self.rows.persist().count()
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self.rows.unpersist()
+        ordered = placed.sortWithinPartitions(*spec.features, spec.id_column)
+        self.rows = materialize(ordered, "training-rows")
+        self.preparers = fit_preparers(self.rows, spec.features, [NO_FOLD, *self.folds])
 
     def class_sizes(self, held_out: int = NO_FOLD) -> Counter[int]:
         """The rows of each class outside the held-out fold."""
@@ -101,9 +97,9 @@ class Examples:
         target = self.training.spec.target
         balanced = class_weight == "balanced"
         weight = balanced_weight(target, self.class_sizes) if balanced else F.lit(1.0)
-        rows = self.training.rows.where(F.col(FOLD) != self.held_out)
-        return self.preparer.transform(rows).select(
-            array_to_vector(FEATURES).alias("features"),
+        rows = self.preparer.transform(self.training.rows.where(F.col(FOLD) != self.held_out))
+        return rows.select(
+            array_to_vector(F.array(*prepared_columns(rows))).alias("features"),
             F.col(target).alias("label"),
             weight.alias("weight"),
         )

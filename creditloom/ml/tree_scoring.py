@@ -12,7 +12,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.ml.preprocessing import FEATURES
+from creditloom.ml.preprocessing import prepared_columns
 from creditloom.sources.scratch import materialize
 
 # About 70 MB. A larger forest is applied in several passes, a block of trees at a time.
@@ -37,10 +37,11 @@ def add_leaf_shares(
 ) -> DataFrame:
     """Add an array that holds, for each cut, the mean good share of the leaves a row reaches."""
     scored = rows.withColumn(column, F.array_repeat(F.lit(0.0), len(cuts)))
+    features = F.array(*prepared_columns(rows))
     blocks = _blocks(nodes)
     for block in blocks:
         trees = rows.sparkSession.sparkContext.broadcast(_fetch(nodes, block))
-        scored = scored.withColumn(column, _add_shares_udf(trees, cuts)(FEATURES, column))
+        scored = scored.withColumn(column, _add_shares_udf(trees, cuts)(features, column))
         if block is not blocks[-1]:
             scored = materialize(scored, "partial-scores")
             trees.destroy()

@@ -100,6 +100,11 @@ def drop_incomplete(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.where(_all_of(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
+def drop_non_finite(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop the rows in which any of the columns is null, NaN or infinite."""
+    return frame.where(_all_of(f"abs({quoted(name)}) < double('inf')" for name in columns))
+
+
 def first_bad_code(spec: TableSpec) -> Column:
     """The name of a row's first feature that holds a number outside its allowed codes, or null."""
     offenders = [F.when(F.expr(f"NOT {test}"), name) for name, test in _code_tests(spec).items()]

@@ -13,6 +13,7 @@ from creditloom.queries.shared_sql import (
     fences,
     filled,
     finite,
+    padded,
     quotient,
     rows_where,
     stripped,
@@ -143,14 +144,14 @@ FROM clean GROUP BY credit_risk
 
 CLEAN_COLUMN_STATISTICS = f"""
 WITH {_CLEANING}
-SELECT feature AS column_name, count(*) AS n_rows, {COLUMN_STATISTICS},
+SELECT feature AS column_name, count(value) AS n_rows, {COLUMN_STATISTICS},
     {finite('corr(value, credit_risk)')} AS target_r
-FROM {cells('clean', LOANS.columns, 'credit_risk')} GROUP BY feature
+FROM {cells(padded('clean'), LOANS.columns, 'credit_risk')} GROUP BY feature
 """
 
 FEATURE_REVIEW = f"""
 WITH {_CLEANING},
-clean_cells AS {cells('clean', LOANS.features, 'row_id', 'credit_risk')},
+clean_cells AS {cells(padded('clean'), LOANS.features, 'row_id', 'credit_risk')},
 singles AS (
     SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3,
         {finite('corr(value, credit_risk)')} AS target_r
@@ -159,13 +160,13 @@ singles AS (
 outliers AS (
     SELECT feature,
         {rows_where('value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)')} AS n_outliers,
-        100 * n_outliers / count(*) AS outlier_pct
+        {quotient('100 * n_outliers', 'count(value)')} AS outlier_pct
     FROM clean_cells JOIN singles USING (feature)
     WHERE feature IN {LOANS.continuous} GROUP BY feature
 ),
 pairs AS (
     SELECT a.feature, abs({finite('corr(a.value, b.value)')}) AS abs_r
-    FROM clean_cells AS a JOIN clean_cells AS b USING (row_id)
+    FROM clean_cells AS a JOIN clean_cells AS b ON a.row_id IS NOT DISTINCT FROM b.row_id
     WHERE a.feature <> b.feature GROUP BY a.feature, b.feature
 )
 SELECT feature, n_outliers, outlier_pct, target_r,

@@ -26,7 +26,8 @@ def read_application_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The sound deliveries as one table of raw text, whatever order their columns came in."""
-    return load_deliveries(spark, _inbox(spark, data_dir), output_folder(spark, output_dir))
+    raw = load_deliveries(spark, _inbox(spark, data_dir), output_folder(spark, output_dir))
+    return raw.withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
 def clean_application_files(

@@ -10,7 +10,7 @@ from creditloom.operators.scaling import Scaling
 from creditloom.plans.cleaning import run_capped_cleaning
 from creditloom.plans.preparation import run_derived_preparation, run_preparation
 from creditloom.sources.scratch import output_folder
-from creditloom.sources.tables import read_loans, table_path
+from creditloom.sources.tables import read_loans, read_table, table_path
 from creditloom.spec import CV_FOLDS, LOANS, SEED, TEST_SHARE
 
 _ID, _TARGET = LOANS.id_column, LOANS.target
@@ -18,8 +18,8 @@ _ID, _TARGET = LOANS.id_column, LOANS.target
 
 def keep_complete_valid_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settled loans that need no repair: nothing is missing and every code is allowed."""
-    complete = cleaning.drop_incomplete(read_loans(spark, data_dir), LOANS.features)
-    return cleaning.keep_allowed_codes(complete, LOANS)
+    loans = read_table(spark, data_dir, "settled_loans").select(_ID, *LOANS.columns)
+    return cleaning.keep_allowed_codes(cleaning.drop_non_finite(loans, LOANS.features), LOANS)
 
 
 def drop_duplicate_loans(spark: SparkSession, data_dir: str) -> DataFrame:

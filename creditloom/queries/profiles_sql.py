@@ -9,6 +9,8 @@ from creditloom.queries.shared_sql import (
     cells,
     each,
     finite,
+    padded,
+    quotient,
     rows_where,
 )
 from creditloom.spec import APPLICATIONS, LOANS
@@ -16,13 +18,14 @@ from creditloom.spec import APPLICATIONS, LOANS
 
 def _table_profile(name: str, rows: str, shape: str, columns: tuple, compared: tuple) -> str:
     return f"""
-    SELECT '{name}', count(*), {shape}, {each('count(*) - count(@)', columns, ' + ')},
+    SELECT '{name}', count(*), {shape}, {each(rows_where('@ IS NULL'), columns, ' + ')},
         count(*) - (SELECT count(*) FROM (SELECT DISTINCT {each('@', compared)} FROM {rows}))
     FROM {rows}"""
 
 
 def _loan_table_profile(name: str) -> str:
-    rows = f"(SELECT * REPLACE ({each('if(isnan(@), NULL, @) AS @', LOANS.features)}) FROM {name})"
+    without_nan = each("nullif(@::VARCHAR, 'nan')::DOUBLE AS @", LOANS.features)
+    rows = f"(SELECT * REPLACE ({without_nan}) FROM {name})"
     columns = ("loan_id", "branch_id", *LOANS.columns)
     return _table_profile(name, rows, "23, 0, 23", columns, LOANS.columns)
 
@@ -49,16 +52,16 @@ def _histograms(keys: str, n_bins: int) -> str:
 
 
 def _pairs(table: str, names: tuple) -> str:
-    return f"""present AS (SELECT * FROM {cells(table, names, 'loan_id')}),
+    return f"""present AS (SELECT * FROM {cells(padded(table), names, 'loan_id')}),
     pairs AS (
         SELECT a.feature AS column_a, b.feature AS column_b, count(a.value + b.value) AS n_pairs,
             {finite('corr(a.value, b.value)')} AS r
-        FROM present AS a JOIN present AS b USING (loan_id) GROUP BY ALL
+        FROM present AS a JOIN present AS b ON a.loan_id IS NOT DISTINCT FROM b.loan_id GROUP BY ALL
     )"""
 
 
 _CONTINUOUS = f"""{SETTLED},
-continuous AS {cells('settled', LOANS.continuous, 'credit_risk')},
+continuous AS {cells(padded('settled'), LOANS.continuous, 'credit_risk')},
 quartiles AS (
     SELECT feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
         quantile_cont(value, 0.75) AS q3, q3 - q1 AS iqr
@@ -85,7 +88,7 @@ SELECT * FROM (
 COLUMN_STATISTICS = f"""
 WITH {SETTLED}
 SELECT feature AS column_name, count(value) AS n_values, {shared_sql.COLUMN_STATISTICS}
-FROM {cells('settled', LOANS.columns)} GROUP BY feature
+FROM {cells(padded('settled'), LOANS.columns)} GROUP BY feature
 """
 
 CODE_COUNTS = f"""
@@ -119,7 +122,7 @@ fences AS (
 counts AS (
     SELECT multiplier, feature, {rows_where('value < lower_fence')} AS n_low,
         {rows_where('value > upper_fence')} AS n_high, n_low + n_high AS n_outliers,
-        100 * n_outliers / count(*) AS outlier_pct
+        {quotient('100 * n_outliers', 'count(credit_risk)')} AS outlier_pct
     FROM continuous JOIN fences USING (feature) GROUP BY multiplier, feature
 )
 SELECT *,
@@ -149,7 +152,7 @@ SELECT feature, count(raw) AS n_values, {each(_MOMENTS, ('raw', 'scaled'))}
 FROM (
     SELECT feature, value AS raw, (value - avg(value) OVER same_feature)
         / coalesce(nullif(stddev_pop(value) OVER same_feature, 0), 1) AS scaled
-    FROM {cells('settled', LOANS.features)} WINDOW same_feature AS (PARTITION BY feature)
+    FROM {cells(padded('settled'), LOANS.features)} WINDOW same_feature AS (PARTITION BY feature)
 )
 GROUP BY feature
 """

@@ -47,6 +47,11 @@ def cells(table: str, names: Iterable[str], *kept: str) -> str:
     return f"({each(select, names, ' UNION ALL ')})"
 
 
+def padded(table: str) -> str:
+    """The table and one row of nulls, so that a report lists its columns even if it is empty."""
+    return f"(SELECT * FROM {table} UNION ALL BY NAME SELECT NULL AS credit_risk)"
+
+
 def filled(table: str) -> str:
     """The table with medians in its continuous gaps and modes in its coded ones."""
     median = f"coalesce(@, (SELECT quantile_cont(@, 0.5) FROM {table})) AS @"

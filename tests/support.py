@@ -1,7 +1,7 @@
 """Comparing tables, and plain single-machine versions of what the library computes."""
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -88,7 +88,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def plain(value):
-        return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+        return value.astimezone(UTC).replace(tzinfo=None) if _has_zone(value) else value
 
     def order(value):
         if isinstance(value, float):
@@ -99,6 +99,10 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [order(value) for value in row])
 
 
+def _has_zone(value) -> bool:
+    return isinstance(value, datetime) and value.tzinfo is not None
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
