@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _SECONDS_PER_DAY = 86_400
 _FRACTION_BASE = 10**13
@@ -82,9 +83,17 @@ def fraction_digits(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator > 0, F.array(*digits))
 
 
-def constant(value: Any, data_type: str) -> Column:
+def constant(value: Any, data_type: DataType | str) -> Column:
     """A literal array, map or struct from nested lists and dicts, handed to Spark in one piece."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
+def computed_once(value: Column) -> Column:
+    """The value as the output of a one-row generator, for use as a whole new column.
+
+    The optimizer would otherwise copy a costly expression into every filter that mentions it.
+    """
+    return F.explode(F.array(value))
 
 
 def lookup(key: Column, values: Mapping[Any, Any], default: Any = None) -> Column:

@@ -47,15 +47,19 @@ class FeaturePreparer(Transformer, HasInputCols, DefaultParamsReadable, DefaultP
         super().__init__()
         self._set(inputCols=list(columns), statistics=statistics or {})
 
+    def statistics_of(self, name: str) -> list[float] | None:
+        """A column's fill value, center and scale, or ``None`` if it is left out."""
+        return self.getOrDefault(self.statistics).get(name)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         copies = map(self._prepared_sql, self.getInputCols())
         return dataset.selectExpr("*", *[f"{sql} AS {_PREFIX}{i}" for i, sql in enumerate(copies)])
 
     def _prepared_sql(self, name: str) -> str:
-        statistics = self.getOrDefault(self.statistics)
-        if name not in statistics:
+        statistics = self.statistics_of(name)
+        if statistics is None:
             return "0D"
-        fill, center, scale = statistics[name]
+        fill, center, scale = statistics
         filled = f"coalesce({finite_sql(name)}, {double_sql(fill)})"
         return f"({filled} - {double_sql(center)}) * {double_sql(1 / scale)}"
 

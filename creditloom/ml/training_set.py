@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from creditloom.ml.preprocessing import NO_FOLD, FeaturePreparer, fit_preparers, prepared_columns
 from creditloom.operators.cleaning import null_non_finite
-from creditloom.operators.features import balanced_weight
+from creditloom.operators.features import assemble, balanced_weight
 from creditloom.operators.sampling import FOLD, assign_folds
 from creditloom.operators.small import collect_small
 from creditloom.sources.scratch import materialize
@@ -98,8 +98,8 @@ class Examples:
         balanced = class_weight == "balanced"
         weight = balanced_weight(target, self.class_sizes) if balanced else F.lit(1.0)
         rows = self.preparer.transform(self.training.rows.where(F.col(FOLD) != self.held_out))
-        return rows.select(
-            array_to_vector(F.array(*prepared_columns(rows))).alias("features"),
+        return assemble(rows, prepared_columns(rows), keep=[target]).select(
+            array_to_vector("features").alias("features"),
             F.col(target).alias("label"),
             weight.alias("weight"),
         )

@@ -176,8 +176,9 @@ class TreeClassifier(Classifier, MLReadable, MLWritable):
         """Each feature's share of a tree's decrease in impurity, averaged over the trees."""
         splits = self.nodes.where(f"left_child >= 0 AND n_rows >= {self._own_cut().min_split}")
         drops = splits.groupBy("tree", "feature_index").agg(F.sum("impurity_drop").alias("drop"))
+        tree_total = F.sum("drop").over(Window.partitionBy("tree"))
         shares = (
-            drops.withColumn("share", F.col("drop") / F.sum("drop").over(Window.partitionBy("tree")))
+            drops.withColumn("share", F.col("drop") / tree_total)
             .groupBy("feature_index")
             .agg(F.sum("share").alias("share"))
         )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from creditloom.functions.numeric import finite_sql, quoted
+from creditloom.functions.numeric import computed_once, finite_sql, quoted
 from creditloom.functions.text import numeric_label, parse_number, strip, text_label
 from creditloom.spec import TableSpec
 
@@ -44,14 +44,10 @@ def use_clean_names(raw: DataFrame, spec: TableSpec) -> DataFrame:
 def map_cells(
     frame: DataFrame, columns: Sequence[str], convert: Callable[[Column], Column]
 ) -> DataFrame:
-    """Apply one costly conversion to several columns of the same type, once per cell.
-
-    The cells pass through a one-row generator. Otherwise the optimizer would copy the
-    conversion into every later filter that mentions one of the columns.
-    """
+    """Apply one costly conversion to several columns of the same type, once per cell."""
     if not columns:
         return frame
-    converted = F.explode(F.array(F.transform(F.array(*columns), convert)))
+    converted = computed_once(F.transform(F.array(*map(quoted, columns)), convert))
     cells = {name: F.expr(f"_cells[{index}]") for index, name in enumerate(columns)}
     return frame.withColumn("_cells", converted).withColumns(cells).drop("_cells")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,11 @@ def add_derived_features(loans: DataFrame) -> DataFrame:
     )
 
 
+def assemble(frame: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The predictors, in order, as the array ``features``; the label stays among ``keep``."""
+    return frame.select(*keep, F.array(*features).cast("array<double>").alias("features"))
+
+
 def class_sizes(frame: DataFrame, label: str) -> dict[Any, int]:
     """The number of rows of each class that occurs."""
     counts = frame.where(F.col(label).isNotNull()).groupBy(label).count()

@@ -108,7 +108,9 @@ def class_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     bad, good = _class_scores(tn, fn, fp), _class_scores(tp, fp, fn)
     accuracy = dict.fromkeys(good, F.lit(None)) | {"f1_score": ratio_or_zero(tn + tp, n_rows)}
     macro = {name: (bad[name] + good[name]) / 2 for name in good}
-    weighted = {name: ratio_or_zero(bad[name] * n_bad + good[name] * n_good, n_rows) for name in good}
+    weighted = {
+        name: ratio_or_zero(bad[name] * n_bad + good[name] * n_good, n_rows) for name in good
+    }
 
     def line(title: str, scores: dict[str, Column], support: Column) -> Column:
         named = [score.alias(name) for name, score in scores.items()]

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from creditloom.functions.numeric import constant
-from creditloom.operators.small import collect_small, small_table
+from creditloom.functions.numeric import constant, double_sql
+from creditloom.operators.small import collect_small
 
 BUCKETS_PER_PASS = 4096
 # A range with no more rows than this is finished by ordering its keys.
@@ -89,13 +90,14 @@ class OrderStatistics:
         if not ranges:
             return []
         buckets = self._keys_within(ranges).groupBy("_range", _bucket()).agg(*_extent())
-        end = F.sum("_size").over(Window.partitionBy("_range").orderBy("_low"))
         offsets = [[rank - each.first_rank for rank in each.wanted] for each in ranges]
-        holds_wanted = F.exists(
-            constant(offsets, "array<array<bigint>>")[F.col("_range")],
-            lambda offset: (offset - F.col("_start")).between(0, F.col("_size") - 1),
+        end = F.sum("_size").over(Window.partitionBy("_range").orderBy("_low"))
+        hits = (
+            buckets.withColumn("_start", end - F.col("_size"))
+            .withColumn("_wanted", constant(offsets, "array<array<bigint>>")[F.col("_range")])
+            .where("exists(_wanted, rank -> rank >= _start AND rank < _start + _size)")
+            .drop("_wanted")
         )
-        hits = buckets.withColumn("_start", end - F.col("_size")).where(holds_wanted)
 
         narrowed = []
         # Every wanted rank lies in one bucket, which bounds the number of rows fetched.
@@ -109,19 +111,22 @@ class OrderStatistics:
 
     def _keys_within(self, ranges: list[_Range]) -> DataFrame:
         """The keys that lie in one of the ranges, with its number and its bounds."""
-        types = {field.name: field.dataType for field in self._keys.schema}
-        schema = StructType().add("_range", "integer").add("_is_short", "boolean")
-        schema.add("_from", types["_key"]).add("_to", types["_key"])
-        for name in self._by:
-            schema.add(f"_of_{name}", types[name])
-        rows = [
-            (number, each.n_rows <= MAX_ORDERED_ROWS, each.low, each.high, *each.group)
-            for number, each in enumerate(ranges)
-        ]
-        bounds = F.broadcast(small_table(self._keys.sparkSession, rows, schema))
-        same_group = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in self._by]
-        inside = F.col("_key").between(F.col("_from"), F.col("_to"))
-        return self._keys.join(bounds, [*same_group, inside])
+        bounds_by_group = defaultdict(list)
+        for number, each in enumerate(ranges):
+            is_short = each.n_rows <= MAX_ORDERED_ROWS
+            bounds = {"_range": number, "_is_short": is_short, "_from": each.low, "_to": each.high}
+            bounds_by_group[each.group].append(bounds)
+
+        schema = self._keys.schema
+        group_type = StructType([schema[name] for name in self._by])
+        bounds_type = StructType().add("_range", "integer").add("_is_short", "boolean")
+        bounds_type.add("_from", schema["_key"].dataType).add("_to", schema["_key"].dataType)
+
+        groups = [dict(zip(self._by, group, strict=True)) for group in bounds_by_group]
+        place = F.array_position(constant(groups, ArrayType(group_type)), F.struct(*self._by))
+        all_bounds = constant(list(bounds_by_group.values()), ArrayType(ArrayType(bounds_type)))
+        with_bounds = self._keys.select("*", F.inline(F.get(all_bounds, place.cast("int") - 1)))
+        return with_bounds.where("_key >= _from AND _key <= _to")
 
 
 def _extent() -> list[Column]:
@@ -135,16 +140,13 @@ def _extent() -> list[Column]:
 
 def _bucket() -> Column:
     """A bucket that never decreases with the key. In a short range each key has its own."""
-
-    def halved(name: str) -> Column:
-        # Differences of clamped halves stay finite, even between the two infinities.
-        limit = F.lit(sys.float_info.max)
-        return F.greatest(F.least(F.col(name).cast("double"), limit), -limit) / 2
-
-    start = halved("_from")
-    position = F.try_divide(halved("_key") - start, halved("_to") - start)
-    coarse = F.when(~F.col("_is_short"), F.floor(position * BUCKETS_PER_PASS))
-    return F.coalesce(coarse, F.col("_key")).alias("_bucket")
+    # Differences of clamped halves stay finite, even between the two infinities.
+    limit = double_sql(sys.float_info.max)
+    key, low, high = (
+        f"greatest(least({name}, {limit}), -{limit}) / 2" for name in ("_key", "_from", "_to")
+    )
+    coarse = f"floor(try_divide({key} - {low}, {high} - {low}) * {BUCKETS_PER_PASS})"
+    return F.expr(f"coalesce(if(_is_short, NULL, {coarse}), _key) AS _bucket")
 
 
 def _interpolate(keys: Mapping[int, Key], position: float) -> float:

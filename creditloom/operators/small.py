@@ -25,8 +25,7 @@ def small_table(
 
 def collect_small(summary: DataFrame, what: str, limit: int = MAX_SMALL_ROWS) -> list[Row]:
     """All rows of an aggregate that ought to be small; more than ``limit`` is an error."""
-    # One partition lets the limit finish in a single job instead of probing in several.
-    rows = summary.coalesce(1).limit(limit + 1).collect()
+    rows = summary.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}, but there are more")
     return rows

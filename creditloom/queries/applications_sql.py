@@ -8,6 +8,7 @@ from creditloom.queries.shared_sql import (
     N_MISSING,
     PARSED,
     RAW_TEXT,
+    RENAMES,
     cells,
     each,
     fences,
@@ -18,7 +19,7 @@ from creditloom.queries.shared_sql import (
     rows_where,
     stripped,
 )
-from creditloom.spec import APPLICATIONS, LOANS
+from creditloom.spec import LOANS
 
 _TEXT_LABEL = """CASE WHEN target_text IN ('0', '0.0') THEN 0
     WHEN target_text IN ('1', '1.0') THEN 1 END"""
@@ -58,7 +59,7 @@ FROM loan_applications QUALIFY place <= 5
 
 RENAMED_APPLICATIONS = f"""
 SELECT row_id, branch_id, applied_at,
-    {', '.join(f'{raw} AS {name}' for raw, name in APPLICATIONS.renames.items())}
+    {', '.join(f'{raw} AS {name}' for raw, name in RENAMES)}
 FROM loan_applications
 """
 

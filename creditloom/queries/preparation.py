@@ -65,6 +65,11 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return derived.select(_ID, *features.DERIVED_FEATURES)
 
 
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each settled loan's outcome, and its predictors as one array in feature order."""
+    return features.assemble(read_loans(spark, data_dir), LOANS.features, keep=[_ID, _TARGET])
+
+
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weight for each settled loan with which good and bad loans count the same in total."""
     outcomes = _outcomes(spark, data_dir)

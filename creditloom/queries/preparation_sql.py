@@ -2,6 +2,7 @@
 
 from creditloom.queries.shared_sql import (
     DERIVED_COLUMNS,
+    FEATURES,
     FIRST_BAD_CODE,
     HOLDOUT,
     LOAN_COLUMNS,
@@ -59,6 +60,10 @@ WITH {_BOTH_SPLITS} SELECT * REPLACE ({each(_STANDARDISED, LOANS.features)}) FRO
 
 DERIVED_FEATURES = f"WITH {SETTLED} SELECT loan_id, {DERIVED_COLUMNS} FROM settled"
 
+ASSEMBLED_FEATURES = f"""
+WITH {SETTLED} SELECT loan_id, credit_risk, [{FEATURES}] AS features FROM settled
+"""
+
 BALANCED_WEIGHTS = """
 SELECT loan_id, credit_risk,
     count(*) OVER ()

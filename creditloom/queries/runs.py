@@ -9,7 +9,7 @@ from creditloom.operators import metrics, roc, selection, tracking
 from creditloom.operators.metrics import DEFAULT_COSTS, ErrorCosts
 from creditloom.sources.files import store_json
 from creditloom.sources.run_log import RunLog
-from creditloom.sources.scratch import materialize, output_folder
+from creditloom.sources.scratch import output_folder
 from creditloom.sources.tables import read_table
 from creditloom.spec import AUC_GATE
 
@@ -110,14 +110,13 @@ def log_evaluation_runs(
 ) -> DataFrame:
     """Append every run's test metrics and data identity to a copy of the run log.
 
-    The entries are submitted twice, as they would be after a restart. The result is what the
-    stored log has gained, which is each entry once.
+    The job runs twice, as it would after a restart. The result is what the stored log has
+    gained, which is each entry once.
     """
     log = RunLog(spark, f"{output_folder(spark, output_dir)}/run_log")
-    log.start_from(read_table(spark, data_dir, "run_entries"))
-    entries = materialize(tracking.evaluation_entries(_scores(spark, data_dir), "loan_id"), "new")
-    log.append(entries)
-    log.append(entries)
+    for _ in range(2):
+        log.start_from(read_table(spark, data_dir, "run_entries"))
+        log.append(tracking.evaluation_entries(_scores(spark, data_dir), "loan_id"))
     gained = log.entries().dropna(subset="entry_id")
     return gained.select(*_RUN, "entry_key", "entry_kind", "value_num", "value_text")
 

@@ -48,7 +48,8 @@ results AS (
 CONFUSION_CELLS = f"""
 WITH {_COUNTS}
 SELECT run_id, true_label, predicted_label, n_rows,
-    {quotient('100 * n_rows', 'sum(n_rows) OVER (PARTITION BY run_id, true_label)')} AS pct_of_class,
+    {quotient('100 * n_rows', 'sum(n_rows) OVER (PARTITION BY run_id, true_label)')}
+        AS pct_of_class,
     100 * n_rows / n_all AS pct_of_all
 FROM (
     SELECT run_id, n_all, unnest([0, 0, 1, 1]) AS true_label,
@@ -119,7 +120,8 @@ CHEAPEST_THRESHOLDS = f"""
 WITH {_POINTS},
 usual AS (
     SELECT run_id,
-        sum(if(probability > 0.5, 1856 * (1 - true_label), 116 * true_label))::DOUBLE AS default_cost
+        sum(if(probability > 0.5, 1856 * (1 - true_label), 116 * true_label))::DOUBLE
+            AS default_cost
     FROM scores GROUP BY run_id
 )
 SELECT run_id, threshold, fp, n_good - tp AS fn, (1856 * fp + 116 * fn)::DOUBLE AS total_cost,
@@ -176,7 +178,8 @@ QUALIFY row_number() OVER (
 """
 
 _METRIC_COLUMNS = ", ".join(
-    f"max(value_num) FILTER (entry_key = '{key}') AS \"{name}\"" for name, key in METRIC_KEYS.items()
+    f"max(value_num) FILTER (entry_key = '{key}') AS \"{name}\""
+    for name, key in METRIC_KEYS.items()
 )
 
 NEWEST_RUNS = f"""

@@ -73,11 +73,11 @@ LOAN_COLUMNS = each("@", LOANS.columns)
 RAW_TEXT = (*APPLICATIONS.raw_columns, *APPLICATIONS.junk)
 N_MISSING = f"({each('(@ IS NULL)::INT', LOANS.features, ' + ')})"
 
-FIRST_BAD_CODE = "CASE {} END".format(
-    " ".join(f"WHEN {name} NOT IN {codes} THEN '{name}'" for name, codes in LOANS.allowed_codes.items())
-)
+_BAD_CODES = [f"WHEN {c} NOT IN {codes} THEN '{c}'" for c, codes in LOANS.allowed_codes.items()]
+FIRST_BAD_CODE = f"CASE {' '.join(_BAD_CODES)} END"
 
-PARSED_COLUMNS = ", ".join(f"{number(raw)} AS {name}" for raw, name in APPLICATIONS.renames.items())
+RENAMES = tuple(zip(APPLICATIONS.raw_columns, APPLICATIONS.columns, strict=True))
+PARSED_COLUMNS = ", ".join(f"{number(raw)} AS {name}" for raw, name in RENAMES)
 
 PARSED = f"""parsed AS (
     SELECT row_id, branch_id, applied_at, {stripped('kredit')} AS target_text, {PARSED_COLUMNS}

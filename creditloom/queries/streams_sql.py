@@ -17,7 +17,9 @@ SELECT row_id,
     CASE WHEN bad_column = 'credit_risk' THEN 'bad_target'
         WHEN bad_column IS NOT NULL THEN 'bad_code' ELSE 'accepted' END AS verdict,
     bad_column, {N_MISSING} AS n_missing
-FROM (SELECT *, if(credit_risk IN (0, 1), {FIRST_BAD_CODE}, 'credit_risk') AS bad_column FROM parsed)
+FROM (
+    SELECT *, if(credit_risk IN (0, 1), {FIRST_BAD_CODE}, 'credit_risk') AS bad_column FROM parsed
+)
 """
 
 DISTINCT_APPLICATIONS = f"""

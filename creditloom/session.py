@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not optimise longer methods, so Spark should split its generated code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Searches repeat the same few hundred plans; by default most would be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column operation doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import constant, quoted
+from creditloom.functions.numeric import computed_once, constant, quoted
 from creditloom.functions.text import null_if_missing_token
 from creditloom.sources.scratch import materialize
 from creditloom.sources.storage import require
@@ -109,9 +109,8 @@ class Deliveries:
         texts = F.transform("places", lambda place: F.get("fields", place))
         return (
             self._data_lines(sound)
-            # The one-row generator makes Spark split a line once, not once for each column.
-            .withColumn("fields", F.explode(F.array(_split_fields(F.col("line_text")))))
-            .withColumn("cells", F.explode(F.array(F.transform(texts, null_if_missing_token))))
+            .withColumn("fields", computed_once(_split_fields(F.col("line_text"))))
+            .withColumn("cells", computed_once(F.transform(texts, null_if_missing_token)))
             .selectExpr("file_id", *[f"cells[{i}] AS {quoted(c)}" for i, c in enumerate(columns)])
         )
 

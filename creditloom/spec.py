@@ -25,7 +25,7 @@ class TableSpec:
         continuous: the features that may hold any number. The others are codes.
         target: the binary outcome; 1 is a good loan and the positive class.
         allowed_codes: the values that each coded feature may take.
-        renames: raw column name to clean name.
+        renames: raw column name to clean name. Of several raw names, the last is the usual one.
         junk: raw columns that are dropped when present.
     """
 
@@ -66,7 +66,7 @@ class TableSpec:
 
     @property
     def raw_columns(self) -> tuple[str, ...]:
-        """``columns`` under the names that they have before cleaning."""
+        """``columns`` under the names that they usually have before cleaning."""
         raw_names = {clean: raw for raw, clean in self.renames.items()}
         return tuple(raw_names.get(name, name) for name in self.columns)
 
@@ -133,4 +133,10 @@ LOANS = TableSpec(
     allowed_codes=_LOAN_CODES,
 )
 
-APPLICATIONS = replace(LOANS, id_column="row_id", renames=_LOAN_NAMES, junk=("mixed_type_col",))
+APPLICATIONS = replace(
+    LOANS,
+    id_column="row_id",
+    # Some extracts use a shorter raw name for the age.
+    renames={"alter": "age", **_LOAN_NAMES},
+    junk=("mixed_type_col",),
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import utc_date
+from creditloom.functions.numeric import computed_once, utc_date
 from creditloom.functions.text import numeric_label
 from creditloom.operators import cleaning
 from creditloom.spec import APPLICATIONS, TableSpec
@@ -21,8 +21,9 @@ def validate(raw: DataFrame, spec: TableSpec = APPLICATIONS) -> dict[str, DataFr
     parsed = cleaning.parse_table(raw.withColumn("_raw", F.struct("*")), spec)
     label, bad_column = numeric_label(F.col(spec.target)), F.col("bad_column")
     offender = F.when(label.isNull(), spec.target).otherwise(cleaning.first_bad_code(spec))
-    n_missing = cleaning.count_missing(spec.features)
-    judged = parsed.withColumns({spec.target: label, "bad_column": offender, "n_missing": n_missing})
+    judged = parsed.withColumn("bad_column", computed_once(offender)).withColumns(
+        {spec.target: label, "n_missing": cleaning.count_missing(spec.features)}
+    )
     verdict = F.when(bad_column == spec.target, "bad_target").otherwise("bad_code").alias("verdict")
     rejected = judged.where(bad_column.isNotNull())
     return {

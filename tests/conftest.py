@@ -4,6 +4,9 @@ import pytest
 
 from creditloom.session import build_session
 
+# The tests run thousands of tiny jobs, which never repay the optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -11,14 +14,11 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, which never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            # Even small tables stay in several partitions, so groups are really cut into slices.
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             # Results must not depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }
@@ -28,6 +28,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def slicing_spark(spark):
+    """A session that keeps even small tables in several partitions, as large ones would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

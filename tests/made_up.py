@@ -14,8 +14,8 @@ from creditloom.operators.tracking import METRIC_KEYS
 from creditloom.sources.tables import RAW_TEXT_COLUMNS, SCHEMAS, table_path
 from creditloom.spec import APPLICATIONS, LOANS
 
-JUNK = [None, "", "?", "nan", "NULL", "1d", "0x1p3", "1_000", "1,000", "1 2", "２", "1​"]
-SPELLINGS = ["{}"] * 6 + [" {}\t", " {}　", "+{}", "0{}", "{}E+00"]
+JUNK = [None, "", "?", "nan", "NULL", "1d", "0x1p3", "1_000", "1,000", "1 2", "２", "1\u200b"]
+SPELLINGS = ["{}"] * 6 + [" {}\t", "\u00a0{}\u3000", "+{}", "0{}", "{}E+00"]
 NOTES = ['say "no"', "a,b", "tail\\", "a\nb", "a\r\nb", "a\rb", "\r", " x ", '"', '""', "#x", "📎"]
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -109,7 +109,7 @@ def _loan(rng):
 
 def _keyed_in(rng, loan):
     cells = {"mixed_type_col": rng.choice(NOTES + JUNK)}
-    for raw, name in APPLICATIONS.renames.items():
+    for raw, name in zip(APPLICATIONS.raw_columns, APPLICATIONS.columns, strict=True):
         number = rng.choice([f"{loan[name]:.10g}", str(float(loan[name]))])
         cells[raw] = rng.choice(SPELLINGS).format(number)
         if rng.random() < 0.03:
@@ -133,7 +133,7 @@ def _lines(rng):
     marked = delivery(usual[::-1], 15)
     files = [
         delivery(usual, 120) + ["", " \t", "1,12", ","],
-        ["﻿" + marked[0], *marked[1:]],
+        ["\ufeff" + marked[0], *marked[1:]],
         marked,
         delivery(["extra", "Kredit", *usual[1:-1]], 10),
         delivery(usual, 0),
@@ -195,7 +195,8 @@ def _score(rng):
     run_id = rng.choice([2, rng.randint(1, 36), rng.randint(1, 12)])
     label = 1 if run_id % 9 == 0 else rng.randint(0, 1)
     informed = (0.5 * label + rng.random()) / 1.5
-    styles = [0.5, round(informed * 4) / 4, informed, 1 - informed, float(label), round(informed, 1)]
+    quarters, tenths = round(informed * 4) / 4, round(informed, 1)
+    styles = [0.5, quarters, informed, 1 - informed, float(label), tenths]
     probability = styles[run_id % len(styles)]
     return {
         "run_id": run_id,

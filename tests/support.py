@@ -1,6 +1,7 @@
 """Comparing tables, and plain single-machine versions of what the library computes."""
 
 import math
+import re
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -83,7 +84,7 @@ def block_folds(ids: np.ndarray, labels: np.ndarray, n_folds: int) -> np.ndarray
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
+    return [(field.name, re.match(r"\w+", str(field.type))[0]) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -21,7 +21,8 @@ SPEC = TableSpec.from_json("""{
 
 def raw_table(spark, *rows):
     numbered = [(number, *row, f"note {number}") for number, row in enumerate(rows)]
-    return small_table(spark, numbered, "id bigint, groesse string, kind string, paid string, note string")
+    schema = "id bigint, groesse string, kind string, paid string, note string"
+    return small_table(spark, numbered, schema)
 
 
 def column(spark, *values):
@@ -89,7 +90,8 @@ def test_rows_without_an_id_get_one_that_ignores_their_order(spark):
 
 
 def test_quartiles_interpolate_and_the_lowest_mode_wins(spark):
-    assert Distribution.of(column(spark, 1, 2, 3, 10, None), ["x"]).quartiles["x"] == (1.75, 2.5, 4.75)
+    distribution = Distribution.of(column(spark, 1, 2, 3, 10, None), ["x"])
+    assert distribution.quartiles["x"] == (1.75, 2.5, 4.75)
     assert imputation.mode_fills(Distribution.of(column(spark, 3, 3, 1, 1), ["x"])) == {"x": 1}
     assert imputation.mode_fills(Distribution.of(column(spark, None), ["x"])) == {"x": 0}
 
@@ -98,7 +100,8 @@ def test_values_on_a_fence_and_missing_values_stay(spark):
     assert drop_outliers(column(spark, 1, 2, 3, 4, 7), ["x"]).count() == 5
     values = column(spark, 1, 2, 3, 4, 100, None)
     assert tuples(drop_outliers(values, ["x"]))[-2:] == [(4,), (None,)]
-    assert tuples(Fences.fit(Distribution.of(values, ["x"]), 3).cap(values))[-2:] == [(10,), (None,)]
+    fences = Fences.fit(Distribution.of(values, ["x"]), 3)
+    assert tuples(fences.cap(values))[-2:] == [(10,), (None,)]
 
 
 def test_without_spread_every_other_value_is_an_outlier(spark):

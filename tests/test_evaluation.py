@@ -52,11 +52,12 @@ def test_tied_scores_count_half_and_the_higher_threshold_wins(spark):
     assert tuples(roc.lowest_cost(points, costs=equal_costs)) == [(0.9, 0, 1, 1, 1, 0)]
 
 
-def test_the_auc_of_a_run_that_spans_many_slices_equals_pair_counting(spark):
+def test_the_auc_of_a_run_that_spans_many_slices_equals_pair_counting(slicing_spark):
     rng = np.random.default_rng(0)
     labels = rng.integers(0, 2, 6000)
     probabilities = np.where(rng.random(6000) < 0.4, 0.5, (rng.random(6000) + labels / 4) / 1.25)
-    found = roc.area_under_curve(scored(spark, labels.tolist(), probabilities.tolist())).first()
+    scores = scored(slicing_spark, labels.tolist(), probabilities.tolist())
+    found = roc.area_under_curve(scores).first()
     assert found.auc_roc == pytest.approx(pair_counting_auc(labels, probabilities), abs=1e-12)
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pandas.testing import assert_frame_equal
 
 from creditloom import APPLICATIONS, LOANS, cli
 from creditloom.ml.trees import Forest
@@ -28,6 +29,7 @@ from creditloom.queries import (
     scoring,
     workflows,
 )
+from creditloom.session import run_concurrently
 from creditloom.sources.files import read_split
 from creditloom.sources.models import load_model
 from creditloom.sources.run_log import RunLog
@@ -62,36 +64,82 @@ def written_auc(*path) -> float:
     return pair_counting_auc(predictions.true_label, predictions.probability)
 
 
+def prepare_over_earlier_output(spark, data_dir, folder):
+    run_preparation(spark, table_path(data_dir, "holdout_loans"), folder)
+    return preparation.prepare_features(spark, data_dir, folder)
+
+
+def evaluate_twice(spark, data_dir, folder):
+    scoring.evaluate_saved_models(spark, data_dir, folder)
+    return scoring.evaluate_saved_models(spark, data_dir, folder)
+
+
+def compare_on_stored_splits(spark, data_dir, folder):
+    run_stages(spark, table_path(data_dir, "loan_applications"), folder, stop_after="prepare")
+    names = ["decision_tree", "boosting", "logistic_regression"]
+    options = {"model_names": names, "n_folds": 2, "grids": SMALL_GRIDS, "skip_preparation": True}
+    return run_comparison(spark, "/no/raw/table", folder, **options)
+
+
+def tune_against_a_stump(spark, data_dir, folder):
+    train, test = read_loans(spark, data_dir), read_loans(spark, data_dir, "holdout_loans")
+    grid, stump = SMALL_GRIDS["random_forest"], Forest(max_depth=1, n_trees=1)
+    return run_forest_tuning(train, test, folder, grid=grid, default=stump)
+
+
+def small_study(spark, data_dir, folder):
+    raw = table_path(data_dir, "loan_applications")
+    return run_study(spark, raw, folder, grids=SMALL_GRIDS, n_folds=2, gate=0.6)
+
+
 @pytest.fixture(scope="module")
-def finished_run(spark, data_dir, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("run"))
-    return folder, workflows.run_raw_to_evaluation(spark, data_dir, folder).toPandas()
+def finished(spark, data_dir, tmp_path_factory):
+    """The output folder and the result of each of the long jobs, which run side by side."""
+    jobs = [
+        small_study,
+        compare_on_stored_splits,
+        workflows.run_raw_to_evaluation,
+        workflows.resume_stopped_run,
+        tune_against_a_stump,
+        prepare_over_earlier_output,
+        preparation.prepare_capped_features,
+        applications.exploration_report,
+        evaluate_twice,
+    ]
+    folders = {job: str(tmp_path_factory.mktemp(job.__name__)) for job in jobs}
+
+    def run(job):
+        return folders[job], job(spark, data_dir, folders[job])
+
+    return dict(zip(jobs, run_concurrently(spark, run, jobs), strict=True))
 
 
-def test_preparation_filters_splits_and_scales_on_the_training_rows(spark, data_dir, out):
-    run_preparation(spark, table_path(data_dir, "holdout_loans"), out)
-    prepared = preparation.prepare_features(spark, data_dir, out).toPandas().set_index("loan_id")
-    kept = run_sql(preparation_sql.LOANS_WITHOUT_OUTLIERS, data_dir).to_pandas().set_index("loan_id")
-    assert sorted(prepared.index) == sorted(kept.index)
+def test_preparation_filters_splits_and_scales_on_the_training_rows(spark, data_dir, finished):
+    out, result = finished[prepare_over_earlier_output]
+    prepared = result.toPandas().set_index("loan_id")
+    kept = run_sql(preparation_sql.LOANS_WITHOUT_OUTLIERS, data_dir).to_pandas()
+    assert sorted(prepared.index) == sorted(kept.loan_id)
 
-    values = kept.loc[prepared.index, list(LOANS.features)]
+    values = kept.set_index("loan_id").loc[prepared.index, list(LOANS.features)]
     train = values[prepared.split == "train"]
-    pd.testing.assert_frame_equal(prepared[values.columns], (values - train.mean()) / train.std(ddof=0))
-    assert Scaling.load(spark, f"{out}/scaling").moments["age"][0] == pytest.approx(train.age.mean())
+    assert_frame_equal(prepared[values.columns], (values - train.mean()) / train.std(ddof=0))
+    saved_center, _ = Scaling.load(spark, f"{out}/scaling").moments["age"]
+    assert saved_center == pytest.approx(train.age.mean())
     assert read_split(spark, f"{out}/splits", "test").count() == math.ceil(len(kept) / 5)
     assert csv_in(out, "outliers").eval("original_rows - rows_removed").item() == len(kept)
     assert csv_in(out, "split_summary").n_rows.sum() == len(kept)
 
 
-def test_capped_preparation_scales_over_all_rows_and_keeps_both_versions(spark, data_dir, out):
-    prepared = preparation.prepare_capped_features(spark, data_dir, out).toPandas().set_index("row_id")
+def test_capped_preparation_scales_over_all_rows_and_keeps_both_versions(spark, data_dir, finished):
+    out, result = finished[preparation.prepare_capped_features]
+    prepared = result.toPandas().set_index("row_id")
     capped = run_sql(applications_sql.CAPPED_APPLICATIONS, data_dir).to_pandas().set_index("row_id")
     values = capped.loc[prepared.index, list(LOANS.features)].assign(
         amount_per_month=capped.amount / capped.duration.where(capped.duration != 0),
         age_at_end=capped.age + capped.duration / 12,
         debt_burden=capped.installment_rate * capped.duration,
     )
-    pd.testing.assert_frame_equal(prepared[values.columns], (values - values.mean()) / values.std(ddof=0))
+    assert_frame_equal(prepared[values.columns], (values - values.mean()) / values.std(ddof=0))
     assert (prepared.split == "test").sum() == math.ceil(len(capped) / 5)
 
     catalog = VersionStore(spark, f"{out}/versions").catalog().select("version_name", "n_rows")
@@ -99,8 +147,9 @@ def test_capped_preparation_scales_over_all_rows_and_keeps_both_versions(spark,
     assert {"capped_values", "remaining", "label_codes", "scaling", "splits"} < names_in(out)
 
 
-def test_the_exploration_reports_describe_the_same_rows(spark, data_dir, out):
-    n_rows = applications.exploration_report(spark, data_dir, out).first().n_rows
+def test_the_exploration_reports_describe_the_same_rows(finished):
+    out, result = finished[applications.exploration_report]
+    n_rows = result.first().n_rows
     assert csv_in(out, "overview").n_rows.item() == n_rows
     assert csv_in(out, "class_balance").n_rows.sum() == n_rows
     assert list(csv_in(out, "histograms").groupby("feature").n_rows.sum()) == [n_rows] * 6
@@ -115,12 +164,11 @@ def test_file_cleaning_reports_each_unparsable_file(spark, tmp_path, out):
     assert csv_in(out, "table").shape == (clean.count(), len(APPLICATIONS.columns))
 
 
-def test_a_repeated_evaluation_leaves_metrics_that_match_its_predictions(spark, data_dir, out):
-    scoring.evaluate_saved_models(spark, data_dir, out)
-    returned = scoring.evaluate_saved_models(spark, data_dir, out).collect()
+def test_a_repeated_evaluation_leaves_metrics_that_match_its_predictions(finished):
+    out, result = finished[evaluate_twice]
     by_model = csv_in(out, "predictions").groupby("model_key")
     records = {record["model_key"]: record for record in json_in(out, "metrics")}
-    for model in returned:
+    for model in result.collect():
         rows = by_model.get_group(model.model_key)
         assert model.n_rows == len(rows)
         assert model.auc_roc == pytest.approx(pair_counting_auc(rows.true_label, rows.probability))
@@ -129,34 +177,37 @@ def test_a_repeated_evaluation_leaves_metrics_that_match_its_predictions(spark,
     assert {"class_report", "roc_points"} < names_in(out)
 
 
-def test_a_whole_run_predicts_like_the_optimal_model_of_its_training_rows(data_dir, finished_run):
-    folder, result = finished_run
-    rows = result.merge(run_sql(applications_sql.CLEAN_APPLICATIONS, data_dir).to_pandas())
+def test_a_whole_run_predicts_like_the_optimal_model_of_its_training_rows(data_dir, finished):
+    folder, result = finished[workflows.run_raw_to_evaluation]
+    clean = run_sql(applications_sql.CLEAN_APPLICATIONS, data_dir).to_pandas()
+    rows = result.toPandas().merge(clean)
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
-    assert len(test) == math.ceil(len(result) / 5)
+    assert len(test) == math.ceil(result.count() / 5)
     assert train.probability.isna().all() and train.predicted_label.isna().all()
 
     (best_c,), features = set(rows.best_c), list(LOANS.features)
     _, predict = newton_logistic(train[features].to_numpy(), train.true_label.to_numpy(), best_c)
-    assert test.probability.to_numpy() == pytest.approx(predict(test[features].to_numpy()), abs=1e-5)
+    expected = predict(test[features].to_numpy())
+    assert test.probability.to_numpy() == pytest.approx(expected, abs=1e-5)
     (metrics,) = json_in(folder, "evaluate", "metrics")
     assert metrics["auc_roc"] == pytest.approx(pair_counting_auc(test.true_label, test.probability))
     (manifest,) = json_in(folder, "train", "manifest")
     assert manifest["dataset"]["class_1"] == train.true_label.sum()
 
 
-def test_a_resumed_run_ends_like_an_uninterrupted_one(spark, data_dir, finished_run, out):
-    history = workflows.resume_stopped_run(spark, data_dir, out).toPandas()
+def test_a_resumed_run_ends_like_an_uninterrupted_one(finished):
+    out, attempts = finished[workflows.resume_stopped_run]
+    history = attempts.toPandas()
     assert history.groupby("attempt").outcome.agg(" ".join).tolist() == [
         "ran not_reached not_reached not_reached",
         "reused ran not_reached not_reached",
         "reused reused ran ran",
     ]
-    folder, result = finished_run
-    sizes = [len(result), *result.split.value_counts()[["train", "test"]]]
+    folder, result = finished[workflows.run_raw_to_evaluation]
+    sizes = [result.count(), *result.toPandas().split.value_counts()[["train", "test"]]]
     assert history.n_rows.tail(3).tolist() == sizes
-    resumed, direct = (csv_in(run, "evaluate", "predictions").set_index("row_id") for run in (out, folder))
-    pd.testing.assert_frame_equal(resumed.sort_index(), direct.sort_index())
+    resumed, direct = (csv_in(run, "evaluate", "predictions") for run in (out, folder))
+    assert_frame_equal(resumed.set_index("row_id"), direct.set_index("row_id"), check_like=True)
 
 
 def test_only_finished_stages_can_be_skipped(spark, data_dir, out, monkeypatch):
@@ -182,11 +233,9 @@ def test_only_finished_stages_can_be_skipped(spark, data_dir, out, monkeypatch):
         resume()
 
 
-def test_a_comparison_reuses_splits_and_carries_on_past_an_unknown_model(spark, finished_run):
-    folder, _ = finished_run
-    names = ["decision_tree", "boosting", "logistic_regression"]
-    options = {"model_names": names, "n_folds": 2, "grids": SMALL_GRIDS, "skip_preparation": True}
-    ranking = run_comparison(spark, "/no/raw/table", folder, **options).toPandas()
+def test_a_comparison_reuses_splits_and_carries_on_past_an_unknown_model(spark, finished):
+    folder, result = finished[compare_on_stored_splits]
+    ranking = result.toPandas()
 
     trained = ranking.dropna(subset="place").sort_values("place")
     assert list(trained.place) == [1, 2] and trained.auc_roc.is_monotonic_decreasing
@@ -201,10 +250,9 @@ def test_a_comparison_reuses_splits_and_carries_on_past_an_unknown_model(spark,
     assert list(log[log.entry_kind == "input"].value_text.value_counts()) == [2]
 
 
-def test_forest_tuning_measures_the_gain_and_logs_the_tuned_run(spark, data_dir, out):
-    train, test = read_loans(spark, data_dir), read_loans(spark, data_dir, "holdout_loans")
-    grid, stump = SMALL_GRIDS["random_forest"], Forest(max_depth=1, n_trees=1)
-    default, tuned = sorted(run_forest_tuning(train, test, out, grid=grid, default=stump).collect())
+def test_forest_tuning_measures_the_gain_and_logs_the_tuned_run(spark, finished):
+    out, result = finished[tune_against_a_stump]
+    default, tuned = sorted(result.collect())
 
     assert default.improvement == 0
     assert tuned.improvement == pytest.approx(100 * (written_auc(out, "tuned") - default.auc_roc))
@@ -213,9 +261,9 @@ def test_forest_tuning_measures_the_gain_and_logs_the_tuned_run(spark, data_dir,
     assert [entry.value_num for entry in logged] == [tuned.accuracy]
 
 
-def test_the_study_saves_a_winner_that_takes_unscaled_loans(spark, data_dir, out):
-    raw = table_path(data_dir, "loan_applications")
-    models = run_study(spark, raw, out, grids=SMALL_GRIDS, n_folds=2, gate=0.6).collect()
+def test_the_study_saves_a_winner_that_takes_unscaled_loans(spark, data_dir, finished):
+    out, result = finished[small_study]
+    models = result.collect()
     (winner,) = [model for model in models if model.selected]
     assert (len(models), winner.model_name) == (3, "logistic_regression")
     assert winner.total_cost == csv_in(out, "selection", "winner", "error_cost").total_cost.item()

@@ -80,7 +80,8 @@ def test_logistic_regression_reaches_the_optimum(spark, table, loans, training,
 
     assert probabilities(model, loans) == pytest.approx(predict(values), abs=1e-4)
     explained = explain_model(spark, model).toPandas().set_index("feature")
-    assert explained.coefficient[list(LOANS.features)].to_numpy() == pytest.approx(coefficients, abs=1e-3)
+    found = explained.coefficient[list(LOANS.features)].to_numpy()
+    assert found == pytest.approx(coefficients, abs=1e-3)
     assert explained.sort_values("place").abs_coefficient.is_monotonic_decreasing
 
 
@@ -149,7 +150,7 @@ def test_one_class_gives_a_constant_tree_and_no_regression(spark, loans):
         Logistic().fit(training)
 
 
-def test_a_saved_model_replaces_an_earlier_one_and_scores_identically(spark, loans, training, forest, out):
+def test_a_model_saved_over_another_scores_identically(spark, loans, training, forest, out):
     with pytest.raises(FileNotFoundError):
         load_model(spark, out)
     save_model(Logistic().fit(training), out)
@@ -216,7 +217,11 @@ def test_the_default_grids_need_few_fits_per_fold():
     for name in DEFAULT_GRIDS:
         learners = [make_learner(name, **params) for params in grid_points(name)]
         sizes[name] = len(learners), len({learner.family() for learner in learners})
-    assert sizes == {"logistic_regression": (5, 5), "decision_tree": (45, 3), "random_forest": (81, 3)}
+    assert sizes == {
+        "logistic_regression": (5, 5),
+        "decision_tree": (45, 3),
+        "random_forest": (81, 3),
+    }
 
 
 @pytest.mark.parametrize(

@@ -23,16 +23,16 @@ def many_passes(monkeypatch):
     monkeypatch.setattr(order_statistics, "MAX_ORDERED_ROWS", 5)
 
 
-def test_a_dominant_group_is_cut_into_even_slices(spark):
-    rows = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS run", "hash(id) AS score")
-    sizes = [size for _, size in range_slices(rows, ["run"], "score").groupBy(SLICE).count().collect()]
-    assert max(sizes) < 20_000
+def test_a_dominant_group_is_cut_into_even_slices(slicing_spark):
+    rows = slicing_spark.range(60_000).selectExpr("id * (id % 2) AS run", "hash(id) AS score")
+    sizes = dict(range_slices(rows, ["run"], "score").groupBy(SLICE).count().collect())
+    assert max(sizes.values()) < 20_000
 
 
-def test_running_totals_carry_across_slices(spark):
+def test_running_totals_carry_across_slices(slicing_spark):
     rng = random.Random(0)
     rows = [(rng.choice([None, 1, 1, 1, key]), key, rng.randint(0, 9)) for key in range(3000)]
-    frame = small_table(spark, rows, "run int, key int, n int")
+    frame = small_table(slicing_spark, rows, "run int, key int, n int")
 
     expected = {}
     for run in {row[0] for row in rows}:
@@ -44,8 +44,8 @@ def test_running_totals_carry_across_slices(spark):
     assert tuples(found, "key", "n_running", "n_total", "n_next") == sorted(expected.values())
 
 
-def test_row_numbers_without_groups(spark):
-    numbered = row_numbers(spark.range(5000), [], [-F.col("id")], "place")
+def test_row_numbers_without_groups(slicing_spark):
+    numbered = row_numbers(slicing_spark.range(5000), [], [-F.col("id")], "place")
     assert tuples(numbered) == [(key, 5000 - key) for key in range(5000)]
 
 

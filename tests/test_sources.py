@@ -23,7 +23,7 @@ ENTRIES = "run_id bigint, entry_kind string, entry_key string, value_num double,
 
 
 def test_exported_csv_is_standard_and_replaces_earlier_output(spark, out):
-    rows = list(enumerate([*made_up.NOTES, "NULL", '\\"', "\n", "﻿x", "a\0b", "x" * 50_000]))
+    rows = list(enumerate([*made_up.NOTES, "NULL", '\\"', "\n", "\ufeffx", "a\0b", "x" * 50_000]))
     frame = small_table(spark, rows, "id int, note string")
     files.write_csv(frame.withColumn("note", F.lit("earlier")), out)
     files.write_csv(frame, out)
@@ -51,7 +51,7 @@ def test_absent_inputs_are_errors(spark, out):
 def test_delivered_files_are_matched_by_header_and_refused_one_by_one(spark, tmp_path):
     contents = {
         "plain.csv": "a,b\n1,2\n\n3\n",
-        "windows.csv": '﻿"b",x,a\r\n"say ""4""",?,"NA"\r\n',
+        "windows.csv": '\ufeff"b",x,a\r\n"say ""4""",?,"NA"\r\n',
         "long.csv": "a,b\n5,6\n7,8,9\n",
         "open.csv": 'a\n\n5\n"6\n',
     }
@@ -73,7 +73,10 @@ def test_delivered_files_are_matched_by_header_and_refused_one_by_one(spark, tmp
 def test_lines_keep_their_numbers_across_pieces_and_blocks(spark, out):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    lines = session.range(1, 5001).selectExpr("7 AS file_id", "id AS line_no", "md5(string(id)) AS line_text")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = session.range(1, 5001).selectExpr(
+        "7 AS file_id", "id AS line_no", "md5(string(id)) AS line_text"
+    )
     unpack_deliveries(lines.repartition(5), out)
     assert len(list(Path(out).glob("file_id=7/part-*"))) > 1
     assert tuples(read_lines(session, out)) == tuples(lines)
@@ -139,8 +142,9 @@ def test_logging_evaluations_keeps_the_history_and_matches_the_leaderboard(spark
 def test_runs_share_a_data_identity_only_if_they_used_the_same_labelled_loans(spark):
     used = {1: [(5, 1), (6, 0)], 2: [(6, 0), (5, 1), (7, -1)], 3: [(5, 0), (6, 1)]}
     rows = [(run, *pair, 1, run / 4) for run, pairs in used.items() for pair in pairs]
-    schema = "run_id bigint, loan_id bigint, true_label int, predicted_label int, probability double"
-    inputs = evaluation_entries(small_table(spark, rows, schema), "loan_id").where("entry_kind = 'input'")
+    schema = "run_id int, loan_id bigint, true_label int, predicted_label int, probability double"
+    entries = evaluation_entries(small_table(spark, rows, schema), "loan_id")
+    inputs = entries.where("entry_kind = 'input'")
     first, second, third = (row[1:] for row in tuples(inputs, "run_id", "value_num", "value_text"))
     assert first == second != third
 

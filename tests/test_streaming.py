@@ -33,7 +33,8 @@ def test_a_restarted_job_takes_in_late_files_exactly_once(spark, tmp_path, out,
     tables = made_up.awkward_tables()
     folder = made_up.write_tables(tmp_path / "in", {"saved_models": tables["saved_models"]})
     for part in range(3):
-        made_up.write_file(f"{table_path(folder, name)}/{part}.parquet", name, tables[name][part::3])
+        path = f"{table_path(folder, name)}/{part}.parquet"
+        made_up.write_file(path, name, tables[name][part::3])
         assert_same_rows(job(spark, folder, out).toArrow(), run_sql(sql, folder))
     assert_same_rows(job(spark, folder, out).toArrow(), run_sql(sql, folder))
 

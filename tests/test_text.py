@@ -19,8 +19,8 @@ def convert(spark, function, cells):
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(spark):
-    cells = ["\t a  b　\r\n", "​a", " \n ", None]
-    assert convert(spark, text.strip, cells) == ["a  b", "​a", "", None]
+    cells = ["\t a  b\u3000\r\n", "\u200ba", " \n ", None]
+    assert convert(spark, text.strip, cells) == ["a  b", "\u200ba", "", None]
 
 
 def test_strip_copes_with_a_long_run_of_inner_white_space(spark):
