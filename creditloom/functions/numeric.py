@@ -1,17 +1,13 @@
-"""Arithmetic that gives the same answer with and without ANSI mode, and small lookups."""
+"""Arithmetic that neither overflows nor fails, with or without ANSI mode."""
 
 from __future__ import annotations
 
-import json
 import math
-from collections.abc import Iterable, Mapping
-from typing import Any
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-_SECONDS_PER_DAY = 86_400
 _FRACTION_BASE = 10**13
 _FRACTION_DIGITS = 4
 
@@ -21,28 +17,6 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def quoted(name: str) -> str:
-    """A column name as it is written in SQL text."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def finite_sql(name: str) -> str:
-    """``finite`` of a column as SQL text.
-
-    Expressions that repeat over many columns are written as text, which reaches Spark in one
-    call rather than one for every operator.
-    """
-    value = f"double({quoted(name)})"
-    # Infinity times zero is NaN. This compiles to a third of the code that a comparison takes,
-    # which keeps wide projections below the size that the JVM still optimises.
-    return f"nanvl({value} * 0 + {value}, NULL)"
-
-
-def double_sql(number: float) -> str:
-    """A number as SQL text that gives back exactly the same double."""
-    return f"double('{float(number)!r}')"
-
-
 def sigmoid(log_odds: Column) -> Column:
     """The probability that has the given log odds."""
     return 1 / (1 + F.exp(-log_odds))
@@ -68,6 +42,11 @@ def count_true(conditions: Iterable[Column]) -> Column:
     return sum((condition.eqNullSafe(True).cast("int") for condition in conditions), F.lit(0))
 
 
+def varies(values: Column | str) -> Column:
+    """An aggregate: whether the values differ. A constant's variance may come out above 0."""
+    return F.min(values) < F.max(values)
+
+
 def fraction_digits(numerator: Column, denominator: Column) -> Column:
     """An array that sorts like the exact fraction, which must lie between 0 and 1.
 
@@ -81,29 +60,3 @@ def fraction_digits(numerator: Column, denominator: Column) -> Column:
         digits.append(F.call_function("div", shifted, denominator))
         remainder = shifted % denominator
     return F.when(denominator > 0, F.array(*digits))
-
-
-def constant(value: Any, data_type: DataType | str) -> Column:
-    """A literal array, map or struct from nested lists and dicts, handed to Spark in one piece."""
-    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
-
-
-def computed_once(value: Column) -> Column:
-    """The value as the output of a one-row generator, for use as a whole new column.
-
-    The optimizer would otherwise copy a costly expression into every filter that mentions it.
-    """
-    return F.explode(F.array(value))
-
-
-def lookup(key: Column, values: Mapping[Any, Any], default: Any = None) -> Column:
-    """The entry of a small mapping for the key, which may be null; entries may be columns."""
-    result = F.lit(default)
-    for candidate, value in values.items():
-        result = F.when(key.eqNullSafe(candidate), value).otherwise(result)
-    return result
-
-
-def utc_date(instant: Column) -> Column:
-    """The date of a timestamp in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

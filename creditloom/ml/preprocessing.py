@@ -15,7 +15,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import double_sql, finite_sql
+from creditloom.functions.sql_text import double_sql, finite_sql
 from creditloom.operators.distribution import value_counts
 from creditloom.operators.order_statistics import OrderStatistics
 from creditloom.operators.profiling import weighted_moments

@@ -29,13 +29,17 @@ from creditloom.ml.training_set import Examples
 from creditloom.ml.tree_scoring import Cut, add_leaf_shares
 from creditloom.operators.small import place_in_report, small_table
 from creditloom.session import run_concurrently
-from creditloom.sources.scratch import materialize, scratch_path
+from creditloom.sources.scratch import enable_checkpoints, materialize, scratch_path
 from creditloom.spec import SEED
 
 # The deepest tree that MLlib grows; it stands in for "unlimited".
 DEEPEST = 30
-# A forest is grown in at least this many independent parts, which can be fitted side by side.
-_MIN_PARTS = 4
+# One fit on so few rows leaves cores idle, so the forest is grown in parts, side by side.
+_FEW_ROWS = 1_000_000
+_PARTS_FOR_FEW_ROWS = 4
+# Every job of a fit carries all splits since the last checkpoint, and deep levels have many.
+_SHALLOW_DEPTH = 10
+_LEVELS_PER_CHECKPOINT = 4
 # The memory to allow, while MLlib assembles a tree, for each node that it could have.
 _BYTES_PER_NODE = 512
 # Weighted sums leave a pure node with a tiny impurity, which must not look like a gain.
@@ -90,6 +94,7 @@ class Tree(Learner):
         training, n_trees = examples.training, self.cut().n_trees
         rows = examples.for_mllib(self.class_weight)
         part_size = self._trees_per_part(examples)
+        enable_checkpoints(training.spark)
 
         def grow_part(first: int) -> DataFrame:
             with training.fit_slots:
@@ -101,27 +106,31 @@ class Tree(Learner):
     def _trees_per_part(self, examples: Examples) -> int:
         """As many trees as MLlib, which assembles a fit in one JVM, has memory for."""
         training, (n_trees, depth, _) = examples.training, self.cut()
-        most_nodes = 2 * min(2**depth, math.ceil(examples.class_sizes.total() / self.min_leaf))
+        n_rows = examples.class_sizes.total()
+        most_nodes = 2 * min(2**depth, math.ceil(n_rows / self.min_leaf))
         heap = training.spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
         affordable = heap // (most_nodes * _BYTES_PER_NODE)
         if not affordable:
             raise MemoryError(
                 f"a tree could grow to {most_nodes} nodes; lower max_depth or raise min_leaf"
             )
-        return max(1, min(math.ceil(n_trees / _MIN_PARTS), affordable // training.concurrent_fits))
+        wanted = math.ceil(n_trees / _PARTS_FOR_FEW_ROWS) if n_rows < _FEW_ROWS else n_trees
+        return max(1, min(wanted, affordable // training.concurrent_fits))
 
     def _grow(self, rows: DataFrame, first_tree: int, n_trees: int) -> DataFrame:
         """Fit some of the trees and hand their nodes over to shared storage."""
+        depth = self.cut().depth
         regressor = RandomForestRegressor(
             numTrees=n_trees,
             bootstrap=self.bagged,
             featureSubsetStrategy="sqrt" if self.bagged else "all",
-            maxDepth=self.cut().depth,
+            maxDepth=depth,
             minInstancesPerNode=self.min_leaf,
             minInfoGain=_MIN_GAIN,
             maxBins=self.max_bins,
             weightCol="weight",
             cacheNodeIds=True,
+            checkpointInterval=_LEVELS_PER_CHECKPOINT if depth > _SHALLOW_DEPTH else -1,
             seed=random.Random(f"{self.seed}/{first_tree}").getrandbits(62),
         )
         path = scratch_path(rows.sparkSession, "trees")

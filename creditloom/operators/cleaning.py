@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from creditloom.functions.numeric import computed_once, finite_sql, quoted
+from creditloom.functions.expressions import computed_once
+from creditloom.functions.hashing import row_hash
+from creditloom.functions.sql_text import finite_sql, quoted
 from creditloom.functions.text import numeric_label, parse_number, strip, text_label
 from creditloom.spec import TableSpec
 
@@ -69,6 +71,13 @@ def parse_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return parse_numbers(use_clean_names(raw, spec), spec.columns)
 
 
+def ensure_ids(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give a table without an id column ids that depend only on each row's values."""
+    if spec.id_column in parsed.columns:
+        return parsed
+    return parsed.withColumn(spec.id_column, row_hash([F.col(name) for name in spec.columns]))
+
+
 def null_non_finite(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make numeric columns doubles in which null is the only kind of missing value."""
     return frame.withColumns({name: F.expr(finite_sql(name)) for name in columns})

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom.functions.numeric import lookup
+from creditloom.functions.expressions import lookup
 from creditloom.operators.small import collect_small, small_table
 
 DERIVED_FEATURES = ("amount_per_month", "age_at_end", "debt_burden")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import double_sql, quoted
+from creditloom.functions.sql_text import double_sql, quoted
 from creditloom.operators.cleaning import drop_incomplete
 from creditloom.operators.distribution import Distribution
 from creditloom.operators.small import small_table

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import constant
+from creditloom.functions.expressions import constant
 
 POSITION = "_column"
 

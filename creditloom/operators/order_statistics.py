@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from creditloom.functions.numeric import constant, double_sql
+from creditloom.functions.expressions import constant
+from creditloom.functions.sql_text import double_sql
 from creditloom.operators.small import collect_small
 
 BUCKETS_PER_PASS = 4096

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.hashing import row_hash
 from creditloom.functions.numeric import percent
 from creditloom.functions.text import numeric_label, text_label
 from creditloom.operators import cleaning, imputation
@@ -122,10 +121,8 @@ class CappedCleaning:
 
 
 def _store_typed(parsed: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
-    """Keep the parsed columns. Rows without an id get one that depends only on their values."""
-    if spec.id_column not in parsed.columns:
-        parsed = parsed.withColumn(spec.id_column, row_hash([F.col(c) for c in spec.columns]))
-    return materialize(parsed.select(spec.id_column, *carry, *spec.columns), "typed")
+    identified = cleaning.ensure_ids(parsed, spec)
+    return materialize(identified.select(spec.id_column, *carry, *spec.columns), "typed")
 
 
 def _valid_distinct_rows(

@@ -13,8 +13,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.expressions import lookup
 from creditloom.functions.hashing import seeded_draw
-from creditloom.functions.numeric import count_true, lookup, percent
+from creditloom.functions.numeric import count_true, percent
 from creditloom.operators.order_statistics import Group, OrderStatistics
 from creditloom.spec import CV_FOLDS, SEED, TEST_SHARE, TableSpec
 

@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import constant, double_sql, finite_sql, quoted, sigmoid
+from creditloom.functions.expressions import constant
+from creditloom.functions.numeric import sigmoid
+from creditloom.functions.sql_text import double_sql, finite_sql, quoted
 from creditloom.operators.metrics import decision
 from creditloom.operators.small import collect_small
 

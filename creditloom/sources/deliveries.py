@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import computed_once, constant, quoted
+from creditloom.functions.expressions import computed_once, constant
+from creditloom.functions.sql_text import quoted
 from creditloom.functions.text import null_if_missing_token
 from creditloom.sources.scratch import materialize
 from creditloom.sources.storage import require

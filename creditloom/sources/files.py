@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom.functions.numeric import constant
-from creditloom.functions.text import null_if_missing_token
-from creditloom.operators.cleaning import map_cells
+from creditloom.functions.expressions import constant
+from creditloom.functions.text import null_if_missing_token, numeric_label
+from creditloom.operators.cleaning import ensure_ids, map_cells, parse_numbers
 from creditloom.operators.sampling import SPLIT
 from creditloom.session import run_concurrently
 from creditloom.sources.storage import require
+from creditloom.spec import TableSpec
 
 # Standard CSV: inner quotes are doubled, a backslash is ordinary and padding is content.
 _CSV_DIALECT = {
@@ -33,6 +34,13 @@ def read_input(spark: SparkSession, path: str, what: str = "input") -> DataFrame
     return spark.read.parquet(path)
 
 
+def read_labelled(spark: SparkSession, path: str, spec: TableSpec, what: str) -> DataFrame:
+    """The id, features and integer target of a clean table that is stored as Parquet or CSV."""
+    typed = ensure_ids(parse_numbers(read_input(spark, path, what), spec.columns), spec)
+    label = numeric_label(F.col(spec.target)).alias(spec.target)
+    return typed.select(spec.id_column, *spec.features, label)
+
+
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV files that share one header, as text, with missing-value tokens as nulls.
 

@@ -21,7 +21,7 @@ from creditloom.sources.storage import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[tuple[str, str], str] = {}
+_own_folders: dict[tuple[str, str | None], str] = {}
 _own_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -36,6 +36,14 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage: if Spark has no checkpoint folder yet, give it a scratch one."""
+    folder = _own_folder(spark)
+    with _own_folders_lock:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that lasts until the enclosing ``scratch_scope`` or the application ends."""
     return f"{_scope_folder.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -72,11 +80,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _own_folder(spark: SparkSession) -> str:
-    parent = shared_folder(spark)
-    key = (spark.sparkContext.applicationId, parent)
+    key = (spark.sparkContext.applicationId, spark.conf.get(CHECKPOINT_SETTING, None))
     with _own_folders_lock:
         if key not in _own_folders:
-            folder = f"{parent}/creditloom-{uuid.uuid4().hex}"
+            folder = f"{shared_folder(spark)}/creditloom-{uuid.uuid4().hex}"
             file_system, location = resolve(spark, folder)
             file_system.mkdirs(location)
             file_system.deleteOnExit(location)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import computed_once, utc_date
+from creditloom.functions.dates import utc_date
+from creditloom.functions.expressions import computed_once
 from creditloom.functions.text import numeric_label
 from creditloom.operators import cleaning
 from creditloom.spec import APPLICATIONS, TableSpec

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.numeric import utc_date
+from creditloom.functions.dates import utc_date
 from creditloom.operators import metrics
 from creditloom.operators.scorecards import apply_scorecards, latest_revisions
 from creditloom.spec import LOANS

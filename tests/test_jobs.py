@@ -157,11 +157,14 @@ def test_the_exploration_reports_describe_the_same_rows(finished):
     assert {name: len(csv_in(out, name)) for name in sizes} == sizes
 
 
-def test_file_cleaning_reports_each_unparsable_file(spark, tmp_path, out):
+def test_file_cleaning_reports_broken_files_and_feeds_the_preparation(spark, tmp_path, out):
     folder = made_up.write_tables(tmp_path / "in", made_up.awkward_tables())
     clean = exchange.clean_application_files(spark, folder, out)
     assert sorted(csv_in(out, "unparsable_files").file_id) == [5, 6]
-    assert csv_in(out, "table").shape == (clean.count(), len(APPLICATIONS.columns))
+    assert csv_in(out, "table.csv").shape == (clean.count(), len(APPLICATIONS.columns))
+
+    splits = run_preparation(spark, f"{out}/table.csv", f"{out}/prepared").toPandas()
+    assert (splits.split == "test").sum() == math.ceil(len(splits) / 5) > 0
 
 
 def test_a_repeated_evaluation_leaves_metrics_that_match_its_predictions(finished):

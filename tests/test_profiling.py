@@ -41,6 +41,11 @@ def test_an_infinity_voids_only_the_statistics_that_it_touches(spark):
     assert tuples(described) == [("a", 5, None, None, 1, 2, 3, 4, None)]
 
 
+def test_a_constant_has_no_correlation_however_its_partial_means_are_merged(spark):
+    rows = spark.range(343, numPartitions=7).selectExpr("0.1D AS a", "2D AS b", "id % 3 AS target")
+    assert tuples(correlation.correlate_with(rows, "ab", "target")) == [("a", None), ("b", None)]
+
+
 def test_the_last_bin_is_closed_and_a_null_group_is_a_group(spark):
     rows = [(None, 0), (None, 5), (None, 10), (None, math.inf), (1, 3)]
     binned = histograms.bin_columns(small_table(spark, rows, "g int, x double"), ["x"], 2, by=["g"])
