@@ -48,8 +48,11 @@ class Distribution:
         return cls(materialize(value_counts(frame, columns), "value-counts"), columns)
 
     def only(self, columns: Sequence[str]) -> Distribution:
-        """The distribution of some of the columns."""
-        return Distribution(self.counts.where(F.col("column_name").isin(*columns)), columns)
+        """The distribution of some of the columns; quartiles that are known are kept."""
+        part = Distribution(self.counts.where(F.col("column_name").isin(*columns)), columns)
+        if "quartiles" in vars(self):
+            part.quartiles = {c: self.quartiles[c] for c in columns if c in self.quartiles}
+        return part
 
     @cached_property
     def quartiles(self) -> dict[str, Quartiles]:

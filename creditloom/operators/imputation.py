@@ -11,6 +11,7 @@ from creditloom.functions.sql_text import double_sql, quoted
 from creditloom.operators.cleaning import drop_incomplete
 from creditloom.operators.distribution import Distribution
 from creditloom.operators.small import small_table
+from creditloom.session import run_together
 from creditloom.spec import TableSpec
 
 # What fills a coded feature that has no value at all.
@@ -29,7 +30,12 @@ def mode_fills(distribution: Distribution) -> dict[str, float]:
 
 def role_fills(distribution: Distribution, spec: TableSpec) -> dict[str, float]:
     """Medians for the continuous features and modes for the coded ones."""
-    return distribution.only(spec.continuous).medians() | mode_fills(distribution.only(spec.coded))
+    medians, modes = run_together(
+        distribution.counts.sparkSession,
+        distribution.only(spec.continuous).medians,
+        lambda: mode_fills(distribution.only(spec.coded)),
+    )
+    return medians | modes
 
 
 def fill_missing(frame: DataFrame, fills: Mapping[str, float]) -> DataFrame:

@@ -44,8 +44,8 @@ class _Range:
 class OrderStatistics:
     """Finds numeric keys by rank within a few groups, such as classes or columns.
 
-    Ranks count from 0 and skip null keys; keys must not be NaN. With ``weight``, a row stands
-    for that many equal keys. ``sizes`` holds the number of keys of each group.
+    Ranks count from 0 and skip null and NaN keys. With ``weight``, a row stands for that many
+    equal keys. ``sizes`` holds the number of keys of each group.
     """
 
     def __init__(
@@ -53,9 +53,8 @@ class OrderStatistics:
     ) -> None:
         weight = F.lit(1) if weight is None else weight
         self._by = list(by)
-        self._keys = frame.select(*by, key.alias("_key"), weight.alias("_weight")).where(
-            F.col("_key").isNotNull()
-        )
+        keys = frame.select(*by, key.alias("_key"), weight.alias("_weight"))
+        self._keys = keys.dropna(subset="_key")
         extents = collect_small(self._keys.groupBy(*by).agg(*_extent()), "groups to rank in")
         self._extents = {tuple(row[: len(by)]): row for row in extents if row["_rows"]}
         self.sizes: dict[Group, int] = {g: row["_size"] for g, row in self._extents.items()}

@@ -30,10 +30,11 @@ def column_types(frame: DataFrame) -> DataFrame:
     return small_table(frame.sparkSession, frame.dtypes, "column_name string, data_type string")
 
 
-def profile_table(frame: DataFrame, compared: Sequence[str]) -> DataFrame:
+def profile_table(frame: DataFrame, compared: Sequence[str] = ()) -> DataFrame:
     """One row with the table's shape, its null or NaN cells and its repeated rows.
 
-    Rows repeat when they are equal in the ``compared`` columns, where null equals NaN.
+    Rows repeat when they are equal in the ``compared`` columns, where null equals NaN. Without
+    such columns, repeats are not counted and no row is shuffled.
     """
     floating = [name for name, kind in frame.dtypes if kind in ("float", "double")]
     without_nan = frame.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in floating})
@@ -41,7 +42,7 @@ def profile_table(frame: DataFrame, compared: Sequence[str]) -> DataFrame:
         F.count("*").alias("_copies"), F.sum(count_missing(frame.columns)).alias("_gaps")
     )
     n_rows = F.coalesce(F.sum("_copies"), F.lit(0))
-    return distinct.agg(
+    profile = distinct.agg(
         n_rows.alias("n_rows"),
         F.lit(len(frame.columns)).alias("n_columns"),
         F.lit(len(text_columns(frame))).alias("n_text_columns"),
@@ -49,6 +50,7 @@ def profile_table(frame: DataFrame, compared: Sequence[str]) -> DataFrame:
         F.coalesce(F.sum("_gaps"), F.lit(0)).alias("n_missing_cells"),
         (n_rows - F.count("*")).alias("n_duplicate_rows"),
     )
+    return profile if compared else profile.drop("n_duplicate_rows")
 
 
 def estimate_duplicates(frame: DataFrame, compared: Sequence[str]) -> DataFrame:

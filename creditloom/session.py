@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -48,3 +48,8 @@ def run_concurrently(
             return [call.result() for call in calls]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, and return their results in order."""
+    return run_concurrently(spark, lambda step: step(), steps)

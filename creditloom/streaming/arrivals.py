@@ -45,9 +45,10 @@ def append_to_tables(
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until the streams end. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

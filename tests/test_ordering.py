@@ -77,6 +77,11 @@ def test_weighted_quantiles_per_group_match_numpy(spark, many_passes):
         assert found[name,] == pytest.approx(np.quantile(values, shares))
 
 
+def test_nan_keys_take_no_rank(spark):
+    frame = small_table(spark, [(1,), (math.nan,), (3,)], "key double")
+    assert OrderStatistics(frame, [], F.col("key")).quantiles([0.5, 1]) == {(): (2, 3)}
+
+
 def test_a_rank_beyond_the_group_is_refused(spark):
     with pytest.raises(ValueError, match="has 3 keys"):
         OrderStatistics(spark.range(3), [], F.col("id")).keys_at({(): [3]})
