@@ -87,6 +87,12 @@ def tune_against_a_stump(spark, data_dir, folder):
     return run_forest_tuning(train, test, folder, grid=grid, default=stump)
 
 
+def select_among_stumps(spark, data_dir, folder):
+    stump = {"max_depth": (1,)}
+    grids = {"decision_tree": stump, "random_forest": {**stump, "n_trees": (1,)}}
+    return workflows.train_and_select_model(spark, data_dir, folder, grids)
+
+
 def small_study(spark, data_dir, folder):
     raw = table_path(data_dir, "loan_applications")
     return run_study(spark, raw, folder, grids=SMALL_GRIDS, n_folds=2, gate=0.6)
@@ -100,6 +106,7 @@ def finished(spark, data_dir, tmp_path_factory):
         compare_on_stored_splits,
         workflows.run_raw_to_evaluation,
         workflows.resume_stopped_run,
+        select_among_stumps,
         tune_against_a_stump,
         prepare_over_earlier_output,
         preparation.prepare_capped_features,
@@ -264,6 +271,17 @@ def test_forest_tuning_measures_the_gain_and_logs_the_tuned_run(spark, finished)
     assert [entry.value_num for entry in logged] == [tuned.accuracy]
 
 
+def test_if_no_model_passes_the_gate_the_best_one_is_selected(finished):
+    out, result = finished[select_among_stumps]
+    models = result.toPandas().set_index("model_name")
+    winner = models.auc_roc.idxmax()
+    assert not models.passes_gate.any()
+    assert list(models.index[models.selected]) == [winner]
+    assert models.auc_roc[winner] == pytest.approx(written_auc(out, "models", winner))
+    assert csv_in(out, "winner", "features").importance.sum() == pytest.approx(1)
+    assert json_in(out, "manifest")[0]["gate"] == {"threshold": 0.75, "met": False}
+
+
 def test_the_study_saves_a_winner_that_takes_unscaled_loans(spark, data_dir, finished):
     out, result = finished[small_study]
     models = result.collect()
