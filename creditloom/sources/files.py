@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 
 from creditloom.functions.expressions import constant
 from creditloom.functions.text import null_if_missing_token, numeric_label
-from creditloom.operators.cleaning import ensure_ids, map_cells, parse_numbers
+from creditloom.operators.cleaning import ensure_ids, map_cells, parse_numbers, text_columns
 from creditloom.operators.sampling import SPLIT
 from creditloom.session import run_concurrently
+from creditloom.sources.scratch import materialize
 from creditloom.sources.storage import require
 from creditloom.spec import TableSpec
 
@@ -35,10 +36,17 @@ def read_input(spark: SparkSession, path: str, what: str = "input") -> DataFrame
 
 
 def read_labelled(spark: SparkSession, path: str, spec: TableSpec, what: str) -> DataFrame:
-    """The id, features and integer target of a clean table that is stored as Parquet or CSV."""
-    typed = ensure_ids(parse_numbers(read_input(spark, path, what), spec.columns), spec)
+    """The id, features and integer target of a clean table that is stored as Parquet or CSV.
+
+    Input that needs parsing or ids is converted once, into a scratch table. Jobs scan it many
+    times, and a filter on an id hashed from so many computed columns overwhelms the optimizer.
+    """
+    stored = read_input(spark, path, what)
+    typed = ensure_ids(parse_numbers(stored, spec.columns), spec)
     label = numeric_label(F.col(spec.target)).alias(spec.target)
-    return typed.select(spec.id_column, *spec.features, label)
+    labelled = typed.select(spec.id_column, *spec.features, label)
+    is_ready = spec.id_column in stored.columns and not {*text_columns(stored)} & {*spec.columns}
+    return labelled if is_ready else materialize(labelled, "typed")
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
