@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,23 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(values)), len(values))
 
 
+def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true values starts and ends."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[0::2], edges[1::2]
+
+
+def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's distinct values in ascending order, and their offsets."""
+    values = values.copy()
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    is_new = np.append(changes(values), True)
+    is_new[offsets] = True
+    kept = np.flatnonzero(is_new[:-1])
+    return values[kept], np.searchsorted(kept, offsets)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the SplitMix64 finaliser."""
     values = values ^ (values >> np.uint64(30))

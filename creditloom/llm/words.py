@@ -24,6 +24,8 @@ from creditloom.llm.arrays import (
 ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 # Everything but ASCII white space.
 NON_BLANK = r"[^\x20\x09-\x0D]"
+# The arrays for this much text stay in the processor's cache.
+WORD_BATCH_BYTES = 1 << 19
 
 
 def byte_kinds(*classes: str) -> bytes:
