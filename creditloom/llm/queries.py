@@ -7,13 +7,21 @@ operator returns texts or token ids, its query returns their checksums, so that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.llm.decontamination import Overlap, find_contamination
+from creditloom.llm.licenses import scan_licenses
+from creditloom.llm.near_duplicates import near_duplicate_groups
 from creditloom.llm.packing import cut_documents, pack_pieces
+from creditloom.llm.quality import QualityModel, fit_quality_model, score_documents
+from creditloom.llm.repeated_passages import PassageRule, find_repeated_passages
+from creditloom.llm.sharding import assign_shards
+from creditloom.llm.shingle_prefixes import Similarity
 from creditloom.llm.token_counts import count_tokens, load_piece_scores
 from creditloom.llm.token_store import read_token_store, write_token_store
 from creditloom.llm.tokenizing import tokenizer_file
+from creditloom.llm.vector_search import VectorIndex, quantize
 from creditloom.sources.scratch import output_folder
 from creditloom.sources.tables import table_path
 
@@ -33,6 +41,81 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(read_corpus_table(spark, data_dir), scores)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and whether its label was held out from training."""
+    docs = read_corpus_table(spark, data_dir)
+    scored = score_documents(docs, quality_model(docs, data_dir))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+    """The classifier for the folder's labels, a quarter of which is held out for evaluation."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_quality_model(docs, labels.where(~_is_held_out()))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of each document, with their labels joined by commas."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir))
+    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and of which."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    found = find_contamination(read_corpus_table(spark, data_dir), benchmark, Overlap(10))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a Jaccard similarity of 0.85 on 4-word shingles links two."""
+    similarity = Similarity(shingle_words=4, threshold=0.85)
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), similarity)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when the 50-byte strings of earlier documents are removed."""
+    cut = find_repeated_passages(read_corpus_table(spark, data_dir), PassageRule(window=50))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards by language, source and length.
+
+    The shards are balanced by bytes, so no shard is promised for a table with one shard more.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    return assign_shards(docs, ["lang", "source", "n_chars"], n_shards=24).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantized inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding", scale=64).alias("vector"))
+    return VectorIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def token_files(
     spark: SparkSession,
     data_dir: str,
@@ -61,3 +144,7 @@ def place_in_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
 
 def _with_checksum(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
