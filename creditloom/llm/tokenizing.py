@@ -67,7 +67,9 @@ class Encoder:
             return np.frombuffer(raw.translate(bytes(byte in members for byte in range(256))), bool)
 
         # Every white-space character beyond ASCII starts with one of the four named bytes.
-        visible = ~among(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")[1:]
+        visible = np.append(~among(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"), False)
+        visible[offsets] = False
+        visible = visible[1:-1]
         line_start = (data[:-1] == ord("\n")) & visible
         cut_before[:-1] = line_start | (data[:-1] == ord(" ")) & visible
         word_end = among(string.ascii_letters.encode())[:-1] & among(string.punctuation.encode())[1:]
