@@ -73,8 +73,8 @@ def find_contamination(
 
     ``benchmark`` has item_id and text. Words are runs of digits, letters and characters beyond
     ASCII, with A-Z lower-cased. A word is hit if it lies in any occurrence of a window. Null texts
-    have no words. Documents and items without an id are left out. A repeated doc_id is one document,
-    and all texts of a repeated item_id count for that item. Item ids are returned as strings.
+    have no words. Documents and items without an id are left out. A repeated doc_id is one
+    document, and all texts of a repeated item_id count for that item. Item ids come as strings.
     """
 
     def report() -> DataFrame:
@@ -115,7 +115,7 @@ class ShingleFilter:
     def __init__(self, keys: DataFrame, sizes: list[int]) -> None:
         self._sizes = sizes
         n_bits = min(_FILTER_BITS_PER_KEY << keys.count().bit_length(), _MAX_FILTER_BITS)
-        places = [F.shiftrightunsigned("shingle", by).bitwiseAND(n_bits - 1) for by in _FILTER_SHIFTS]
+        places = [F.expr(f"(shingle >> {shift}) & {n_bits - 1}") for shift in _FILTER_SHIFTS]
         bits = keys.select(F.explode(F.array(*places)).alias("bit"))
         cells = bits.groupBy(F.expr("bit >> 6")).agg(F.expr("bit_or(1L << int(bit & 63))"))
         number, value = cells.toArrow().columns

@@ -80,5 +80,5 @@ TEMPLATES = (
         "software and associated documentation files",
     ),
     Template("mpl-2.0", "the terms of the [Mozilla Public License], v. [2.0]"),
-    Template("unlicense", "This is [free and unencumbered] software released into the public domain"),
+    Template("unlicense", "[free and unencumbered] software released into the public domain"),
 )

@@ -76,7 +76,8 @@ def _sorted_or_empty(name: str) -> Column:
 
 def _index(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
     """Store each document's number of words, and the positions of its licence words."""
-    lowered = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.col("text").cast("string")
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(f"{ALPHANUMERIC}+"), 0)
     terms = F.transform(
         "words",
@@ -85,7 +86,9 @@ def _index(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
         ),
     )
     indexed = texts.select("doc_id", words.alias("words")).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.array_compact(terms).alias("terms")
+        "doc_id",
+        F.size("words").cast("long").alias("n_words"),
+        F.array_compact(terms).alias("terms"),
     )
     return materialize(indexed, "licence-words")
 

@@ -137,7 +137,8 @@ def search_pages(pages: list[Page], queries: np.ndarray, top: TopScores) -> None
         for child, to_child, bound in zip(targets, to_entries.T, bounds.T, strict=True):
             go = bound >= top.needed[rows]
             if go.any():
-                heapq.heappush(waiting, (-bound[go].max(), child, rows[go], to_child[go], bound[go]))
+                visit = (-bound[go].max(), child, rows[go], to_child[go], bound[go])
+                heapq.heappush(waiting, visit)
 
 
 def _exact_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
 ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as ``NAME.parquet``. Where an
-operator returns texts or token ids, its query returns their checksums, so that runs can be compared.
+operator returns texts or token ids, its query returns their checksums, by which runs are compared.
 """
 
 from __future__ import annotations
@@ -57,7 +57,8 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices of each document, with their labels joined by commas."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir))
-    return scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return scanned.withColumns(joined)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,7 +193,8 @@ class _Outbox:
         order = np.argsort(parts, kind="stable")
         stretches, runs = stretches.take(order), run_offsets(parts[order])
         suffixes, before = stretches.spell(self._data, self._window)
-        shared, tails, tail_sizes = front_code(suffixes, stretches.suffix_lengths(self._window), runs)
+        lengths = stretches.suffix_lengths(self._window)
+        shared, tails, tail_sizes = front_code(suffixes, lengths, runs)
         before = before[np.arange(before.shape[1]) < stretches.lead[:, None]]
         document = np.searchsorted(self._offsets, stretches.first, "right") - 1
         columns = {
@@ -267,7 +268,7 @@ def _repeats(
 
 
 def _window_classes(shared: np.ndarray, before: np.ndarray, window: int) -> Iterator[np.ndarray]:
-    """For windows that start 0, 1, 2 ... bytes before the anchors: equal numbers for equal bytes."""
+    """For the windows 0, 1, 2 ... bytes before the anchors: equal numbers for equal bytes."""
     backward_order = np.argsort(as_strings(before))
     backward_shared = shared_prefixes(before[backward_order])
     backward_rank = np.argsort(backward_order)

@@ -102,7 +102,8 @@ def write_shards(
 ) -> None:
     """Write a folder per shard, in slot order. Shard and slot replace columns of those names."""
     places = assignment.select(F.col("doc_id").alias(id_column), "shard", "slot")
-    rows = one_row_per_id(docs, id_column, text_column).drop("shard", "slot").join(places, id_column)
+    docs = one_row_per_id(docs, id_column, text_column)
+    rows = docs.drop("shard", "slot").join(places, id_column)
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
@@ -179,7 +180,7 @@ def _weighted_cuts(points: DataFrame, searches: list[_Search]) -> list[tuple[int
             .where("key BETWEEN low AND high")
             .withColumn("bucket", F.expr(f"(key - low) DIV ((high - low) DIV {_BUCKETS} + 1)"))
             .groupBy("shard", "dimension", "goal", "bucket")
-            .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("weight"))
+            .agg(*map(F.expr, ("min(key) AS low", "max(key) AS high", "sum(size) AS weight")))
         )
         through = F.sum("weight").over(Window.partitionBy("shard").orderBy("bucket"))
         narrowed = buckets.withColumn("goal", F.col("goal") - through + F.col("weight"))

@@ -44,7 +44,7 @@ _RESULTS = "query_id long, vec_id long, score long"
 
 
 def quantize(embedding: Column | str, scale: int = 64) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is null, non-finite or too large."""
+    """``floor(scale * x)`` of each component; null if that is null, non-finite or too large."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
@@ -80,7 +80,7 @@ class VectorIndex:
     ) -> VectorIndex:
         """Index every vector, in subtrees of up to about ``tree_rows``.
 
-        The root's routing vectors are a sample of at most ``max_cells``; results do not depend on it.
+        The root's routing vectors are a sample of at most ``max_cells``. It affects only speed.
         """
         rows = store_step(_usable(vectors, id_column, vector_column), "vectors")
         n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
@@ -89,7 +89,7 @@ class VectorIndex:
         placed = store_step(rows.mapInArrow(partial(_place, routers), _PLACED), "cells")
 
         balls = placed.groupBy("cell").agg(F.count("*"), F.max("distance"), F.max("square"))
-        used, sizes, radii, top_squares = (part.to_numpy() for part in balls.toArrow().sort_by("cell"))
+        used, sizes, radii, top_squares = map(np.asarray, balls.toArrow().sort_by("cell").columns)
         n_trees = -(-sizes // tree_rows)
         layout = zip(used, range(len(used)), offsets_of(n_trees)[:-1], n_trees, strict=True)
         schema = "router long, cell long, first_tree long, n_trees long"
@@ -168,7 +168,8 @@ def _own_tree() -> Column:
 
 def _best(results: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return results.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = results.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -191,8 +192,8 @@ def _routed(routers: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def _place(routers: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, square, to_routers in _routed(routers, batches):
-        added = {"cell": to_routers.argmin(axis=1), "distance": to_routers.min(axis=1)}
-        yield pa.record_batch({"id": rows["id"], "vector": rows["vector"], **added, "square": square})
+        columns = [rows["id"], rows["vector"], to_routers.argmin(1), to_routers.min(1), square]
+        yield pa.record_batch(columns, ["id", "vector", "cell", "distance", "square"])
 
 
 def _reachable_cells(

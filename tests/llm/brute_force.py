@@ -84,5 +84,6 @@ def top_products(vectors: dict, queries: dict, k: int, skip_own_id: bool = True)
             for vec_id, vector in vectors.items()
             if not (skip_own_id and vec_id == query_id)
         )
-        results += [(query_id, n, vec_id, -score) for n, (score, vec_id) in enumerate(scores[:k], 1)]
+        for rank, (negated_score, vec_id) in enumerate(scores[:k], 1):
+            results.append((query_id, rank, vec_id, -negated_score))
     return results

@@ -59,9 +59,8 @@ def test_sequences_spell_every_document(slicing_spark, rng, tokenizer_path, ids_
     texts = made_up.numbered(rng, [*made_up.ODD_TEXTS, *exact_fits, *bodies, " b" * 30_000])
     pieces = cut_documents(made_up.awkward_table(slicing_spark, texts), tokenizer_path, 64)
     packed = pack_pieces(pieces, 64)
-    sequences = {
-        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()
-    }
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
 
     spelled = {doc_id: [] for doc_id in texts}
     for row in sorted(packed.collect()):
@@ -84,4 +83,5 @@ def test_repeated_rows_clashing_columns_and_bad_lengths(spark):
 
 
 def test_an_empty_table_needs_no_sequence(spark, tokenizer_path):
-    assert pack_pieces(cut_documents(made_up.plain_table(spark, {}), tokenizer_path)).collect() == []
+    pieces = cut_documents(made_up.plain_table(spark, {}), tokenizer_path)
+    assert pack_pieces(pieces).collect() == []

@@ -28,8 +28,8 @@ def labels_of(spark, rows):
 def texts():
     """Even ids are spam, which only the order of two words gives away."""
     rng = random.Random(2)
-    phrases = ("buy now ", "now buy ")
-    return {n: "".join(made_up.prose(rng, 3) + phrases[n % 2] for _ in range(8)) for n in range(400)}
+    pairs = ("buy now ", "now buy ")
+    return {n: "".join(made_up.prose(rng, 3) + pairs[n % 2] for _ in range(8)) for n in range(400)}
 
 
 @pytest.fixture(scope="module")

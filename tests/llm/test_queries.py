@@ -23,7 +23,9 @@ COLUMNS = {
         "size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int"
     ),
     queries.top_inner_products: "query_id bigint, rank int, vec_id bigint, score bigint",
-    queries.repeated_passages: "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
+    queries.repeated_passages: (
+        "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
+    ),
     queries.token_files: "start bigint, n_tokens bigint, ids_crc32 bigint",
     queries.quality_scores: "held_out boolean, score double, predicted int",
     queries.license_scan: (
@@ -31,7 +33,8 @@ COLUMNS = {
         "base_labels string, labels string, score double"
     ),
     queries.packed_sequences: (
-        "piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+        "piece int, start bigint, length bigint, ids_crc32 bigint, "
+        "sequence_id bigint, offset bigint"
     ),
     queries.near_duplicates: "n_shingles bigint, component_id bigint",
 }
@@ -81,12 +84,13 @@ def test_contamination(results, texts, table):
         own = windows(texts[row.doc_id])
         hit = {start + i for start, window in enumerate(own) if window in wanted for i in range(10)}
         found = sorted(name for name in items if hit and not items[name].isdisjoint(own))
-        assert row[2:] == (len(hit), len(found), sha256(",".join(found).encode()).hexdigest(), bool(hit))
+        digest = sha256(",".join(found).encode()).hexdigest()
+        assert row[2:] == (len(hit), len(found), digest, bool(hit))
 
 
 def test_shards(results, texts):
     rows = results[queries.balanced_shards][1]
-    assert [row.text_crc32 for row in rows] == [zlib.crc32(text.encode()) for text in texts.values()]
+    assert all(row.text_crc32 == zlib.crc32(texts[row.doc_id].encode()) for row in rows)
     loads = np.bincount([row.shard for row in rows], [row.size for row in rows])
     assert len(loads) == 24 and abs(loads - loads.mean()).max() <= max(row.size for row in rows)
 
@@ -113,7 +117,8 @@ def test_token_files_and_packing(results, texts, ids_of):
         assert row[1:] == (n_tokens, len(ids[row.doc_id]), checksum(ids[row.doc_id]))
         n_tokens += row.n_tokens
     pieces = results[queries.packed_sequences][1]
-    assert all(row.ids_crc32 == checksum(ids[row.doc_id][row.start :][: row.length]) for row in pieces)
+    for row in pieces:
+        assert row.ids_crc32 == checksum(ids[row.doc_id][row.start :][: row.length])
     assert sum(row.length for row in pieces) == n_tokens
     assert len({row.sequence_id for row in pieces}) <= math.ceil(n_tokens / 2048) + 2
 

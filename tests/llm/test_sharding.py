@@ -14,7 +14,7 @@ def test_shards_are_even_despite_a_hot_source_and_a_hot_text(slicing_spark, rng)
     bodies = [made_up.prose(rng, rng.randint(5, 30)) for _ in range(900)]
     texts = made_up.numbered(rng, [*made_up.ODD_TEXTS, *bodies, *bodies[:1] * 450, *["twin"] * 5])
     metadata = {
-        "source": F.expr("CASE WHEN doc_id % 2 = 0 THEN 'hot' WHEN doc_id % 5 > 0 THEN 'other' END"),
+        "source": F.expr("CASE WHEN doc_id % 2 = 0 THEN 'hot' WHEN doc_id % 5 > 0 THEN 'web' END"),
         "weight": F.when(F.col("doc_id") % 7 == 0, math.nan).when(F.col("doc_id") > 9, 1.5),
     }
     docs = made_up.awkward_table(slicing_spark, texts).withColumns(metadata)

@@ -18,9 +18,10 @@ def table_of(spark, rows):
 
 def test_results_equal_brute_force_over_many_subtrees(spark, rng):
     centres = [[rng.randint(-60, 60) for _ in range(6)] for _ in range(8)]
-    spread = [[x * rng.randint(1, 3) + rng.randint(-2, 2) for x in centres[n % 8]] for n in range(900)]
+    near = [[x * rng.randint(1, 3) + rng.randint(-2, 2) for x in at] for at in centres * 110]
     odd = [[], [0] * 6, [5], [1] * 9, [2**30, 1], [2**30, 2]]
-    vectors = dict(zip(rng.sample(range(-50, 2000), 1306), odd + spread + centres[:1] * 400, strict=True))
+    every = odd + near + centres[:1] * 400
+    vectors = dict(zip(rng.sample(range(-50, 2000), len(every)), every, strict=True))
     queries = {n: vector for n, vector in vectors.items() if n % 20 == 0 or vector in odd}
     unusable = [(None, [1]), (3000, None), (3020, [1, None]), (3040, [2**31])]
 
