@@ -52,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each document's pieces in sequences of 2,048 tokens. A null text is its end id alone."""
+    """Place each document's pieces in sequences of 2,048 tokens. A null text is one end id."""
     return place_in_sequences(docs)
 
 
@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents; each reads the Parquet that the last one wrote."""
+    """Apply the stages to the folder's documents, with each stage's result stored as Parquet."""
 
     def last_output() -> DataFrame:
         docs = read_corpus_table(spark, sf_dir)
