@@ -33,15 +33,17 @@ from creditloom.sources.scratch import materialize, scratch_scope
 
 ACCEPTED_SCORE = 0.7
 _INTERCEPT = 0
+_STUTTER = np.uint64(0)
 
 
 @dataclass(frozen=True)
 class NgramFeatures:
     """Word n-grams of up to ``longest`` words, hashed to ``2 ** bits`` features.
 
-    Runs of punctuation count as words, since they give away markup and spam. A feature's value is
-    the root of its share of the text's n-grams, so that all texts have unit length. Feature 0 is
-    the intercept.
+    Runs of punctuation count as words, since they give away markup and spam. Longer n-grams that
+    repeat the one two words earlier share a feature, so stuttering is learned for any word.
+    A feature's value is the root of its share of the text's n-grams, which gives all texts unit
+    length. Feature 0 is the intercept.
     """
 
     bits: int = 18
@@ -55,8 +57,11 @@ class NgramFeatures:
             hashes, cells = words.hashes(), [np.arange(len(batch)) << self.bits | _INTERCEPT]
             for size in range(1, self.longest + 1):
                 grams, offsets = shingles(hashes, words.offsets, size)
+                text = owners(offsets)
+                if size > 1:
+                    grams[2:][(grams[2:] == grams[:-2]) & (text[2:] == text[:-2])] = _STUTTER
                 hashed = (grams >> np.uint64(32)) * n_hashed >> np.uint64(32)
-                cells.append(owners(offsets) << self.bits | 1 + hashed.view(np.int64))
+                cells.append(text << self.bits | 1 + hashed.view(np.int64))
             cells, counts = np.unique(np.concatenate(cells), return_counts=True)
             features = cells & (1 << self.bits) - 1
             offsets = np.append(np.flatnonzero(features == _INTERCEPT), len(features))
@@ -80,9 +85,9 @@ class Training:
     shard_rows: int = 4_000
     rounds: int = 3
     max_passes: int = 4
-    alpha: float = 1.0
-    beta: float = 0.3
-    l1: float = 0.1
+    alpha: float = 2.0
+    beta: float = 0.1
+    l1: float = 0.5
     l2: float = 0.01
     seed: int = 42
 

@@ -80,6 +80,13 @@ def test_features_have_unit_length_and_do_not_depend_on_neighbouring_texts():
     assert np.square(values[1 : offsets[1]]).sum() == pytest.approx(1)
 
 
+def test_stuttering_has_one_feature_whatever_the_word():
+    texts = pa.array(["so so so so so", "No. No. No. No.", "yes yes", "yes yes"])
+    ((features, _, offsets),) = NgramFeatures().rows(texts)
+    one, other, *short = map(set, np.split(features, offsets[1:-1]))
+    assert len(one & other) == 2 and short[0] == short[1] and short[0] & one == {0}
+
+
 def test_without_labels_nothing_is_learned_or_rejected(spark, labels, model):
     docs = made_up.plain_table(spark, {1: "text"})
     blank = fit_quality_model(docs.limit(0), labels)

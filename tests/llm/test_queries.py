@@ -127,8 +127,8 @@ def test_quality_on_held_out_labels(results, table):
     rows = results[queries.quality_scores][1]
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     scores = pd.DataFrame([row.asDict() for row in rows if row.held_out]).merge(table("labels"))
-    assert (scores.predicted == scores.quality).mean() >= 0.92
-    assert pair_counting_auc(scores.quality, scores.score) >= 0.8
+    assert (scores.predicted == scores.quality).mean() >= 0.98
+    assert pair_counting_auc(scores.quality, scores.score) >= 0.99
 
 
 def test_base_licence_phrases(results, texts):
