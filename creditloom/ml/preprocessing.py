@@ -6,6 +6,7 @@ scaler divides by the sample rather than the population deviation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
@@ -26,6 +27,7 @@ from creditloom.sources.scratch import materialize
 # Stands for "no fold is held out" wherever a fold number is expected.
 NO_FOLD = -1
 _PREFIX = "_prepared_"
+_SIGNIFICANT_BITS = 30
 
 
 def prepared_columns(rows: DataFrame) -> list[str]:
@@ -89,5 +91,13 @@ def fit_preparers(
 
     statistics: dict[int, dict[str, list[float]]] = {fold: {} for fold in held_out}
     for fold, name, *numbers in fitted.agg(F.first("median"), mean, scale).collect():
-        statistics[fold][name] = numbers
+        statistics[fold][name] = _without_rounding_noise(*numbers)
     return {fold: FeaturePreparer(features, statistics[fold]) for fold in held_out}
+
+
+def _without_rounding_noise(fill: float, center: float, scale: float) -> list[float]:
+    """The last bits of a sum depend on the layout, and could tip a value that is on a cut point."""
+    if not math.isfinite(center + scale):
+        return [fill, center, scale]
+    step = math.ldexp(1.0, math.frexp(scale)[1] - _SIGNIFICANT_BITS)
+    return [fill, *(number - math.remainder(number, step) for number in (center, scale))]

@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 import threading
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from fractions import Fraction
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,8 +16,8 @@ from pyspark.sql import functions as F
 
 from creditloom.ml.preprocessing import NO_FOLD, FeaturePreparer, fit_preparers, prepared_columns
 from creditloom.operators.cleaning import null_non_finite
-from creditloom.operators.features import assemble, balanced_weight
-from creditloom.operators.sampling import FOLD, assign_folds
+from creditloom.operators.features import assemble, balanced_weight, class_sizes
+from creditloom.operators.sampling import FOLD, SPLIT, TRAIN, assign_folds, exact_split
 from creditloom.operators.small import collect_small
 from creditloom.sources.scratch import materialize
 from creditloom.spec import TableSpec
@@ -24,12 +27,33 @@ MAX_CONCURRENT_FITS = 8
 _MAX_ROWS_PER_PARTITION = 500_000
 
 
+class FitSlots:
+    """Limits how many fits run at once."""
+
+    def __init__(self, count: int) -> None:
+        self._count = self._free = count
+        self._released = threading.Condition()
+
+    @contextmanager
+    def hold(self, share: float = 0.0) -> Iterator[None]:
+        """Wait for a share of the slots, at least one and at most all, and hold them."""
+        needed = min(max(math.ceil(share * self._count), 1), self._count)
+        with self._released:
+            self._released.wait_for(lambda: self._free >= needed)
+            self._free -= needed
+        try:
+            yield
+        finally:
+            with self._released:
+                self._free += needed
+                self._released.notify_all()
+
+
 class TrainingSet:
     """Labelled rows with their folds and their fitted preprocessing.
 
     The rows go to a scratch table, so each of MLlib's many small jobs has a short lineage that
-    survives a lost executor. A row's place there follows from its content, so bootstrap draws
-    do not depend on how the input was laid out.
+    survives a lost executor.
     """
 
     def __init__(self, frame: DataFrame, spec: TableSpec, n_folds: int | None = None) -> None:
@@ -49,13 +73,8 @@ class TrainingSet:
         n_partitions = _partition_count(self.class_sizes().total())
         # One fit keeps the cluster busy only if its partitions outnumber the cores.
         room = 4 * self.spark.sparkContext.defaultParallelism // n_partitions
-        self.concurrent_fits = min(max(room, 1), MAX_CONCURRENT_FITS)
-        self.fit_slots = threading.BoundedSemaphore(self.concurrent_fits)
-
-        placed = rows.repartition(n_partitions, spec.id_column)
-        # Similar rows end up in the same tree nodes; side by side, they are counted faster.
-        ordered = placed.sortWithinPartitions(*spec.features, spec.id_column)
-        self.rows = materialize(ordered, "training-rows")
+        self.fit_slots = FitSlots(min(max(room, 1), MAX_CONCURRENT_FITS))
+        self.rows = materialize(rows.repartition(n_partitions, spec.id_column), "training-rows")
         self.preparers = fit_preparers(self.rows, spec.features, [NO_FOLD, *self.folds])
 
     def class_sizes(self, held_out: int = NO_FOLD) -> Counter[int]:
@@ -70,7 +89,8 @@ class TrainingSet:
         """What a fit may learn from when the given fold is held out."""
         if not self.class_sizes(held_out):
             raise ValueError("there are no rows to train on")
-        return Examples(self, held_out)
+        rows = self.rows.where(F.col(FOLD) != held_out)
+        return Examples(self, held_out, rows, self.class_sizes(held_out))
 
 
 @dataclass(frozen=True)
@@ -79,17 +99,33 @@ class Examples:
 
     training: TrainingSet
     held_out: int
-
-    @property
-    def class_sizes(self) -> Counter[int]:
-        """The rows of each class."""
-        return self.training.class_sizes(self.held_out)
+    rows: DataFrame
+    class_sizes: Counter[int]
 
     @property
     def preparer(self) -> FeaturePreparer:
-        """The preprocessing fitted on these rows alone."""
+        """The preprocessing, fitted without the held-out fold."""
         return self.training.preparers[self.held_out]
 
+    def at_most(self, n_rows: int, seed: int) -> Examples:
+        """These examples, or of more than ``n_rows`` exactly so many, with their class shares."""
+        spec, total = self.training.spec, self.class_sizes.total()
+        if total <= n_rows:
+            return self
+        split = exact_split(self.rows, spec, Fraction(total - n_rows, total), seed)
+        drawn = materialize(split.where(F.col(SPLIT) == TRAIN).drop(SPLIT), "drawn-rows")
+        return replace(self, rows=drawn, class_sizes=Counter(class_sizes(drawn, spec.target)))
+
+    def in_fixed_layout(self) -> Examples:
+        """The rows in partitions and an order that follow from their content alone.
+
+        Bootstrap draws go by position, and Spark would pack the stored files by the cluster's size.
+        """
+        spec, n_partitions = self.training.spec, _partition_count(self.class_sizes.total())
+        placed = self.rows.repartition(n_partitions, spec.id_column)
+        # Similar rows end up in the same tree nodes; side by side, they are counted faster.
+        return replace(self, rows=placed.sortWithinPartitions(*spec.features, spec.id_column))
+
     def for_mllib(self, class_weight: str) -> DataFrame:
         """The rows as ``(features, label, weight)``; the weights average 1."""
         if class_weight not in CLASS_WEIGHTS:
@@ -97,7 +133,7 @@ class Examples:
         target = self.training.spec.target
         balanced = class_weight == "balanced"
         weight = balanced_weight(target, self.class_sizes) if balanced else F.lit(1.0)
-        rows = self.preparer.transform(self.training.rows.where(F.col(FOLD) != self.held_out))
+        rows = self.preparer.transform(self.rows)
         return assemble(rows, prepared_columns(rows), keep=[target]).select(
             array_to_vector("features").alias("features"),
             F.col(target).alias("label"),

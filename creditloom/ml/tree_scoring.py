@@ -1,9 +1,13 @@
-"""Sending rows down trees, for several sizes of a forest in one pass."""
+"""Sending rows down trees, for several sizes of a forest in one pass.
+
+Nodes are broadcast in blocks of a fixed size. A forest of several blocks takes one pass per block,
+which stores only a key and the partial sums of each row; those are added up and joined once.
+"""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,11 +16,15 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.expressions import constant
 from creditloom.ml.preprocessing import prepared_columns
-from creditloom.sources.scratch import materialize
+from creditloom.sources.scratch import materialize, scratch_path
 
-# About 70 MB. A larger forest is applied in several passes, a block of trees at a time.
+# About 70 MB.
 MAX_BROADCAST_NODES = 2_000_000
+# Shares are multiples of this, so that their sums are exact in any order.
+_SHARE_STEP = 2.0**-42
+_ROW_KEY = "_row_key"
 
 # Executors then need NumPy and Arrow, but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,53 +44,81 @@ def add_leaf_shares(
     rows: DataFrame, nodes: DataFrame, cuts: Sequence[Cut], column: str
 ) -> DataFrame:
     """Add an array that holds, for each cut, the mean good share of the leaves a row reaches."""
-    scored = rows.withColumn(column, F.array_repeat(F.lit(0.0), len(cuts)))
-    features = F.array(*prepared_columns(rows))
-    blocks = _blocks(nodes)
-    for block in blocks:
-        trees = rows.sparkSession.sparkContext.broadcast(_fetch(nodes, block))
-        scored = scored.withColumn(column, _add_shares_udf(trees, cuts)(features, column))
-        if block is not blocks[-1]:
-            scored = materialize(scored, "partial-scores")
-            trees.destroy()
+    spark, features = rows.sparkSession, F.array(*prepared_columns(rows))
+    tree_sizes = [size for _, size in sorted(nodes.groupBy("tree").count().collect())]
+    blocks = map(spark.sparkContext.broadcast, _blocks(nodes, tree_sizes))
+    if sum(tree_sizes) <= MAX_BROADCAST_NODES:
+        # The result is lazy; Spark frees this block once no plan refers to it.
+        summed = rows.withColumn(column, _sum_shares_udf(next(blocks), cuts)(features))
+    else:
+        keyed = materialize(rows.withColumn(_ROW_KEY, F.monotonically_increasing_id()), "keyed")
+        folder = scratch_path(spark, "partial-sums")
+        for number, block in enumerate(blocks):
+            partial = _sum_shares_udf(block, cuts)(features).alias(column)
+            keyed.select(_ROW_KEY, partial).write.parquet(f"{folder}/block={number}")
+            block.destroy()
+        sums = F.expr(f"array({', '.join(f'sum({column}[{i}])' for i in range(len(cuts)))})")
+        totals = spark.read.parquet(folder).groupBy(_ROW_KEY).agg(sums.alias(column))
+        summed = keyed.join(totals, _ROW_KEY).drop(_ROW_KEY)
     means = ", ".join(f"{column}[{i}] / {cut.n_trees}" for i, cut in enumerate(cuts))
-    return scored.withColumn(column, F.expr(f"array({means})"))
-
-
-def _blocks(nodes: DataFrame) -> list[dict[int, int]]:
-    """Runs of consecutive trees, with their node counts, that are small enough to broadcast."""
-    blocks: list[dict[int, int]] = []
-    for tree, n_nodes in sorted(nodes.groupBy("tree").count().collect()):
-        if not blocks or sum(blocks[-1].values()) + n_nodes > MAX_BROADCAST_NODES:
-            blocks.append({})
-        blocks[-1][tree] = n_nodes
-    return blocks
-
-
-def _fetch(nodes: DataFrame, block: dict[int, int]) -> dict[int, _TreeArrays]:
-    """The trees of a block as arrays indexed by node, in which a leaf leads to itself."""
-    routing = nodes.where(F.col("tree").between(min(block), max(block))).selectExpr(
-        "tree",
-        "node",
-        "if(left_child < 0, node, left_child) AS left_child",
-        "if(left_child < 0, node, right_child) AS right_child",
-        "greatest(feature_index, 0) AS feature_index",
-        "coalesce(threshold, 0D) AS threshold",
-        "n_rows",
-        "good_share",
-    )
-    table = routing.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-    starts = np.cumsum(list(block.values()))[:-1]
-    pieces = {name: np.split(table[name].to_numpy(), starts) for name in routing.columns[2:]}
-    return {tree: {name: pieces[name][i] for name in pieces} for i, tree in enumerate(block)}
-
-
-def _add_shares_udf(trees: Broadcast, cuts: Sequence[Cut]) -> Callable[..., Column]:
+    return summed.withColumn(column, F.expr(f"array({means})"))
+
+
+def _blocks(nodes: DataFrame, tree_sizes: list[int]) -> Iterator[dict[int, _TreeArrays]]:
+    """Consecutive nodes by tree, fetched a block at a time. A block may end inside a tree.
+
+    Nodes are numbered in preorder. The next block therefore reaches all its nodes if it also has
+    the path to its first, and those few ancestors add no share there.
+    """
+    starts, piece = np.cumsum([0, *tree_sizes]), {}
+    serial = constant(starts.tolist(), "array<long>")[F.col("tree")] + F.col("node")
+    for first in range(0, starts[-1], MAX_BROADCAST_NODES):
+        routing = nodes.where(serial.between(first, first + MAX_BROADCAST_NODES - 1)).selectExpr(
+            "tree",
+            "node",
+            "if(left_child < 0, node, left_child) AS left_child",
+            "if(left_child < 0, node, right_child) AS right_child",
+            "greatest(feature_index, 0) AS feature_index",
+            "coalesce(threshold, 0D) AS threshold",
+            "n_rows",
+            "good_share",
+        )
+        table, block = routing.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")]), {}
+        pieces = np.unique(table["tree"].to_numpy(), return_index=True, return_counts=True)
+        for tree, start, size in zip(*pieces, strict=True):
+            own = {name: table[name].slice(start, size).to_numpy() for name in routing.columns[1:]}
+            piece = _with_ancestors(own, piece) if own["node"][0] else own
+            block[int(tree)] = _self_contained(piece)
+        yield block
+
+
+def _with_ancestors(piece: _TreeArrays, previous: _TreeArrays) -> _TreeArrays:
+    first, node, path = piece["node"][0], 0, []
+    while node != first:
+        path.append(np.searchsorted(previous["node"], node))
+        right = previous["right_child"][path[-1]]
+        node = right if right <= first else previous["left_child"][path[-1]]
+    joined = {name: np.concatenate([previous[name][path], piece[name]]) for name in piece}
+    joined["good_share"][: len(path)] = 0
+    return joined
+
+
+def _self_contained(piece: _TreeArrays) -> _TreeArrays:
+    """Children as positions. A leaf leads to itself, and an absent child to a last, empty leaf."""
+    present = piece["node"]
+    tree = {name: np.pad(values, (0, 1)) for name, values in piece.items() if name != "node"}
+    tree["good_share"] = np.round(tree["good_share"] / _SHARE_STEP) * _SHARE_STEP
+    for side in ("left_child", "right_child"):
+        is_here = np.append(np.isin(piece[side], present), False)
+        tree[side][:] = np.where(is_here, np.searchsorted(present, tree[side]), len(present))
+    return tree
+
+
+def _sum_shares_udf(trees: Broadcast, cuts: Sequence[Cut]) -> Callable[..., Column]:
     @F.arrow_udf("array<double>")
-    def add_shares(features: pa.Array, sums: pa.Array) -> pa.Array:
+    def sum_shares(features: pa.Array) -> pa.Array:
         values = features.flatten().to_numpy().reshape(len(features), -1)
-        totals = sums.flatten().to_numpy().reshape(len(sums), -1).T.copy()
-        rows = np.arange(len(values))
+        totals, rows = np.zeros((len(cuts), len(values))), np.arange(len(values))
         for number, tree in trees.value.items():
             paths = _paths(tree, values)
             # Nodes shrink along a path, so the large enough ones form its beginning.
@@ -95,7 +131,7 @@ def _add_shares_udf(trees: Broadcast, cuts: Sequence[Cut]) -> Callable[..., Colu
         offsets = np.arange(len(values) + 1, dtype=np.int32) * len(cuts)
         return pa.ListArray.from_arrays(offsets, totals.T.ravel())
 
-    return add_shares
+    return sum_shares
 
 
 def _paths(tree: _TreeArrays, values: np.ndarray) -> np.ndarray:

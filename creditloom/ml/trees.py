@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Hashable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import ClassVar
 
@@ -34,14 +34,13 @@ from creditloom.spec import SEED
 
 # The deepest tree that MLlib grows; it stands in for "unlimited".
 DEEPEST = 30
-# One fit on so few rows leaves cores idle, so the forest is grown in parts, side by side.
-_FEW_ROWS = 1_000_000
-_PARTS_FOR_FEW_ROWS = 4
+# MLlib assembles trees in one JVM, and an unlimited tree grows with the rows that it is fitted on.
+MAX_FIT_ROWS = 1_000_000
+# Parts are grown side by side only while their trees cannot have more nodes than this together.
+_NODES_AT_ONCE = 16_000_000
 # Every job of a fit carries all splits since the last checkpoint, and deep levels have many.
 _SHALLOW_DEPTH = 10
 _LEVELS_PER_CHECKPOINT = 4
-# The memory to allow, while MLlib assembles a tree, for each node that it could have.
-_BYTES_PER_NODE = 512
 # Weighted sums leave a pure node with a tiny impurity, which must not look like a gain.
 _MIN_GAIN = 1e-14
 
@@ -62,6 +61,8 @@ class Tree(Learner):
         min_leaf: no split may leave fewer rows on a side.
         class_weight: ``balanced`` or ``none``.
         max_bins: a feature's cut points are chosen among this many quantiles.
+        max_fit_rows: of more training rows than this, a fit uses so many, drawn by a seeded hash
+            of their ids with the class shares kept. All rows are still scored.
     """
 
     max_depth: int | None = None
@@ -70,20 +71,27 @@ class Tree(Learner):
     class_weight: str = "none"
     max_bins: int = 32
     seed: int = SEED
+    max_fit_rows: int = field(default=MAX_FIT_ROWS, kw_only=True)
 
     bagged: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
         n_trees, depth, min_split = self.cut()
-        if n_trees < 1 or not 1 <= depth <= DEEPEST or min_split < 2 or self.min_leaf < 1:
+        counts = (n_trees, depth, min_split - 1, self.min_leaf, self.max_fit_rows, self.part_size())
+        if min(counts) < 1 or depth > DEEPEST:
             raise ValueError(f"tree sizes are out of range: {self}")
 
     def cut(self) -> Cut:
         """The part of a fit that these settings use."""
         return Cut(1, DEEPEST if self.max_depth is None else self.max_depth, self.min_split)
 
+    def part_size(self) -> int:
+        """The number of trees that one MLlib fit grows."""
+        return 1
+
     def family(self) -> Hashable:
-        return type(self), self.min_leaf, self.class_weight, self.max_bins, self.seed
+        draws = (self.seed, self.max_fit_rows, self.part_size())
+        return type(self), self.min_leaf, self.class_weight, self.max_bins, draws
 
     @classmethod
     def covering(cls, family: Sequence[Tree]) -> Tree:
@@ -91,32 +99,19 @@ class Tree(Learner):
         return replace(most_trees, max_depth=max(m.cut().depth for m in family), min_split=2)
 
     def fit_classifier(self, examples: Examples) -> TreeClassifier:
-        training, n_trees = examples.training, self.cut().n_trees
-        rows = examples.for_mllib(self.class_weight)
-        part_size = self._trees_per_part(examples)
+        training, (n_trees, depth, _), part_size = examples.training, self.cut(), self.part_size()
+        drawn = examples.at_most(self.max_fit_rows, self.seed)
+        rows = drawn.in_fixed_layout().for_mllib(self.class_weight)
+        most_nodes = 2 * min(2**depth, math.ceil(drawn.class_sizes.total() / self.min_leaf))
         enable_checkpoints(training.spark)
 
         def grow_part(first: int) -> DataFrame:
-            with training.fit_slots:
+            with training.fit_slots.hold(share=part_size * most_nodes / _NODES_AT_ONCE):
                 return self._grow(rows, first, min(part_size, n_trees - first))
 
         parts = run_concurrently(training.spark, grow_part, range(0, n_trees, part_size))
         return TreeClassifier(reduce(DataFrame.union, parts), self.cut())
 
-    def _trees_per_part(self, examples: Examples) -> int:
-        """As many trees as MLlib, which assembles a fit in one JVM, has memory for."""
-        training, (n_trees, depth, _) = examples.training, self.cut()
-        n_rows = examples.class_sizes.total()
-        most_nodes = 2 * min(2**depth, math.ceil(n_rows / self.min_leaf))
-        heap = training.spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-        affordable = heap // (most_nodes * _BYTES_PER_NODE)
-        if not affordable:
-            raise MemoryError(
-                f"a tree could grow to {most_nodes} nodes; lower max_depth or raise min_leaf"
-            )
-        wanted = math.ceil(n_trees / _PARTS_FOR_FEW_ROWS) if n_rows < _FEW_ROWS else n_trees
-        return max(1, min(wanted, affordable // training.concurrent_fits))
-
     def _grow(self, rows: DataFrame, first_tree: int, n_trees: int) -> DataFrame:
         """Fit some of the trees and hand their nodes over to shared storage."""
         depth = self.cut().depth
@@ -151,15 +146,23 @@ class Tree(Learner):
 
 @dataclass(frozen=True)
 class Forest(Tree):
-    """Trees on bootstrap samples, each split chosen among about the square root of the features."""
+    """Trees on bootstrap samples, each split chosen among about the square root of the features.
+
+    They are grown ``trees_per_part`` at a time, and each part has its own draws. So, like the
+    seed, that number selects the forest; the cluster only decides how many parts run at once.
+    """
 
     n_trees: int = 100
+    trees_per_part: int = 25
 
     bagged: ClassVar[bool] = True
 
     def cut(self) -> Cut:
         return super().cut()._replace(n_trees=self.n_trees)
 
+    def part_size(self) -> int:
+        return self.trees_per_part
+
 
 class TreeClassifier(Classifier, MLReadable, MLWritable):
     """Fitted trees. A row's probability is the mean share of good loans in the leaves it reaches.

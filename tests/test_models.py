@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom import LOANS
-from creditloom.ml import tree_scoring, trees
+from creditloom.ml import logistic, training_set, tree_scoring
 from creditloom.ml.base import explain_model
 from creditloom.ml.catalog import DEFAULT_GRIDS, grid_points, make_learner
 from creditloom.ml.logistic import Logistic
@@ -116,10 +116,30 @@ def test_every_size_of_a_forest_equals_walking_its_nodes(loans, forest):
         assert row.p == pytest.approx(walked)
 
 
-def test_a_forest_too_large_to_broadcast_is_applied_in_blocks(loans, forest, monkeypatch):
-    at_once = probabilities(forest, loans)
-    monkeypatch.setattr(tree_scoring, "MAX_BROADCAST_NODES", 150)
-    assert list(probabilities(forest, loans)) == list(at_once)
+@pytest.mark.parametrize(("n_trees", "limit"), [(6, 150), (1, 12)])
+def test_blocks_of_nodes_score_like_the_whole_forest(loans, training, monkeypatch, n_trees, limit):
+    model = Forest(n_trees=n_trees, max_depth=6, min_split=10).fit(training)
+    at_once, nodes = probabilities(model, loans), model.stages[1].nodes
+    monkeypatch.setattr(tree_scoring, "MAX_BROADCAST_NODES", limit)
+    assert list(probabilities(model, loans)) == list(at_once)
+
+    tree_sizes = nodes.toPandas().groupby("tree").size().tolist()
+    blocks = tree_scoring._blocks(nodes, tree_sizes)
+    sizes = [sum(len(tree["n_rows"]) - 1 for tree in block.values()) for block in blocks]
+    assert len(sizes) > 2 and max(sizes) <= limit + 6
+
+
+def test_a_forest_is_the_same_on_any_cluster(spark, table, monkeypatch):
+    monkeypatch.setattr(training_set, "_MAX_ROWS_PER_PARTITION", 150)
+    results = []
+    for n_read_partitions, n_concurrent_fits in ((1, 1), (8, 8)):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.minPartitionNum", n_read_partitions)
+        monkeypatch.setattr(training_set, "MAX_CONCURRENT_FITS", n_concurrent_fits)
+        loans = session.createDataFrame(table).repartition(n_read_partitions)
+        model = Forest(4, n_trees=5, trees_per_part=2).fit(TrainingSet(loans, LOANS))
+        results.append(list(probabilities(model, loans)))
+    assert results[0] == results[1]
 
 
 def test_a_forest_depends_on_its_seed_but_not_on_the_input_layout(loans, forest):
@@ -206,10 +226,20 @@ def test_unusable_training_rows_are_errors(loans):
         Tree().fit(TrainingSet(loans.limit(0), LOANS))
 
 
-def test_a_tree_that_cannot_fit_in_memory_is_refused_before_fitting(training, monkeypatch):
-    monkeypatch.setattr(trees, "_BYTES_PER_NODE", 2**40)
-    with pytest.raises(MemoryError, match="max_depth"):
-        Tree().fit(training)
+def test_a_bound_on_fitted_rows_keeps_class_shares_and_scores_all_rows(table, training):
+    root = Tree(max_fit_rows=100).fit(training).stages[1].nodes.where("node = 0").first()
+    assert root.n_rows == 100
+    assert root.good_share == pytest.approx(table.credit_risk.mean(), abs=0.005)
+    (found,) = cross_validate(training, "random_forest", [{"n_trees": 2, "max_fit_rows": 50}])
+    assert found.n_scored == len(table)
+
+
+def test_a_regression_that_stops_short_of_its_optimum_is_an_error(training, monkeypatch):
+    monkeypatch.setattr(logistic, "_SETTLED_GAIN", -1.0)
+    Logistic(0.1, "balanced").fit(training)
+    monkeypatch.setattr(logistic, "_MAX_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="optimum"):
+        Logistic(0.1, "balanced").fit(training)
 
 
 def test_the_default_grids_need_few_fits_per_fold():
