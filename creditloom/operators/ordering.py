@@ -7,14 +7,18 @@ slice, and what the other slices of the group contribute is added from their tot
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.expressions import constant
 from creditloom.sources.scratch import materialize
 
 SLICE = "_slice"
+SALT = "_salt"
+_SLICES_PER_PARTITION = 4
 _POSITION = "_position"
 _CARRY = "_carry"
 
@@ -34,6 +38,30 @@ def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(n_partitions, SLICE)
 
 
+def value_slices(frame: DataFrame, column: str) -> DataFrame:
+    """Add ``SLICE``, which never decreases along a finite number, and ``SALT``. No row moves.
+
+    The borders are approximate quantiles, found now and kept as constants of the plan. Values
+    between two borders get an even slice. Those on a border, which includes every frequent value,
+    get an odd one, and as many salts as they fill quantiles.
+    """
+    n_partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = _SLICES_PER_PARTITION * n_partitions
+    shares = [index / n_slices for index in range(1, n_slices)]
+    quantiles = Counter(frame.approxQuantile(column, shares, 0.25 / n_slices))
+    borders = constant(list(quantiles), "array<double>")
+    value, n_below = F.col(column), F.col(SLICE)
+
+    searched = frame.withColumn(SLICE, F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(quantiles).bit_length()))):
+        is_beyond = F.get(borders, n_below + (step - 1)) < value
+        searched = searched.withColumn(SLICE, F.when(is_beyond, n_below + step).otherwise(n_below))
+    on_border = F.get(borders, n_below).eqNullSafe(value)
+    n_salts = F.get(constant(list(quantiles.values()), "array<int>"), n_below)
+    salt = F.when(on_border, F.spark_partition_id() % n_salts).otherwise(0)
+    return searched.withColumns({SLICE: 2 * n_below + on_border.cast("int"), SALT: salt})
+
+
 def running_totals(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column], amounts: Sequence[str]
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact ROC curves, the area under them, and the thresholds worth choosing.
 
-Tied scores are collapsed before any shuffle and the distinct scores of a group are cut into
-slices, so neither a huge group nor a constant score overloads a task.
+The scores of a group are cut into slices, and tied scores are collapsed or salted, so neither a
+huge group nor a constant score overloads a task.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numeric import wide
 from creditloom.operators import metrics
-from creditloom.operators.ordering import SLICE, one_task_per_slice, range_slices, running_totals
+from creditloom.operators.ordering import SALT, SLICE, running_totals, value_slices
 from creditloom.spec import APPROVAL_CUTOFF
 
 
@@ -24,7 +24,7 @@ def area_under_curve(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The AUC is the share of good-bad pairs in which the good loan scores higher, ties counting
     half. It is also returned as the exact fraction ``auc_numerator / auc_denominator``.
     """
-    return _area(_steps(scores, by, F.col("probability")), by)
+    return _area(scores, by)
 
 
 def evaluate(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -33,9 +33,9 @@ def evaluate(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Only the rows with both a valid decision and a valid probability take part.
     """
     approved = ("fp", "tp")
-    steps = _steps(metrics.with_valid_decisions(scores), by, F.col("probability"), approved)
+    areas = _area(metrics.with_valid_decisions(scores), by, approved)
     rejected = {"tn": F.col("n_bad") - F.col("fp"), "fn": F.col("n_good") - F.col("tp")}
-    return metrics.add_metrics(_area(steps, by, approved).withColumns(rejected))
+    return metrics.add_metrics(areas.withColumns(rejected))
 
 
 def area_bounds(scores: DataFrame, by: Sequence[str] = (), n_bins: int = 1024) -> DataFrame:
@@ -149,18 +149,29 @@ def _steps(
     )
 
 
-def _area(steps: DataFrame, by: Sequence[str], cells: Sequence[str] = ()) -> DataFrame:
-    """Merge scores into slices and slices into groups, giving a won pair 2 points and a tie 1."""
-    good = wide(F.col("n_good"))
-
-    def merge(parts: DataFrame, keys: Sequence[str], order: str, points: Column) -> DataFrame:
-        ordered = parts.withColumn("_bad_below", _bad_below(keys, order))
-        sums = _sums("n_good", "n_bad", *cells)
-        return ordered.groupBy(*keys).agg(*sums, F.sum(points).alias("auc_numerator"))
+def _area(scores: DataFrame, by: Sequence[str], cells: Sequence[str] = ()) -> DataFrame:
+    """Merge scores into slices and slices into groups, giving a won pair 2 points and a tie 1.
 
-    sliced = one_task_per_slice(range_slices(steps, by, "score"))
-    slices = merge(sliced, [*by, SLICE], "score", good * F.expr("2 * _bad_below + n_bad"))
-    groups = merge(slices, by, SLICE, good * F.expr("2 * _bad_below") + F.col("auc_numerator"))
+    The rows are shuffled once, to their slices; after that only the slices' totals move.
+    """
+    good, sums, part = wide(F.col("n_good")), _sums("n_good", "n_bad", *cells), [*by, SLICE, SALT]
+    sliced = value_slices(metrics.with_valid_probabilities(scores), "probability")
+    slices = (
+        _steps(sliced.repartition(*part), part, F.col("probability"), cells)
+        .withColumn("_points", good * (2 * _bad_below(part, "score") + F.col("n_bad")))
+        .groupBy(*part)
+        .agg(*sums, F.sum("_points").alias("_points"))
+    )
+    in_order = Window.partitionBy(*by).orderBy(SLICE)
+    bad_alongside = F.sum("n_bad").over(in_order.rangeBetween(0, 0))
+    bad_below = F.sum("n_bad").over(in_order) - bad_alongside
+    # The other salts of a slice hold the very same score.
+    further_points = good * (2 * bad_below + bad_alongside - F.col("n_bad"))
+    groups = (
+        slices.withColumn("_points", F.col("_points") + further_points)
+        .groupBy(*by)
+        .agg(*sums, F.sum("_points").alias("auc_numerator"))
+    )
     denominator = good * (2 * F.col("n_bad"))
     return groups.withColumns(
         {"auc_denominator": denominator, "auc_roc": _quotient(F.col("auc_numerator"), denominator)}
