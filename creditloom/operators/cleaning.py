@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from creditloom.functions.expressions import computed_once
 from creditloom.functions.hashing import row_hash
 from creditloom.functions.sql_text import finite_sql, quoted
 from creditloom.functions.text import numeric_label, parse_number, strip, text_label
+from creditloom.operators.ordering import row_numbers
+from creditloom.sources.scratch import materialize
 from creditloom.spec import TableSpec
 
 
@@ -39,8 +42,16 @@ def select_role(frame: DataFrame, spec: TableSpec, role: str) -> DataFrame:
 
 
 def use_clean_names(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rename raw columns and drop junk ones. Absent columns are skipped and others pass."""
-    return raw.drop(*spec.junk).withColumnsRenamed(dict(spec.renames))
+    """Rename raw columns and drop junk ones. Absent columns are skipped and others pass.
+
+    Of several raw columns for one clean name, each row takes the first that is not null.
+    """
+    sources = defaultdict(list)
+    for name in raw.drop(*spec.junk).columns:
+        sources[spec.renames.get(name, name)].append(quoted(name))
+    return raw.selectExpr(
+        *[f"coalesce({', '.join(names)}) AS {quoted(clean)}" for clean, names in sources.items()]
+    )
 
 
 def map_cells(
@@ -72,10 +83,25 @@ def parse_table(raw: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def ensure_ids(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give a table without an id column ids that depend only on each row's values."""
+    """Make the ids whole numbers. Rows without one get a hash of their values, so copies agree."""
+    by_content = row_hash([F.col(name) for name in spec.columns])
+    if spec.id_column in text_columns(parsed):
+        stated = F.col(spec.id_column).try_cast("bigint")
+        return parsed.withColumn(spec.id_column, F.coalesce(stated, by_content))
     if spec.id_column in parsed.columns:
         return parsed
-    return parsed.withColumn(spec.id_column, row_hash([F.col(name) for name in spec.columns]))
+    return parsed.withColumn(spec.id_column, by_content)
+
+
+def ensure_unique_ids(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """Like ``ensure_ids``, but copies get different ids, as exact splits and folds need."""
+    identified = ensure_ids(parsed, spec)
+    if spec.id_column in parsed.columns:
+        return identified
+    stored = materialize(identified.withColumn("_serial", F.monotonically_increasing_id()), "rows")
+    numbered = row_numbers(stored, [spec.id_column], [F.col("_serial")], "_copy")
+    unique = numbered.withColumn(spec.id_column, F.xxhash64(spec.id_column, "_copy"))
+    return unique.drop("_serial", "_copy")
 
 
 def null_non_finite(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

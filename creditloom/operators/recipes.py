@@ -1,7 +1,8 @@
 """The two ways from raw text to a typed, complete and distinct table.
 
 Both parse the text once, into a scratch table, because the fill values and the rows each need a
-pass over it. Fill values are learned before invalid codes and duplicates are removed.
+pass over it. Fill values are learned before invalid codes and duplicates are removed. A feature of
+the spec that the table lacks is not filled, checked, compared or returned.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ class StandardCleaning:
 
         The ``carry`` columns, such as the sending branch, stay on the rows and group the losses.
         """
+        spec = spec.within(raw.columns)
         parsed = cleaning.parse_table(raw, spec)
         labelled = parsed.withColumn(spec.target, numeric_label(F.col(spec.target)))
         typed = _store_typed(labelled, spec, carry)
@@ -103,6 +105,7 @@ class CappedCleaning:
         cls, raw: DataFrame, spec: TableSpec, multiplier: float = EXTREME_IQRS
     ) -> CappedCleaning:
         """Clean a raw table up to the capping. All rows vote on the fill values."""
+        spec = spec.within(raw.columns)
         parsed = cleaning.parse_numbers(cleaning.use_clean_names(raw, spec), spec.features)
         label = text_label(F.col(spec.target).cast("string")).cast("int")
         typed = _store_typed(parsed.withColumn(spec.target, label), spec)

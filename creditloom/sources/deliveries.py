@@ -7,24 +7,19 @@ fields of the sound ones are matched by header name. A record takes exactly one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions import csv_text
 from creditloom.functions.expressions import computed_once, constant
-from creditloom.functions.sql_text import quoted
-from creditloom.functions.text import null_if_missing_token
 from creditloom.sources.scratch import materialize
 from creditloom.sources.storage import require
 
 # Lines meet their header in stretches of this length, so a huge file is shared among tasks.
 LINES_PER_STRETCH = 250_000
 
-_FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
-_BLANK_LINE = r"\A[ \t]*+\z"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-
 
 def unpack_deliveries(lines: DataFrame, folder: str) -> None:
     """Restore archived lines to files, under ``file_id=N`` for each delivery.
@@ -63,7 +58,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     last_line_no = F.sum("_lines").over(Window.partitionBy("file_id").orderBy("_block"))
     shifts = sizes.select("_block", (last_line_no - F.col("_last")).alias("_shift"))
-    return blocks.join(shifts, "_block").select(
+    return blocks.join(materialize(shifts, "line-shifts"), "_block").select(
         "file_id", (F.col("_serial") + F.col("_shift")).alias("line_no"), "line_text"
     )
 
@@ -72,16 +67,16 @@ class Deliveries:
     """Delivered files, given as their lines. The lowest line of a file is its header.
 
     Blank lines are skipped. A line is broken if it has an odd number of quotes or more fields
-    than its header, and one broken line makes its whole file unparsable.
+    than its header, and one broken line makes its whole file unparsable. Header names that are keys
+    of ``renames`` are read as their values.
     """
 
-    def __init__(self, lines: DataFrame) -> None:
+    def __init__(self, lines: DataFrame, renames: Mapping[str, str] | None = None) -> None:
         self._lines = lines
-        header = F.regexp_replace(F.min_by("line_text", "line_no"), _BYTE_ORDER_MARK, "")
         headers = lines.groupBy("file_id").agg(
             F.min("line_no").alias("header_line"),
             F.max("line_no").alias("last_line"),
-            _split_fields(header).alias("names"),
+            csv_text.header_names(F.min_by("line_text", "line_no"), renames or {}).alias("names"),
         )
         self._files = materialize(self._check(materialize(headers, "headers")), "files")
 
@@ -104,26 +99,19 @@ class Deliveries:
 
         Absent columns, absent fields and missing-value tokens are null.
         """
-        wanted = constant(list(columns), "array<string>")
-        places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-        sound = self._files.where(F.col("n_broken") == 0).withColumn("places", places)
-        texts = F.transform("places", lambda place: F.get("fields", place))
-        return (
-            self._data_lines(sound)
-            .withColumn("fields", computed_once(_split_fields(F.col("line_text"))))
-            .withColumn("cells", computed_once(F.transform(texts, null_if_missing_token)))
-            .selectExpr("file_id", *[f"cells[{i}] AS {quoted(c)}" for i, c in enumerate(columns)])
-        )
+        sound = self._files.where(F.col("n_broken") == 0)
+        lines = self._data_lines(sound.withColumn("places", csv_text.places_of(columns, "names")))
+        split = lines.withColumn("fields", computed_once(csv_text.split_fields(F.col("line_text"))))
+        cells = computed_once(csv_text.cells_at("places", "fields"))
+        return split.withColumn("cells", cells).selectExpr("file_id", *csv_text.named(columns))
 
     def _check(self, headers: DataFrame) -> DataFrame:
         line = F.col("line_text")
-        outside_quotes = F.regexp_replace(line, '"[^"]*+"', "")
-        n_fields = _count_of(",", F.when(line.contains('"'), outside_quotes).otherwise(line)) + 1
         judged = self._data_lines(headers).select(
             "file_id",
             "line_no",
-            (_count_of('"', line) % 2 == 1).alias("unclosed"),
-            (n_fields - F.size("names")).alias("surplus"),
+            csv_text.has_open_quote(line).alias("unclosed"),
+            (csv_text.count_fields(line) - F.size("names")).alias("surplus"),
         )
         broken = F.col("unclosed") | (F.col("surplus") > 0)
         counts = judged.groupBy("file_id").agg(
@@ -142,22 +130,8 @@ class Deliveries:
 
         each_stretch = F.explode(F.sequence(stretch("header_line"), stretch("last_line")))
         return (
-            self._lines.where(~F.col("line_text").rlike(_BLANK_LINE))
+            self._lines.where(~csv_text.is_blank(F.col("line_text")))
             .withColumn("stretch", stretch("line_no"))
             .join(files.withColumn("stretch", each_stretch), ["file_id", "stretch"])
             .where(F.col("line_no") > F.col("header_line"))
         )
-
-
-def _split_fields(line: Column) -> Column:
-    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), F.transform(pieces, _unquote)).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
-def _count_of(character: str, text: Column) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

@@ -9,23 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.functions.csv_text import DIALECT
 from creditloom.functions.expressions import constant
-from creditloom.functions.text import null_if_missing_token, numeric_label
-from creditloom.operators.cleaning import ensure_ids, map_cells, parse_numbers, text_columns
+from creditloom.functions.text import numeric_label
+from creditloom.operators.cleaning import ensure_unique_ids, parse_numbers, text_columns
 from creditloom.operators.sampling import SPLIT
 from creditloom.session import run_concurrently
+from creditloom.sources.extracts import Extracts
 from creditloom.sources.scratch import materialize
 from creditloom.sources.storage import require
 from creditloom.spec import TableSpec
 
-# Standard CSV: inner quotes are doubled, a backslash is ordinary and padding is content.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def read_input(spark: SparkSession, path: str, what: str = "input") -> DataFrame:
     """A job's input: CSV text if the path ends in ``.csv``, otherwise Parquet."""
@@ -42,26 +36,24 @@ def read_labelled(spark: SparkSession, path: str, spec: TableSpec, what: str) ->
     times, and a filter on an id hashed from so many computed columns overwhelms the optimizer.
     """
     stored = read_input(spark, path, what)
-    typed = ensure_ids(parse_numbers(stored, spec.columns), spec)
+    typed = ensure_unique_ids(parse_numbers(stored, spec.columns), spec)
     label = numeric_label(F.col(spec.target)).alias(spec.target)
     labelled = typed.select(spec.id_column, *spec.features, label)
     is_ready = spec.id_column in stored.columns and not {*text_columns(stored)} & {*spec.columns}
     return labelled if is_ready else materialize(labelled, "typed")
 
 
-def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share one header, as text, with missing-value tokens as nulls.
+def read_text_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """CSV files as text. Missing-value tokens and the fields that a short record lacks are null.
 
-    For files whose headers differ or that may be broken, see ``deliveries``.
+    A record with surplus fields is an error; ``extracts`` can refuse its file and go on instead.
     """
-    require(spark, path, "CSV input")
-    text = spark.read.csv(path, enforceSchema=False, mode="FAILFAST", **_CSV_DIALECT)
-    return map_cells(text, text.columns, null_if_missing_token)
+    return Extracts(spark, path, line_breaks=line_breaks).rows()
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write headered UTF-8 CSV in which any text survives; null and '' both become empty."""
-    frame.write.csv(path, mode="overwrite", lineSep="\n", emptyValue="", **_CSV_DIALECT)
+    frame.write.csv(path, mode="overwrite", lineSep="\n", emptyValue="", **DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -78,7 +70,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         lineSep="\n",
         enforceSchema=False,
         mode="FAILFAST",
-        **_CSV_DIALECT,
+        **DIALECT,
     )
 
 

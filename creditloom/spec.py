@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 SEED = 42
@@ -70,6 +70,24 @@ class TableSpec:
         raw_names = {clean: raw for raw, clean in self.renames.items()}
         return tuple(raw_names.get(name, name) for name in self.columns)
 
+    @property
+    def other_raw_names(self) -> dict[str, str]:
+        """The usual raw name for each of the less usual ones."""
+        usual = {clean: raw for raw, clean in self.renames.items()}
+        return {raw: usual[clean] for raw, clean in self.renames.items() if raw != usual[clean]}
+
+    def within(self, names: Iterable[str]) -> TableSpec:
+        """This spec for a table with these raw or clean names, without the features it lacks."""
+        present = {self.renames.get(name, name) for name in names}
+        if self.target not in present:
+            raise ValueError(f"the target column {self.target} is absent")
+        return replace(
+            self,
+            features=tuple(name for name in self.features if name in present),
+            continuous=tuple(name for name in self.continuous if name in present),
+            allowed_codes={c: codes for c, codes in self.allowed_codes.items() if c in present},
+        )
+
     def with_continuous(self, *names: str) -> TableSpec:
         """This spec with further continuous features after the present ones."""
         return replace(self, features=self.features + names, continuous=self.continuous + names)

@@ -1,5 +1,6 @@
 """Comparing tables, and plain single-machine versions of what the library computes."""
 
+import json
 import math
 import re
 from datetime import UTC, datetime
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from creditloom.sources.tables import SCHEMAS, table_path
@@ -36,6 +38,18 @@ def tuples(frame, *columns) -> list[tuple]:
     return _sorted_rows(frame.select(*columns or "*").toArrow())
 
 
+def csv_in(*path) -> pd.DataFrame:
+    """The rows of a report that a job wrote."""
+    parts = sorted(Path(*path).glob("*.csv"))
+    return pd.concat([pd.read_csv(part, float_precision="round_trip") for part in parts])
+
+
+def json_in(*path) -> list[dict]:
+    """The JSON records that a job wrote."""
+    parts = Path(*path).glob("*.json")
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+
 def pair_counting_auc(labels, scores) -> float:
     """The AUC by its definition: compare every good loan with every bad one."""
     labels, scores = np.asarray(labels), np.asarray(scores)
