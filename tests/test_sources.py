@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators.small import small_table
-from creditloom.operators.tracking import METRIC_KEYS, evaluation_entries
+from creditloom.operators.tracking import METRIC_KEYS, evaluation_entries, latest_metrics
 from creditloom.queries import exchange, runs
 from creditloom.sources import files, scratch
 from creditloom.sources.deliveries import Deliveries, read_lines, unpack_deliveries
@@ -125,6 +125,14 @@ def test_a_repeated_append_adds_only_what_a_stopped_one_left_out(spark, out):
     assert first in tuples(log.entries())
 
 
+def test_a_metric_may_return_to_an_earlier_value(spark, out):
+    log = RunLog(spark, out)
+    for value in (0.7, 0.8, 0.7, 0.7):
+        log.append(small_table(spark, [(1, "metric", "Accuracy", value, None)], ENTRIES))
+    assert log.entries().count() == 3
+    assert latest_metrics(log.entries()).first().accuracy == 0.7
+
+
 def test_logging_evaluations_keeps_the_history_and_matches_the_leaderboard(spark, data_dir, out):
     gained = runs.log_evaluation_runs(spark, data_dir, out).collect()
     history = read_table(spark, data_dir, "run_entries")
