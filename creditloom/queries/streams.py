@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from creditloom.sources.scratch import output_folder
 from creditloom.sources.tables import read_table
 from creditloom.streaming.applications import DailyQuality, DistinctApplications, validate
-from creditloom.streaming.arrivals import append_to_tables, stream_table, wait_for
+from creditloom.streaming.arrivals import read_appended, stream_table, wait_for
 from creditloom.streaming.decisions import CurrentDecisions, DailyRunMetrics
 
 
@@ -20,11 +20,10 @@ def stream_validate_applications(
 ) -> DataFrame:
     """Accept or quarantine each arriving application, and return the verdicts from both tables."""
     folder = output_folder(spark, output_dir)
-    outputs = validate(stream_table(spark, data_dir, "loan_applications"))
-    wait_for(*append_to_tables(outputs, folder))
+    wait_for(validate(stream_table(spark, data_dir, "loan_applications"), folder))
 
     def stored(name: str) -> DataFrame:
-        return spark.read.schema(outputs[name].schema).parquet(f"{folder}/{name}")
+        return read_appended(spark, f"{folder}/{name}")
 
     accepted = stored("accepted").select("row_id", F.lit("accepted").alias("verdict"), "n_missing")
     rejected = stored("quarantine").select("row_id", "verdict", "bad_column", "n_missing")

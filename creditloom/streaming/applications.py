@@ -4,40 +4,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.functions.dates import utc_date
 from creditloom.functions.expressions import computed_once
 from creditloom.functions.text import numeric_label
 from creditloom.operators import cleaning
 from creditloom.spec import APPLICATIONS, TableSpec
+from creditloom.streaming.arrivals import append_to_tables
 from creditloom.streaming.merged_table import MergedTable
 
 
-def validate(raw: DataFrame, spec: TableSpec = APPLICATIONS) -> dict[str, DataFrame]:
-    """Sort applications into ``accepted``, typed, and ``quarantine``, raw and with a reason.
+def validate(
+    arrivals: DataFrame,
+    output_dir: str,
+    spec: TableSpec = APPLICATIONS,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Append applications to ``accepted``, typed, or to ``quarantine``, raw and with a reason.
 
-    A row is rejected as ``bad_target`` or ``bad_code``, with its first offending column.
-    Missing features reject nothing; both outputs count them in ``n_missing``.
+    A row is rejected as ``bad_target`` or ``bad_code``, with its first offending column. Missing
+    features reject nothing; both outputs count them in ``n_missing``. Each file is parsed once.
     """
-    parsed = cleaning.parse_table(raw.withColumn("_raw", F.struct("*")), spec)
+    parsed = cleaning.parse_table(arrivals.withColumn("_raw", F.struct("*")), spec)
     label, bad_column = numeric_label(F.col(spec.target)), F.col("bad_column")
     offender = F.when(label.isNull(), spec.target).otherwise(cleaning.first_bad_code(spec))
     judged = parsed.withColumn("bad_column", computed_once(offender)).withColumns(
-        {spec.target: label, "n_missing": cleaning.count_missing(spec.features)}
+        {
+            spec.target: label,
+            "n_missing": cleaning.count_missing(spec.features),
+            "_raw": F.when(bad_column.isNotNull(), F.col("_raw")),
+        }
     )
     verdict = F.when(bad_column == spec.target, "bad_target").otherwise("bad_code").alias("verdict")
-    rejected = judged.where(bad_column.isNotNull())
-    return {
-        "accepted": judged.where(bad_column.isNull()).drop("_raw", "bad_column"),
-        "quarantine": rejected.select("_raw.*", verdict, "bad_column", "n_missing"),
-    }
+
+    def divide(batch: DataFrame) -> dict[str, DataFrame]:
+        rejected = batch.where(bad_column.isNotNull())
+        return {
+            "accepted": batch.where(bad_column.isNull()).drop("_raw", "bad_column"),
+            "quarantine": rejected.select("_raw.*", verdict, "bad_column", "n_missing"),
+        }
+
+    return append_to_tables(judged, divide, output_dir, interval)
 
 
 class DistinctApplications(MergedTable):
     """One row per distinct application with a valid target: its lowest id and ``n_copies``."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec = APPLICATIONS) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, spec.columns)
         self._spec = spec
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
@@ -57,7 +72,7 @@ class DailyQuality(MergedTable):
     """Volume, class balance, invalid rows and missing cells per UTC date of ``applied_at``."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec = APPLICATIONS) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, ["applied_on"])
         self._spec = spec
 
     def updates(self, arrivals: DataFrame) -> DataFrame:

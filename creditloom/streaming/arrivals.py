@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from creditloom.sources.storage import escape_glob, require
+from creditloom.sources.storage import complete_folders, escape_glob, is_complete, require
 from creditloom.sources.tables import SCHEMAS, table_path
 
 
@@ -30,17 +30,34 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
 
 
 def append_to_tables(
-    streams: Mapping[str, DataFrame], output_dir: str, interval: str | None = None
-) -> list[StreamingQuery]:
-    """Append each stream, exactly once, to the Parquet table of its name."""
-    return [
-        start(
-            rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}"),
-            f"{output_dir}/checkpoints/{name}",
-            interval,
-        )
-        for name, rows in streams.items()
-    ]
+    rows: DataFrame,
+    divide: Callable[[DataFrame], Mapping[str, DataFrame]],
+    output_dir: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Compute each micro-batch once, and append the tables that ``divide`` makes of it by name.
+
+    Every table gets a folder per batch, and a complete one is never written again, so a batch that
+    is replayed after a stop adds exactly what was missing.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, part in divide(batch).items():
+                folder = f"{output_dir}/{name}/batch={batch_id}"
+                if not is_complete(batch.sparkSession, folder):
+                    part.write.parquet(folder, mode="overwrite")
+        finally:
+            batch.unpersist()
+
+    return start(rows.writeStream.foreachBatch(append), f"{output_dir}/checkpoint", interval)
+
+
+def read_appended(spark: SparkSession, folder: str) -> DataFrame:
+    """The completely written batches of a table that ``append_to_tables`` keeps."""
+    require(spark, folder, "appended table")
+    return spark.read.parquet(*[f"{folder}/{name}" for name in complete_folders(spark, folder)])
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -17,8 +17,6 @@ from creditloom.streaming.merged_table import MergedTable
 class CurrentDecisions(MergedTable):
     """Each scorecard's decision on the highest revision of each request."""
 
-    _KEYS = ("request_id", "model_key")
-
     def __init__(
         self,
         spark: SparkSession,
@@ -26,23 +24,26 @@ class CurrentDecisions(MergedTable):
         scorecards: DataFrame,
         features: Sequence[str] = LOANS.features,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, ["request_id", "model_key"])
         self._scorecards = scorecards
         self._features = features
 
     def updates(self, arrivals: DataFrame) -> DataFrame:
         scored = apply_scorecards(arrivals, self._scorecards, self._features)
         return scored.select(
-            *self._KEYS, "revision", "submitted_at", "probability", "predicted_label"
+            *self.keys, "revision", "submitted_at", "probability", "predicted_label"
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return latest_revisions(rows, self._KEYS)
+        return latest_revisions(rows, self.keys)
 
 
 class DailyRunMetrics(MergedTable):
     """Confusion counts and decision metrics per run and UTC date of ``scored_at``."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, ["run_id", "scored_on"])
+
     def updates(self, arrivals: DataFrame) -> DataFrame:
         return metrics.with_valid_decisions(arrivals).select(
             "run_id",
@@ -52,4 +53,4 @@ class DailyRunMetrics(MergedTable):
 
     def merge(self, rows: DataFrame) -> DataFrame:
         counts = [F.sum(cell).alias(cell) for cell in metrics.CELLS]
-        return metrics.add_metrics(rows.groupBy("run_id", "scored_on").agg(*counts)).drop("n_rows")
+        return metrics.add_metrics(rows.groupBy(*self.keys).agg(*counts)).drop("n_rows")

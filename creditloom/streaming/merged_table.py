@@ -2,30 +2,52 @@
 
 Streaming state could never be dropped here, since any key may come again. Instead, each
 micro-batch is reduced to one row per key and stored under its batch number, and readers merge
-those changes into the latest snapshot. A new snapshot is written only when the changes have
-grown as large as the last one, so a batch costs about its own size rather than the table's.
+those changes into the latest snapshot. When changes pile up they are merged with each other, the
+small ones first. A new snapshot is written only when they have grown as large as the last one, so
+over time a batch costs a few times its own size, and never the table's.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creditloom.sources.storage import complete_folders, size_in_bytes
+from creditloom.sources.storage import complete_folders, resolve, size_in_bytes
 from creditloom.streaming.arrivals import start, wait_for
 
-# So many pending changes make a snapshot worthwhile, however small they are.
-MAX_PENDING_CHANGES = 100
+MAX_PENDING_CHANGES = 16
+# Readers broadcast the keys of changes up to this stored size, and then regroup only those keys.
+MAX_BROADCAST_BYTES = 4 << 20
+
+
+class _Part(NamedTuple):
+    """The merged rows of the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
 
 
 class MergedTable(ABC):
-    """The table in a folder, together with the checkpoint of the stream that feeds it."""
+    """The table in a folder, together with the checkpoint of the stream that feeds it.
+
+    A superseded part is kept for ``retained_batches`` more batches, for readers that still use it,
+    and then removed by the run that wrote it. Parts that earlier runs wrote are never removed.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    retained_batches = 100
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
         self._spark = spark
         self._folder = folder
+        self.keys = tuple(keys)
+        # The parts that this run wrote, each with the batch that superseded it, if one has.
+        self._written: dict[str, int | None] = {}
 
     @abstractmethod
     def updates(self, arrivals: DataFrame) -> DataFrame:
@@ -51,40 +73,70 @@ class MergedTable(ABC):
     def add_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. A batch that is already completely stored is ignored."""
         parts = self._current_parts()
-        if parts and batch_id <= max(parts):
+        if parts and batch_id <= parts[-1].last:
             return
-        kind, rows = "changes", self.merge(updates)
-        if self._needs_snapshot(list(parts.values())):
-            kind = "snapshots"
-            if parts:
-                stored = updates.sparkSession.read.parquet(*parts.values())
-                rows = self.merge(stored.unionByName(rows))
-        rows.write.parquet(f"{self._folder}/{kind}/{batch_id}", mode="overwrite")
+        absorbed, rows = self._to_absorb(parts), self.merge(updates)
+        if absorbed:
+            stored = updates.sparkSession.read.parquet(*[part.path for part in absorbed])
+            rows = self.merge(stored.unionByName(rows))
+        if absorbed == parts:
+            name = f"snapshots/{batch_id}"
+        else:
+            name = f"changes/{absorbed[0].first}-{batch_id}" if absorbed else f"changes/{batch_id}"
+        rows.write.parquet(f"{self._folder}/{name}", mode="overwrite")
+        self._written[f"{self._folder}/{name}"] = None
+        self._expire(absorbed, batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last completely stored batch."""
-        parts = self._current_parts()
-        if not parts:
+        paths = [part.path for part in self._current_parts()]
+        if not paths:
             raise FileNotFoundError(f"no batch has been stored in {self._folder} yet")
-        stored = self._spark.read.parquet(*parts.values())
-        return stored if len(parts) == 1 else self.merge(stored)
-
-    def _current_parts(self) -> dict[int, str]:
-        """The latest snapshot and then the changes after it, by batch number."""
-
-        def batches(kind: str) -> list[int]:
-            return sorted(map(int, complete_folders(self._spark, f"{self._folder}/{kind}")))
+        if sum(size_in_bytes(self._spark, path) for path in paths[1:]) > MAX_BROADCAST_BYTES:
+            return self.merge(self._spark.read.parquet(*paths))
+        snapshot = self._spark.read.parquet(paths[0])
+        if len(paths) == 1:
+            return snapshot
+        changes = self._spark.read.parquet(*paths[1:])
+        changed = F.broadcast(changes.select(F.struct(*self.keys).alias("_changed")))
+        touched, untouched = (
+            snapshot.join(changed, F.struct(*self.keys) == F.col("_changed"), how)
+            for how in ("left_semi", "left_anti")
+        )
+        return untouched.unionByName(self.merge(touched.unionByName(changes)))
+
+    def _current_parts(self) -> list[_Part]:
+        """The latest snapshot and then the changes after it that are not superseded, in order."""
+
+        def listed(kind: str) -> list[_Part]:
+            folder = f"{self._folder}/{kind}"
+            spans = {name: name.split("-") for name in complete_folders(self._spark, folder)}
+            return [_Part(int(s[0]), int(s[-1]), f"{folder}/{name}") for name, s in spans.items()]
 
         # Changes are listed first: one written after a snapshot that we miss would leave a gap.
-        changes, snapshots = batches("changes"), batches("snapshots")
+        changes, snapshots = listed("changes"), listed("snapshots")
         if not snapshots:
-            return {}
-        latest = snapshots[-1]
-        pending = {n: f"{self._folder}/changes/{n}" for n in changes if n > latest}
-        return {latest: f"{self._folder}/snapshots/{latest}", **pending}
-
-    def _needs_snapshot(self, parts: list[str]) -> bool:
-        if not parts or len(parts) > MAX_PENDING_CHANGES:
-            return True
-        snapshot, *changes = (size_in_bytes(self._spark, part) for part in parts)
-        return sum(changes) >= snapshot
+            return []
+        pending: list[_Part] = []
+        for part in sorted(changes, key=lambda change: -change.last):
+            if part.last > max(snapshots).last and (not pending or part.last < pending[0].first):
+                pending.insert(0, part)
+        return [max(snapshots), *pending]
+
+    def _to_absorb(self, parts: list[_Part]) -> list[_Part]:
+        """The newest parts, which the next batch is merged with; all of them make a snapshot."""
+        sizes = [size_in_bytes(self._spark, part.path) for part in parts]
+        if not parts or sum(sizes[1:]) >= sizes[0]:
+            return parts
+        if len(parts) <= MAX_PENDING_CHANGES:
+            return []
+        outgrown = (at for at in range(1, len(parts)) if sizes[at] <= sum(sizes[at + 1 :]))
+        return parts[next(outgrown, len(parts) - 1) :]
+
+    def _expire(self, superseded: list[_Part], batch_id: int) -> None:
+        self._written |= {part.path: batch_id for part in superseded if part.path in self._written}
+        for path, superseded_by in list(self._written.items()):
+            if superseded_by is not None and batch_id - superseded_by >= self.retained_batches:
+                file_system, location = resolve(self._spark, path)
+                file_system.delete(location, True)
+                del self._written[path]

@@ -7,7 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from creditloom.queries import streams, streams_sql
 from creditloom.sources.tables import read_table, table_path
-from creditloom.streaming.arrivals import stream_table
+from creditloom.streaming import merged_table
+from creditloom.streaming.applications import validate
+from creditloom.streaming.arrivals import stream_table, wait_for
 from creditloom.streaming.decisions import DailyRunMetrics
 from tests import made_up
 from tests.support import assert_same_rows, run_sql, tuples
@@ -68,6 +70,35 @@ def test_a_half_written_batch_is_invisible_and_gets_written_again(spark, scores_
     assert tuples(table.read(), "tp") == [(2 * tp,) for (tp,) in before]
 
 
+def test_tiny_batches_never_rewrite_a_large_snapshot_and_expire(spark, out, monkeypatch):
+    monkeypatch.setattr(merged_table, "MAX_PENDING_CHANGES", 3)
+    table = DailyRunMetrics(spark, out)
+    table.retained_batches = 2
+
+    def add(batch_id, first_run, n_runs):
+        runs = spark.range(first_run, first_run + n_runs, numPartitions=1).selectExpr(
+            "xxhash64(id) AS run_id",
+            "timestamp(NULL) AS scored_at",
+            "1 AS true_label",
+            "1 AS predicted_label",
+        )
+        table.add_batch(table.updates(runs), batch_id)
+
+    add(0, 0, 20_000)
+    for batch_id in range(1, 14):
+        add(batch_id, 19_999, 2)
+    assert [path.name for path in Path(out, "snapshots").iterdir()] == ["0"]
+    assert len(list(Path(out, "changes").iterdir())) <= 6
+    assert tuples(table.read().groupBy("tp").count()) == [(1, 19_999), (13, 1), (14, 1)]
+
+
+def test_validation_reads_each_row_once(spark, data_dir, out):
+    query = validate(stream_table(spark, data_dir, "loan_applications"), out)
+    wait_for(query)
+    n_read = sum(progress.numInputRows for progress in query.recentProgress)
+    assert n_read == read_table(spark, data_dir, "loan_applications").count()
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, scores_dir, out):
     table = DailyRunMetrics(spark, out)
     query = table.follow(stream_table(spark, scores_dir, "test_scores"), interval="1 second")
