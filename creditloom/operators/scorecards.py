@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.functions.expressions import constant
@@ -20,13 +20,19 @@ from creditloom.operators.small import collect_small
 MAX_SCORECARDS = 100
 
 
-def apply_scorecards(loans: DataFrame, scorecards: DataFrame, features: Sequence[str]) -> DataFrame:
+def apply_scorecards(
+    loans: DataFrame,
+    scorecards: DataFrame,
+    features: Sequence[str],
+    max_scorecards: int = MAX_SCORECARDS,
+) -> DataFrame:
     """One row per loan and scorecard, with ``model_key``, ``probability`` and ``predicted_label``.
 
     The few scorecards become constants of the plan, so scoring needs no join and works on
-    streams too. A null or non-finite feature takes the scorecard's fill value.
+    streams too. A null or non-finite feature takes the scorecard's fill value. More than
+    ``max_scorecards`` are taken for a wrong table, and are an error.
     """
-    cards = collect_small(scorecards, "scorecards", MAX_SCORECARDS)
+    cards = collect_small(scorecards, "scorecards", max_scorecards)
     values = {f"_finite_{name}": F.expr(finite_sql(name)) for name in features}
     log_odds = F.array(*[F.expr(_log_odds_sql(card, list(values))) for card in cards])
     keys = constant([card["model_key"] for card in cards], "array<string>")
@@ -40,6 +46,40 @@ def apply_scorecards(loans: DataFrame, scorecards: DataFrame, features: Sequence
     )
 
 
+def rejection_reasons(
+    loans: DataFrame,
+    scorecards: DataFrame,
+    features: Sequence[str],
+    n_reasons: int = 3,
+    max_scorecards: int = MAX_SCORECARDS,
+) -> DataFrame:
+    """For each loan that a scorecard rejects, the features that lower its log odds most.
+
+    Adds ``place`` from 1, ``feature``, ``value_used`` and the negative ``contribution`` to the
+    columns of ``apply_scorecards``. Equal contributions come in feature order.
+    """
+    scored = apply_scorecards(loans, scorecards, features, max_scorecards)
+    # Scoring has just checked how many scorecards there are.
+    cards = F.broadcast(scorecards.select("model_key", F.struct("*").alias("_card")))
+    card, names = F.col("_card"), constant(list(features), "array<string>")
+
+    def term(value: Column, index: Column) -> Column:
+        used = F.coalesce(value, card["fill_values"][index])
+        lift = card["weights"][index] * (used - card["centers"][index]) / card["scales"][index]
+        return F.struct(lift.alias("contribution"), index.alias("index"), used.alias("value_used"))
+
+    terms = F.transform(F.expr(f"array({', '.join(map(finite_sql, features))})"), term)
+    worst = F.slice(F.sort_array(F.filter(terms, lambda t: t["contribution"] < 0)), 1, n_reasons)
+    rejected = scored.where("predicted_label = 0").join(cards, "model_key")
+    return rejected.select(*scored.columns, F.posexplode(worst).alias("_rank", "_term")).select(
+        *scored.columns,
+        (F.col("_rank") + 1).alias("place"),
+        names[F.col("_term.index")].alias("feature"),
+        "_term.value_used",
+        "_term.contribution",
+    )
+
+
 def latest_revisions(requests: DataFrame, keys: Sequence[str] = ("request_id",)) -> DataFrame:
     """The row with the highest ``revision`` for each key; redelivered rows count once."""
     others = [name for name in requests.columns if name not in keys]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators import metrics, roc
-from creditloom.operators.scorecards import apply_scorecards
+from creditloom.operators.scorecards import apply_scorecards, latest_revisions, rejection_reasons
 from creditloom.plans.evaluation import run_scorecard_evaluation
 from creditloom.sources.files import store_table
 from creditloom.sources.scratch import output_folder
@@ -23,6 +23,16 @@ def score_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store_table(predictions, f"{output_folder(spark, output_dir)}/predictions")
 
 
+def explain_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features that count most against each current request that a model rejects."""
+    requests = latest_revisions(read_table(spark, data_dir, "loan_requests"))
+    scorecards = read_table(spark, data_dir, "saved_models")
+    return rejection_reasons(requests, scorecards, LOANS.features).select(
+        *("request_id", "model_key", "place", "revision", "probability"),
+        *("feature", "value_used", "contribution"),
+    )
+
+
 def evaluate_saved_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

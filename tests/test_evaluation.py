@@ -5,10 +5,13 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from creditloom import LOANS
 from creditloom.operators import metrics, roc, selection
+from creditloom.operators.scorecards import apply_scorecards, rejection_reasons
 from creditloom.operators.small import small_table
-from creditloom.queries import runs
-from creditloom.sources.tables import read_table
+from creditloom.queries import runs, scoring
+from creditloom.sources.tables import SCHEMAS, read_table
+from tests import made_up
 from tests.support import pair_counting_auc, tuples
 
 
@@ -91,3 +94,32 @@ def test_ranking_tells_apart_aucs_that_are_equal_as_doubles(spark):
     aucs = {"a": (8 * pairs, 10 * pairs), "b": (8 * pairs + 1, 10 * pairs), "c": (4, 5)}
     ranked = selection.rank_by_auc(results(spark, aucs), [], "model_name")
     assert tuples(ranked, "place", "model_name") == [(1, "b"), (2, "a"), (3, "c")]
+
+
+def test_an_empty_test_set_gives_every_saved_model_zero_counts(spark, tmp_path):
+    tables = made_up.empty_tables()
+    results = scoring.evaluate_saved_models(spark, made_up.write_tables(tmp_path, tables))
+    keys = sorted(model["model_key"] for model in tables["saved_models"])
+    assert tuples(results) == [(key, *[0] * 9, None) for key in keys]
+
+
+def test_the_limit_on_scorecards_is_a_parameter(spark, data_dir):
+    loans, cards = (read_table(spark, data_dir, name) for name in ("holdout_loans", "saved_models"))
+    with pytest.raises(ValueError, match="at most 2 scorecards"):
+        apply_scorecards(loans, cards, LOANS.features, max_scorecards=2)
+
+
+def test_rejections_name_their_most_negative_terms_with_ties_in_feature_order(spark):
+    card = ("m", 1.0, [0, 0, 0, -4], [0, 0, 1, 0], [1, 2, 1, 1], [1, 1, -1, 1])
+    loans = [(1, -1, -2, 2, None), (2, -1, 0, 1, 0), (3, -1, 1, 1, 0)]
+    reasons = rejection_reasons(
+        small_table(spark, loans, "id int, z double, y double, x double, w double"),
+        small_table(spark, [card], SCHEMAS["saved_models"]),
+        ["z", "y", "x", "w"],
+    )
+    assert tuples(reasons, "id", "place", "feature", "value_used", "contribution") == [
+        (1, 1, "w", -4, -4),
+        (1, 2, "z", -1, -1),
+        (1, 3, "y", -2, -1),
+        (2, 1, "z", -1, -1),
+    ]
