@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -11,10 +12,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from creditloom.ml.catalog import DEFAULT_MODEL, LEARNERS
-from creditloom.plans.cleaning import run_capped_cleaning, run_cleaning, run_file_cleaning
+from creditloom.plans.cleaning import (
+    run_capped_cleaning,
+    run_cleaning,
+    run_extract_cleaning,
+    run_file_cleaning,
+)
 from creditloom.plans.comparison import run_comparison
+from creditloom.plans.differences import run_version_diff
 from creditloom.plans.evaluation import run_evaluation, run_scorecard_evaluation
 from creditloom.plans.preparation import run_preparation
+from creditloom.plans.reproduction import run_recorded, run_reproduction
 from creditloom.plans.stages import STAGES, run_stages
 from creditloom.plans.study import run_study
 from creditloom.plans.training import run_training
@@ -57,11 +65,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(job=job)
         for path in (*paths, "output_dir"):
             added.add_argument(path)
-        added.add_argument("--spec", type=_spec, help="applications, loans, or a JSON file")
+        if "spec" in inspect.signature(job).parameters:
+            added.add_argument("--spec", type=_spec, help="applications, loans, or a JSON file")
         return added
 
     command("clean", run_cleaning, "input_path")
     command("clean-files", run_file_cleaning, "input_dir")
+    extracts = command("clean-extracts", run_extract_cleaning, "input_dir")
     command("clean-and-cap", run_capped_cleaning, "input_path")
     prepare = command("prepare", run_preparation, "input_path")
     train = command("train", run_training, "input_path")
@@ -70,9 +80,17 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", run_stages, "input_path")
     compare = command("compare", run_comparison, "input_path")
     study = command("study", run_study, "input_path")
+    record = command("record", run_recorded, "input_path")
+    command("reproduce", run_reproduction).add_argument("run_id", type=int)
+    command("diff", run_version_diff, "versions_dir", "old_name", "new_name").add_argument("--key")
 
-    prepare.add_argument("--test-share", type=float)
-    prepare.add_argument("--seed", type=int)
+    for splitting in (prepare, run, compare, study, record):
+        splitting.add_argument("--test-share", type=float)
+    for drawing in (prepare, train, run, compare, study, record):
+        drawing.add_argument("--seed", type=int)
+    extracts.add_argument("--single-line", dest="line_breaks", action="store_false")
+    record.add_argument("--model", dest="model_name", choices=LEARNERS)
+    record.add_argument("--params", type=json.loads, help='JSON, such as {"n_trees": 50}')
     prepare.add_argument("--unscaled", dest="store_scaled", action="store_false")
     for tuning in (train, run, compare, study):
         tuning.add_argument("--folds", dest="n_folds", type=int)

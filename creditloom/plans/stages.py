@@ -1,7 +1,8 @@
 """One run from raw applications to an evaluated model, in stages that can be resumed.
 
 Each stage writes to the subfolder of its name. A receipt there says whether the stage finished:
-it is marked unfinished before the stage writes anything, and finished after its last write.
+it is marked unfinished before the stage writes anything, and finished after its last write. It also
+records what the stage was made from, so output that an earlier stage has outdated is never reused.
 """
 
 from __future__ import annotations
@@ -13,20 +14,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.ml.catalog import DEFAULT_MODEL, Grid, grid_points
-from creditloom.operators.sampling import TEST, TRAIN, check_fold_count
+from creditloom.operators.sampling import TEST, TRAIN, check_fold_count, check_test_share
 from creditloom.plans.cleaning import run_cleaning
 from creditloom.plans.evaluation import run_evaluation
 from creditloom.plans.preparation import run_preparation
 from creditloom.plans.training import run_training
 from creditloom.sources import files
 from creditloom.sources.storage import is_complete
-from creditloom.spec import APPLICATIONS, CV_FOLDS, TableSpec
+from creditloom.sources.versions import identify
+from creditloom.spec import APPLICATIONS, CV_FOLDS, SEED, TEST_SHARE, TableSpec
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("clean", "prepare", "train", "evaluate")
 
-_RECEIPT = "finished boolean, n_rows bigint"
+_RECEIPT = "finished boolean, n_rows bigint, made_from string"
 # The output that the following stage reads, for the stages that can be skipped.
 _HANDOVERS = {"clean": "table", "prepare": "splits"}
 
@@ -51,32 +53,46 @@ def run_stages(
     skip_cleaning: bool = False,
     skip_preparation: bool = False,
     stop_after: str = STAGES[-1],
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
 ) -> list[StageResult]:
     """Clean, prepare, train and evaluate. The first stage that fails ends the run with its error.
 
-    A skipped stage must have finished in an earlier run on the same output folder.
+    The seed decides both the split and the model's draws. A skipped stage must have finished in an
+    earlier run on the same output folder; a skipped preparation, on the clean table that is there
+    now, and with the same seed and test share.
     """
     grid_points(model_name, grid)
     check_fold_count(n_folds)
+    check_test_share(test_share)
     if stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}; choose from {STAGES}")
-    splits = _handover(output_dir, "prepare")
+    table, splits = _handover(output_dir, "clean"), _handover(output_dir, "prepare")
+
+    def roles() -> TableSpec:
+        return spec.within(spark.read.parquet(table).columns)
+
+    def origin(stage: str) -> str | None:
+        if stage != "prepare":
+            return None
+        _, fingerprint = identify(spark.read.parquet(table))
+        return f"clean table {fingerprint}, seed {seed}, test share {test_share}"
 
     def clean(folder: str) -> int:
         return run_cleaning(spark, input_path, folder, spec).count()
 
     def prepare(folder: str) -> int:
-        table = _handover(output_dir, "clean")
-        return run_preparation(spark, table, folder, spec, store_scaled=False).count()
+        draw = {"test_share": test_share, "seed": seed}
+        return run_preparation(spark, table, folder, roles(), store_scaled=False, **draw).count()
 
     def train(folder: str) -> int:
         rows = files.split_path(splits, TRAIN)
-        manifest = run_training(spark, rows, folder, spec, model_name, n_folds, grid)
+        manifest = run_training(spark, rows, folder, roles(), model_name, n_folds, grid, seed)
         return manifest.first()["dataset"]["n_samples"]
 
     def evaluate(folder: str) -> int:
         model, rows = f"{output_dir}/train/model", files.split_path(splits, TEST)
-        return run_evaluation(spark, model, rows, folder, spec).first()["n_rows"]
+        return run_evaluation(spark, model, rows, folder, roles()).first()["n_rows"]
 
     skipped = {"clean": skip_cleaning, "prepare": skip_preparation}
     results = []
@@ -84,9 +100,9 @@ def run_stages(
         if STAGES.index(stage) > STAGES.index(stop_after):
             result = StageResult(stage, "not_reached", None)
         elif skipped.get(stage):
-            result = _reuse(spark, output_dir, stage)
+            result = _reuse(spark, output_dir, stage, origin(stage))
         else:
-            result = _run(spark, output_dir, stage, job)
+            result = _run(spark, output_dir, stage, origin(stage), job)
         logger.info("stage %s: %s, %s rows", stage, result.outcome, result.n_rows)
         results.append(result)
     return results
@@ -99,22 +115,25 @@ def read_splits(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFr
 
 
 def _run(
-    spark: SparkSession, output_dir: str, stage: str, job: Callable[[str], int]
+    spark: SparkSession, output_dir: str, stage: str, origin: str | None, job: Callable[[str], int]
 ) -> StageResult:
     def write_receipt(**receipt: object) -> None:
         files.store_json(files.document(spark, receipt, _RECEIPT), _receipt(output_dir, stage))
 
     write_receipt(finished=False)
     n_rows = job(f"{output_dir}/{stage}")
-    write_receipt(finished=True, n_rows=n_rows)
+    write_receipt(finished=True, n_rows=n_rows, made_from=origin)
     return StageResult(stage, "ran", n_rows)
 
 
-def _reuse(spark: SparkSession, output_dir: str, stage: str) -> StageResult:
+def _reuse(spark: SparkSession, output_dir: str, stage: str, origin: str | None) -> StageResult:
     path = _receipt(output_dir, stage)
     if is_complete(spark, path) and is_complete(spark, _handover(output_dir, stage)):
         receipt = files.read_json(spark, path, _RECEIPT).first()
         if receipt["finished"]:
+            if receipt["made_from"] != origin:
+                stale = f"it was made from {receipt['made_from']}, and not from {origin}"
+                raise ValueError(f"cannot skip stage {stage!r}: {stale}")
             return StageResult(stage, "reused", receipt["n_rows"])
     raise FileNotFoundError(f"cannot skip stage {stage!r}: no finished output in {output_dir}")
 

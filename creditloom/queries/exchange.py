@@ -7,10 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.operators.recipes import CappedCleaning, StandardCleaning
 from creditloom.plans.cleaning import load_deliveries, run_file_cleaning
+from creditloom.plans.differences import run_version_diff
+from creditloom.session import run_concurrently
 from creditloom.sources import files
 from creditloom.sources.deliveries import Deliveries, unpack_deliveries
-from creditloom.sources.scratch import output_folder, scratch_path
+from creditloom.sources.scratch import output_folder, scratch_path, scratch_scope
 from creditloom.sources.tables import RAW_TEXT_COLUMNS, read_table
 from creditloom.sources.versions import Version, VersionStore
 from creditloom.spec import APPLICATIONS, LOANS
@@ -67,6 +70,19 @@ def version_datasets(
     return reduce(DataFrame.union, [_describe_restored(store, version) for version in versions])
 
 
+def diff_dataset_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every cell in which the capping recipe's applications differ from the standard recipe's."""
+    raw, folder = read_table(spark, data_dir, "loan_applications"), output_folder(spark, output_dir)
+    recipes = {"standard": StandardCleaning, "capped": CappedCleaning}
+    with scratch_scope(spark):
+        fitted = run_concurrently(spark, lambda name: recipes[name].fit(raw, APPLICATIONS), recipes)
+        for name, cleaning in zip(recipes, fitted, strict=True):
+            VersionStore(spark, f"{folder}/versions").register(name, cleaning.rows())
+    return run_version_diff(spark, f"{folder}/versions", "standard", "capped", folder)
+
+
 def _inbox(spark: SparkSession, data_dir: str) -> str:
     """A folder that holds the archived deliveries as the files they were."""
     folder = scratch_path(spark, "inbox")

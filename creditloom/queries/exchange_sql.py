@@ -1,12 +1,14 @@
-"""DuckDB definitions of the queries on delivered and exported CSV files."""
+"""DuckDB definitions of the queries on delivered and exported CSV files, and on versions."""
 
 from creditloom.functions.text import MISSING_TOKENS
+from creditloom.queries.applications_sql import CAPPED_APPLICATIONS, CLEAN_APPLICATIONS
 from creditloom.queries.shared_sql import (
     FEATURES,
     FIRST_BAD_CODE,
     N_MISSING,
     PARSED_COLUMNS,
     RAW_TEXT,
+    cells,
     each,
     filled,
     rows_where,
@@ -64,3 +66,14 @@ FROM {filled('labelled')} WHERE {N_MISSING} = 0 AND {FIRST_BAD_CODE} IS NULL
 EXPORTED_APPLICATIONS = f"""
 SELECT row_id, {each("nullif(@, '') AS @", RAW_TEXT)} FROM loan_applications
 """
+
+RECIPE_DIFFERENCES = f"""
+WITH standard AS MATERIALIZED ({CLEAN_APPLICATIONS}), capped AS MATERIALIZED ({CAPPED_APPLICATIONS})
+SELECT row_id, feature AS column_name,
+    CASE WHEN earlier.row_id IS NULL THEN 'added' WHEN later.row_id IS NULL THEN 'removed'
+        ELSE 'changed' END AS change,
+    earlier.value AS old_value, later.value AS new_value
+FROM {cells('standard', APPLICATIONS.columns, 'row_id')} AS earlier
+FULL JOIN {cells('capped', APPLICATIONS.columns, 'row_id')} AS later USING (row_id, feature)
+WHERE earlier.value IS DISTINCT FROM later.value
+"""

@@ -15,8 +15,10 @@ from creditloom.operators.features import DERIVED_FEATURES, add_derived_features
 from creditloom.operators.scaling import Scaling
 from creditloom.plans import cleaning
 from creditloom.plans.comparison import run_comparison, run_forest_tuning
+from creditloom.plans.differences import run_version_diff
 from creditloom.plans.evaluation import run_evaluation, run_scorecard_evaluation
 from creditloom.plans.preparation import run_preparation
+from creditloom.plans.reproduction import run_reproduction
 from creditloom.plans.stages import run_stages
 from creditloom.plans.study import run_study
 from creditloom.plans.training import run_training
@@ -30,13 +32,20 @@ from creditloom.queries import (
     workflows,
 )
 from creditloom.session import run_concurrently
-from creditloom.sources.files import read_split
+from creditloom.sources.files import read_split, write_csv
 from creditloom.sources.models import load_model
 from creditloom.sources.run_log import RunLog
 from creditloom.sources.tables import read_loans, table_path
 from creditloom.sources.versions import VersionStore
 from tests import made_up
-from tests.support import newton_logistic, pair_counting_auc, run_sql
+from tests.support import (
+    assert_same_rows,
+    csv_in,
+    json_in,
+    newton_logistic,
+    pair_counting_auc,
+    run_sql,
+)
 
 SMALL_GRIDS = {
     "logistic_regression": {"c": (0.1,), "class_weight": ("balanced", "none")},
@@ -45,16 +54,6 @@ SMALL_GRIDS = {
 }
 
 
-def csv_in(*path) -> pd.DataFrame:
-    parts = sorted(Path(*path).glob("*.csv"))
-    return pd.concat([pd.read_csv(part, float_precision="round_trip") for part in parts])
-
-
-def json_in(*path) -> list[dict]:
-    parts = Path(*path).glob("*.json")
-    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
-
-
 def names_in(*path) -> set[str]:
     return {child.name for child in Path(*path).iterdir()}
 
@@ -75,10 +74,11 @@ def evaluate_twice(spark, data_dir, folder):
 
 
 def compare_on_stored_splits(spark, data_dir, folder):
-    run_stages(spark, table_path(data_dir, "loan_applications"), folder, stop_after="prepare")
+    raw, draw = table_path(data_dir, "loan_applications"), {"test_share": 0.3, "seed": 5}
+    run_stages(spark, raw, folder, stop_after="prepare", **draw)
     names = ["decision_tree", "boosting", "logistic_regression"]
     options = {"model_names": names, "n_folds": 2, "grids": SMALL_GRIDS, "skip_preparation": True}
-    return run_comparison(spark, "/no/raw/table", folder, **options)
+    return run_comparison(spark, "/no/raw/table", folder, **options, **draw)
 
 
 def tune_against_a_stump(spark, data_dir, folder):
@@ -94,8 +94,8 @@ def select_among_stumps(spark, data_dir, folder):
 
 
 def small_study(spark, data_dir, folder):
-    raw = table_path(data_dir, "loan_applications")
-    return run_study(spark, raw, folder, grids=SMALL_GRIDS, n_folds=2, gate=0.6)
+    raw, draw = table_path(data_dir, "loan_applications"), {"test_share": 0.4, "seed": 3}
+    return run_study(spark, raw, folder, grids=SMALL_GRIDS, n_folds=2, gate=0.6, **draw)
 
 
 @pytest.fixture(scope="module")
@@ -111,6 +111,9 @@ def finished(spark, data_dir, tmp_path_factory):
         prepare_over_earlier_output,
         preparation.prepare_capped_features,
         applications.exploration_report,
+        applications.feature_analysis_report,
+        exchange.diff_dataset_versions,
+        workflows.reproduce_run,
         evaluate_twice,
     ]
     folders = {job: str(tmp_path_factory.mktemp(job.__name__)) for job in jobs}
@@ -164,6 +167,75 @@ def test_the_exploration_reports_describe_the_same_rows(finished):
     assert {name: len(csv_in(out, name)) for name in sizes} == sizes
 
 
+def test_the_feature_analysis_and_its_reports_match_pandas(finished):
+    out, result = finished[applications.feature_analysis_report]
+    clean = pd.read_parquet(f"{out}/cleaning/table").set_index("row_id")
+    review, numbers = result.toPandas().set_index("feature"), clean[list(LOANS.continuous)]
+    low, high = numbers.quantile(0.25), numbers.quantile(0.75)
+    beyond = (numbers < low - 1.5 * (high - low)) | (numbers > high + 1.5 * (high - low))
+    assert review.n_outliers.dropna().to_dict() == beyond.sum().to_dict()
+    expected = clean.corr().credit_risk.drop("credit_risk").to_dict()
+    assert review.target_r.to_dict() == pytest.approx(expected, nan_ok=True)
+
+    assert csv_in(out, "cleaning", "summary").final_rows.item() == len(clean)
+    balance = csv_in(out, "class_balance").set_index("credit_risk").n_rows
+    assert balance.to_dict() == clean.credit_risk.value_counts().to_dict()
+    medians = csv_in(out, "statistics").set_index("column_name")["median"]
+    assert medians.to_dict() == pytest.approx(numbers.median().to_dict())
+    bins = csv_in(out, "scaling_histograms").groupby(["stage", "feature"]).n_rows
+    assert list(bins.size()) == [30] * 8 and set(bins.sum()) == {len(clean)}
+    pairs = csv_in(out, "collinear_pairs")
+    assert {*pairs.feature_a, *pairs.feature_b} == set(review.index[review.collinear])
+
+
+def test_applying_the_differences_turns_the_old_version_into_the_new(spark, finished):
+    out, result = finished[exchange.diff_dataset_versions]
+    store = VersionStore(spark, f"{out}/versions")
+    old, new = (store.restore(n).toPandas().set_index("row_id") for n in ("standard", "capped"))
+    cells = old.stack().to_dict()
+    for row in result.collect():
+        assert cells.pop((row.row_id, row.column_name), None) == row.old_value != row.new_value
+        if row.change != "removed":
+            cells[row.row_id, row.column_name] = row.new_value
+    assert cells == new.stack().to_dict()
+
+    both = old.index.intersection(new.index)
+    n_same = (old.loc[both] == new.loc[both]).all(axis=1).sum()
+    expected = [len(new) - len(both), len(old) - len(both), len(both) - n_same, n_same]
+    assert csv_in(out, "summary").iloc[0].tolist() == expected
+    with pytest.raises(KeyError, match="no version"):
+        run_version_diff(spark, f"{out}/versions", "standard", "unknown", out)
+
+
+def test_a_run_is_reproduced_from_its_record_unless_its_data_has_changed(spark, finished):
+    out, result = finished[workflows.reproduce_run]
+    rows = result.toPandas()
+    assert rows.split.equals(rows.split_again) and rows.probability.equals(rows.probability_again)
+    assert (rows.split == "test").sum() == rows.probability.count() == math.ceil(len(rows) / 4)
+
+    log = RunLog(spark, f"{out}/run_log").entries().toPandas()
+    params = log.pivot(index="run_id", columns="entry_key", values="value_text")
+    assert list(params.seed) == ["0", "0"] and list(params.test_share) == ["0.25", "0.25"]
+    test = rows.dropna()
+    auc = pair_counting_auc(test.true_label, test.probability)
+    assert list(log[log.entry_key == "AUC-ROC"].value_num) == pytest.approx([auc, auc])
+
+    with pytest.raises(KeyError, match="no run"):
+        run_reproduction(spark, out, 1)
+    (stored,) = map(str, Path(out, "versions", "data").iterdir())
+    spark.read.parquet(stored).limit(1).write.parquet(stored, mode="append")
+    with pytest.raises(ValueError, match="altered"):
+        run_reproduction(spark, out, int(params.index[0]))
+    with pytest.raises(FileNotFoundError):
+        VersionStore(spark, f"{out}/versions").restore_verified("unknown")
+
+
+def test_cleaning_a_csv_export_equals_cleaning_the_table(spark, data_dir, out):
+    write_csv(spark.read.parquet(table_path(data_dir, "loan_applications")), f"{out}/export.csv")
+    clean = cleaning.run_cleaning(spark, f"{out}/export.csv", out)
+    assert_same_rows(clean.toArrow(), run_sql(applications_sql.CLEAN_APPLICATIONS, data_dir))
+
+
 def test_file_cleaning_reports_broken_files_and_feeds_the_preparation(spark, tmp_path, out):
     folder = made_up.write_tables(tmp_path / "in", made_up.awkward_tables())
     clean = exchange.clean_application_files(spark, folder, out)
@@ -243,6 +315,21 @@ def test_only_finished_stages_can_be_skipped(spark, data_dir, out, monkeypatch):
         resume()
 
 
+def test_a_preparation_of_other_data_or_with_another_seed_is_not_reused(spark, data_dir, tmp_path):
+    other = {"loan_applications": made_up.applications(random.Random(0), 60)}
+    other_dir, out = made_up.write_tables(tmp_path / "in", other), str(tmp_path / "out")
+
+    def prepare(folder, **options):
+        raw = table_path(folder, "loan_applications")
+        return run_stages(spark, raw, out, stop_after="prepare", **options)[1].outcome
+
+    prepare(data_dir)
+    assert prepare(data_dir, skip_preparation=True) == "reused"
+    for folder, options in ((data_dir, {"skip_cleaning": True, "seed": 1}), (other_dir, {})):
+        with pytest.raises(ValueError, match="cannot skip stage 'prepare'"):
+            prepare(folder, skip_preparation=True, **options)
+
+
 def test_a_comparison_reuses_splits_and_carries_on_past_an_unknown_model(spark, finished):
     folder, result = finished[compare_on_stored_splits]
     ranking = result.toPandas()
@@ -253,6 +340,9 @@ def test_a_comparison_reuses_splits_and_carries_on_past_an_unknown_model(spark,
     for model in trained.itertuples():
         assert model.auc_roc == pytest.approx(written_auc(folder, "models", model.model_name))
         assert json.loads(model.best_params).keys() == SMALL_GRIDS[model.model_name].keys()
+    assert set(ranking.n_test) == {math.ceil((ranking.n_train[0] + ranking.n_test[0]) * 3 / 10)}
+    settings = json_in(folder, "models", "decision_tree", "manifest")[0]["settings"]
+    assert (settings["seed"], settings["max_fit_rows"]) == ("5", "1000000")
     assert csv_in(folder, "best").model_name.item() == trained.model_name.iloc[0]
 
     log = RunLog(spark, f"{folder}/run_log").entries().toPandas()
@@ -292,6 +382,12 @@ def test_the_study_saves_a_winner_that_takes_unscaled_loans(spark, data_dir, fin
     assert {"box_plots", "code_counts", "histograms_by_class"} < names_in(out, "profiles")
 
     (manifest,) = json_in(out, "selection", "manifest")
+    n_rows = manifest["dataset"]["n_samples"] + winner.n_test
+    assert read_split(spark, f"{out}/data/splits", "test").count() == math.ceil(n_rows * 2 / 5)
+    (forest,) = json_in(out, "selection", "models", "random_forest", "manifest")
+    assert forest["settings"]["seed"] == "3"
+    top = csv_in(out, "selection", "winner", "top_features")
+    assert sorted(top.place) == list(range(1, 16))
     assert manifest["selection"]["selected_model"] == winner.model_name
     assert manifest["confusion_matrix"]["fp"] == winner.fp
     assert manifest["gate"] == {"threshold": 0.6, "met": True}
