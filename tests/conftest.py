@@ -37,13 +37,20 @@ def slicing_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir(samples):
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_data_dir(samples):
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture
