@@ -1,9 +1,9 @@
 """Operators that turn a text corpus into training data for language models.
 
-Unless its docstring says more, every operator treats awkward input alike. A row without an id
-takes no part. Rows that share an id are one document, with the greatest of their texts. A null
-text is an empty text, and a text of any length is processed whole. Columns that an operator was
-not asked to read are ignored whatever they are called, and an empty table gives an empty result.
+Unless its docstring says more, every operator treats awkward input alike. Ids are whole numbers,
+and a row without one takes no part. Rows that share an id are one document, with the greatest of
+their texts. A null text is an empty text, and a text of any length is processed whole. Columns that
+an operator was not asked to read may have any name, and an empty table gives an empty result.
 """
 
 import sys

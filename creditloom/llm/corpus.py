@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.sql_text import quoted
 from creditloom.sources.scratch import materialize, scratch_path, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -19,7 +20,7 @@ def one_row_per_id(frame: DataFrame, id_column: str, preference: Column | str) -
     """
     named = frame.where(F.col(id_column).isNotNull())
     tally = named.groupBy(F.col(id_column).alias("id")).count()
-    repeated = tally.where("count > 1").select(F.col("id").alias(id_column))
+    repeated = tally.where("count > 1").select("id")
     if repeated.isEmpty():
         return named
     repeated = materialize(repeated, "repeated-ids")
@@ -27,7 +28,13 @@ def one_row_per_id(frame: DataFrame, id_column: str, preference: Column | str) -
         F.col(id_column).alias("id"), F.struct(preference).alias("rank"), F.struct("*").alias("row")
     )
     chosen = rivals.groupBy("id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
-    return named.join(repeated, id_column, "left_anti").unionByName(chosen).select(*named)
+    return without_ids(named, repeated, id_column).union(chosen)
+
+
+def without_ids(frame: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id is not in the only column of ``ids``, with their columns in order."""
+    rest = frame.join(ids.toDF(id_column), id_column, "left_anti")
+    return rest.select(*map(quoted, frame.columns))
 
 
 def texts_of(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import offsets_of, pack_lists, ranges, text_slices
-from creditloom.llm.corpus import one_row_per_id, store_result, store_step, texts_of, utf8
+from creditloom.llm.corpus import (
+    one_row_per_id,
+    store_result,
+    store_step,
+    texts_of,
+    utf8,
+    without_ids,
+)
 from creditloom.llm.words import (
     ALPHANUMERIC,
     WORD_BATCH_BYTES,
@@ -105,8 +112,7 @@ def drop_contaminated(
     """The documents in which no window occurs, with all their columns."""
     docs = one_row_per_id(docs, id_column, text_column)
     found = find_contamination(docs, benchmark, overlap, id_column, text_column)
-    tainted = found.where("n_hit > 0").select(F.col("doc_id").alias(id_column))
-    return docs.join(tainted, id_column, "left_anti").select(*docs.columns)
+    return without_ids(docs, found.where("n_hit > 0").select("doc_id"), id_column)
 
 
 class ShingleFilter:

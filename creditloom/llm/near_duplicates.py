@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.components import connected_components
-from creditloom.llm.corpus import ceil_div, one_row_per_id, store_result, store_step, texts_of
+from creditloom.llm.corpus import (
+    ceil_div,
+    one_row_per_id,
+    store_result,
+    store_step,
+    texts_of,
+    without_ids,
+)
 from creditloom.llm.shingle_prefixes import Similarity, profile_documents
 from creditloom.operators.small import small_table
 
@@ -77,8 +84,7 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each group, with all its columns."""
     docs = one_row_per_id(docs, id_column, text_column)
     groups = near_duplicate_groups(docs, similarity, id_column, text_column)
-    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_column))
-    return docs.join(later, id_column, "left_anti").select(*docs.columns)
+    return without_ids(docs, groups.where("doc_id != component_id").select("doc_id"), id_column)
 
 
 class _PrefixJoin:

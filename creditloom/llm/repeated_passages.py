@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from creditloom.functions.sql_text import quoted
 from creditloom.llm.arrays import (
     mix,
     offsets_of,
@@ -110,7 +111,7 @@ def strip_repeated_passages(
 
     A document that loses all its text goes; one that was null or empty stays as it is.
     """
-    others = [name for name in docs.columns if name != text_column]
+    others = [quoted(name) for name in docs.columns if name != text_column]
     carried = F.struct(F.isnull(text_column).alias("no_text"), F.struct(*others).alias("others"))
     texts = one_row_per_id(docs, id_column, text_column).select(
         F.col(id_column).cast("long").alias("doc_id"),
@@ -120,7 +121,7 @@ def strip_repeated_passages(
     cut = _cut_texts(texts, PassageRule(window, whole_characters=True))
     text = F.when(~F.col("row.no_text"), F.col("kept").cast("string")).alias(text_column)
     left = cut.where("n_removed = 0 OR n_removed < n_bytes")
-    return left.select("row.others.*", text).select(*docs.columns)
+    return left.select("row.others.*", text).select(*map(quoted, docs.columns))
 
 
 def _cut_texts(texts: DataFrame, rule: PassageRule) -> DataFrame:

@@ -12,6 +12,7 @@ ODD_TEXTS = [None, "", " \n\t", "one", "Two WORDS", "a\0b\0", "😀 ÀÉ K İ"
 CLASHING = [
     *("id", "count", "row", "rank", "block", "size", "score", "label", "shard", "slot", "words"),
     *("kept", "spans", "n_bytes", "n_removed", "n_hit", "component_id", "start", "length", "ids"),
+    "row.others",
 ]
 
 
