@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from creditloom.llm.corpus import store_result, store_step
 from creditloom.llm.decontamination import drop_contaminated
 from creditloom.llm.near_duplicates import drop_near_duplicates
+from creditloom.llm.packing import cut_documents, pack_pieces
 from creditloom.llm.quality import drop_low_quality
-from creditloom.llm.queries import place_in_sequences, quality_model, read_corpus_table
+from creditloom.llm.queries import BYTE_TOKENIZER, SEQUENCE_TOKENS, quality_model, read_corpus_table
 from creditloom.llm.repeated_passages import strip_repeated_passages
 from creditloom.llm.shingle_prefixes import Similarity
+from creditloom.llm.tokenizing import tokenizer_file
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +54,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each document's pieces in sequences of 2,048 tokens. A null text is one end id."""
-    return place_in_sequences(docs)
+    """Each piece of each document, with its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is one piece, the end id.
+    """
+    pieces = cut_documents(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [
