@@ -60,23 +60,28 @@ def pack_pieces(
     Pieces of equal length are placed in the order of doc_id and piece, and a repeated row gets a
     place of its own. A length that is null or not from 1 to ``capacity`` is an error.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    rows = pieces.drop("sequence_id", "offset").select(
+        F.monotonically_increasing_id().alias("key"), "length", F.struct("*").alias("row")
+    )
+    rows = materialize(rows, "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(fitting).count().collect())
+    histogram = dict(rows.groupBy(fitting).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     layouts = plan_layouts(histogram, capacity, n_groups, small_share)
     # There are a few layouts per distinct length, however many pieces there are.
     slots = F.broadcast(small_table(pieces.sparkSession, _slots(layouts), _SLOTS))
 
-    rows = pieces.select("length", F.struct("*").alias("row"))
-    ranked = row_numbers(rows, ["length"], [F.col("row.doc_id"), F.col("row.piece")], "rank")
-    placed = ranked.join(slots, "length").where("rank >= first_rank AND rank < end_rank")
-    return placed.selectExpr(
-        "row.*",
+    # Only the keys are ranked, so wide columns such as the ids are shuffled once.
+    keys = rows.select("key", "length", "row.doc_id", "row.piece")
+    ranked = row_numbers(keys, ["length"], [*map(F.col, ("doc_id", "piece", "key"))], "rank")
+    matched = ranked.join(slots, "length").where("rank >= first_rank AND rank < end_rank")
+    places = matched.selectExpr(
+        "key",
         "first_sequence + (rank - first_rank) DIV each AS sequence_id",
         "offset + (rank - first_rank) % each * length AS offset",
     )
+    return rows.join(places, "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -134,12 +134,8 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
-    return place_in_sequences(read_corpus_table(spark, data_dir), tokenizer_dir)
-
-
-def place_in_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset."""
-    pieces = cut_documents(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    pieces = cut_documents(read_corpus_table(spark, data_dir), tokenizer, SEQUENCE_TOKENS)
     return pack_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
 
 
