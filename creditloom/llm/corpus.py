@@ -24,7 +24,7 @@ def one_row_per_id(frame: DataFrame, id_column: str, preference: Column | str) -
     if repeated.isEmpty():
         return named
     repeated = materialize(repeated, "repeated-ids")
-    rivals = named.join(repeated, id_column, "left_semi").select(
+    rivals = named.join(repeated.toDF(id_column), id_column, "left_semi").select(
         F.col(id_column).alias("id"), F.struct(preference).alias("rank"), F.struct("*").alias("row")
     )
     chosen = rivals.groupBy("id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
