@@ -79,21 +79,28 @@ def profile_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def choose_matches(
-    frequencies: np.ndarray, offsets: np.ndarray, least_overlap: np.ndarray, max_matches: int
+    frequencies: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, similarity: Similarity
 ) -> np.ndarray:
     """For each document's ascending frequencies, the number of matches that costs least.
 
     A prefix meets as many postings as its shingles have other documents. A candidate needs ``m``
     of those, which bounds the number of candidates, and no longer prefix has more than a shorter.
+    The estimate is made for partners of the document's own size, for which the positional bound
+    ends the prefix early. So a prefix does not grow into frequent shingles that it could avoid.
     """
-    n_shared = np.diff(offsets)[:, None]
-    matches = np.arange(1, max_matches + 1)
-    lengths = np.clip(n_shared - least_overlap[:, None] + matches, 0, n_shared)
+    ratio, n_shared = similarity.ratio, np.diff(offsets)[:, None]
+    matches = np.arange(1, similarity.max_matches + 1)
+    usual_overlap = _share_of(sizes, 2 * ratio / (1 + ratio))
+    lengths = np.clip(n_shared - usual_overlap[:, None] + matches, 0, n_shared)
     so_far = offsets_of(frequencies - 1)
     n_postings = so_far[offsets[:-1, None] + lengths] - so_far[offsets[:-1, None]]
     n_candidates = np.minimum.accumulate(n_postings // matches, axis=1)
     cost = n_postings + _VERIFICATION_COST * n_shared * n_candidates
-    return 1 + np.where(matches <= least_overlap[:, None], cost, np.inf).argmin(axis=1)
+    return 1 + np.where(matches <= _share_of(sizes, ratio)[:, None], cost, np.inf).argmin(axis=1)
+
+
+def _share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
+    return -(-sizes * share.numerator // share.denominator)
 
 
 def _shingle_sets(docs: pa.Table, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +119,7 @@ def _profile(similarity: Similarity, n_blocks: int, docs: pa.Table, answers: pa.
     size, frequency = np.diff(offsets), key_counts(members, answers, n_blocks)
     set_keys = np.column_stack([row_sums(members, offsets), row_sums(mix(members), offsets)])
 
-    least_overlap = -(-size * similarity.ratio.numerator // similarity.ratio.denominator)
+    least_overlap = _share_of(size, similarity.ratio)
     n_shared = row_sums(frequency > 1, offsets)
     n_shared[n_shared < least_overlap] = 0
     shared_offsets = offsets_of(n_shared)
@@ -121,7 +128,7 @@ def _profile(similarity: Similarity, n_blocks: int, docs: pa.Table, answers: pa.
     rows = rows[np.lexsort((frequency[rows], owners(shared_offsets)))]
     shared, frequency = members[rows].view(np.int64), frequency[rows]
 
-    matches = choose_matches(frequency, shared_offsets, least_overlap, similarity.max_matches)
+    matches = choose_matches(frequency, shared_offsets, size, similarity)
     prefix_length = np.clip(n_shared - least_overlap + matches, 0, n_shared)
     in_prefix = ranges(shared_offsets[:-1], prefix_length)
     return pa.table(

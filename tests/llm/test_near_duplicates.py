@@ -18,7 +18,7 @@ def related_texts(rng):
     related = []
     for size in (3, 8, 25, 60, 150):
         original = made_up.words(rng, size)
-        related += [made_up.edited(rng, original, rng.randint(0, min(size - 1, 4))) for _ in range(25)]
+        related += [made_up.edited(rng, original, rng.randrange(min(size, 5))) for _ in range(25)]
         related += [original[: size - cut] for cut in range(0, size // 3, 2)]
     stream = made_up.words(rng, 400)
     related += [stream[start : start + 80] for start in range(0, 120, 5)]
@@ -45,7 +45,8 @@ def test_no_link_between_different_sets_is_lost(spark, rng, similarity):
 
     links, members = similar_pairs(made_up.plain_table(spark, texts), similarity)
     assert sorted(links.collect()) == sorted((*pair, value) for pair, value in expected.items())
-    assert dict(members.collect()) == {n: first[frozenset(sets[n])] if sets[n] else n for n in texts}
+    representatives = {n: first[frozenset(sets[n])] if sets[n] else n for n in texts}
+    assert dict(members.collect()) == representatives
 
 
 def test_the_threshold_itself_links(spark):
@@ -71,9 +72,10 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, rng, m
 
 
 def test_a_prefix_grows_only_while_that_saves_more_than_it_costs():
-    crowded, before_a_hot_shingle = [50] * 500, [2] + [10**6] * 499
-    frequencies, offsets = np.array(crowded + before_a_hot_shingle), np.array([0, 500, 1000])
-    assert choose_matches(frequencies, offsets, np.array([450, 500]), 6).tolist() == [6, 1]
+    # Two sets of 90 must share 80, so the first match is among the first 11 shingles.
+    crowded, before_hot_shingles = [50] * 90, [2] * 11 + [10**6] * 79
+    frequencies, offsets = np.array(crowded + before_hot_shingles), np.array([0, 90, 180])
+    assert choose_matches(frequencies, offsets, np.array([90, 90]), Similarity()).tolist() == [6, 1]
 
 
 def test_components_of_paths_hubs_and_random_links(spark, rng):
