@@ -30,6 +30,7 @@ from creditloom.operators.small import small_table
 
 # Joining up to this many pairs per posting is cheaper than another round of linking to hubs.
 _CHEAP_PAIRS_PER_POSTING = 4
+_MAX_BROADCAST_PAIRS = 1_000_000
 _POSTING = ("doc_id", "size", "rest", "matches", "component")
 
 
@@ -241,10 +242,14 @@ class _PrefixJoin:
         return self._matched_often_enough(pairs.where(b_is_smaller & self._can_match()))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that link. If they are few, only the sets that they name are shuffled."""
+        pairs = store_step(candidates.select("a_id", "b_id"), "candidates")
         sets = self._contenders.select("doc_id", "size", "shared")
-        for side in "ab":
-            named = sets.toDF(f"{side}_id", f"{side}_size", f"{side}_shared")
-            candidates = candidates.join(named, f"{side}_id")
+        first, second = (sets.toDF(f"{x}_id", f"{x}_size", f"{x}_shared") for x in "ab")
+        if pairs.count() <= _MAX_BROADCAST_PAIRS:
+            second = second.join(F.broadcast(pairs.select("b_id")), "b_id", "left_semi")
+            pairs = F.broadcast(pairs)
+        candidates = pairs.join(first, "a_id").join(second, "b_id")
         overlap = F.size(F.array_intersect("a_shared", "b_shared"))
         both_sizes = F.expr("a_size + b_size")
         return candidates.where(self._is_enough(overlap, both_sizes)).select(

@@ -37,7 +37,8 @@ def test_groups_are_the_components_of_all_links(spark, rng, similarity):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(2, 0.5, tile_rows=7), Similarity(3, 0.8)])
-def test_no_link_between_different_sets_is_lost(spark, rng, similarity):
+def test_no_link_between_different_sets_is_lost(spark, rng, monkeypatch, similarity):
+    monkeypatch.setattr(near_duplicates, "_MAX_BROADCAST_PAIRS", 0)
     texts = made_up.numbered(rng, related_texts(rng))
     sets = brute_force.shingle_sets(texts, similarity.shingle_words)
     first = {frozenset(sets[doc_id]): doc_id for doc_id in sorted(texts, reverse=True)}
