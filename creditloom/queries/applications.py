@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from creditloom.operators.recipes import StandardCleaning
 from creditloom.plans.cleaning import run_capped_cleaning, run_cleaning
 from creditloom.plans.reports import run_exploration, run_feature_analysis
 from creditloom.sources.files import store_table
-from creditloom.sources.scratch import materialize, output_folder
+from creditloom.sources.scratch import materialize, output_folder, store_result
 from creditloom.sources.tables import RAW_TEXT_COLUMNS, read_table, table_path
 from creditloom.spec import APPLICATIONS
 
@@ -110,28 +112,34 @@ def clean_and_cap_applications(
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that accounts for every raw application: removed by which step, or kept."""
-    return StandardCleaning.fit(read_table(spark, data_dir, _TABLE), APPLICATIONS).losses()
+    return _report_on_cleaning(spark, data_dir, StandardCleaning.losses)
 
 
 def cleaning_losses_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The removals and repairs of one joint cleaning, traced back to the sending branches."""
-    raw = read_table(spark, data_dir, _TABLE)
-    return StandardCleaning.fit(raw, APPLICATIONS, ["branch_id"]).losses().drop("removed_pct")
+    losses = _report_on_cleaning(spark, data_dir, StandardCleaning.losses, ["branch_id"])
+    return losses.drop("removed_pct")
 
 
 def good_and_bad_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the two classes differ after cleaning: their sizes and their continuous means."""
-    clean = StandardCleaning.fit(read_table(spark, data_dir, _TABLE), APPLICATIONS).rows()
-    return profiling.summarize_classes(clean, _TARGET, APPLICATIONS.continuous)
+
+    def summarize(cleaned: StandardCleaning) -> DataFrame:
+        return profiling.summarize_classes(cleaned.rows(), _TARGET, APPLICATIONS.continuous)
+
+    return _report_on_cleaning(spark, data_dir, summarize)
 
 
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the first-look reports on the clean applications; return the column statistics."""
-    clean = StandardCleaning.fit(read_table(spark, data_dir, _TABLE), APPLICATIONS).rows()
     folder = output_folder(spark, output_dir)
-    return run_exploration(materialize(clean, "clean"), folder, APPLICATIONS)
+
+    def explore(cleaned: StandardCleaning) -> DataFrame:
+        return run_exploration(materialize(cleaned.rows(), "clean"), folder, APPLICATIONS)
+
+    return _report_on_cleaning(spark, data_dir, explore)
 
 
 def feature_analysis_report(
@@ -142,3 +150,16 @@ def feature_analysis_report(
     clean = clean_applications(spark, data_dir, f"{folder}/cleaning")
     show_scaled = ["duration", "amount", "installment_rate", "age"]
     return run_feature_analysis(clean, folder, APPLICATIONS, show_scaled)
+
+
+def _report_on_cleaning(
+    spark: SparkSession,
+    data_dir: str,
+    report: Callable[[StandardCleaning], DataFrame],
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Keep a report, but not the full-size tables that the cleaning made for it."""
+    raw = read_table(spark, data_dir, _TABLE)
+    return store_result(
+        spark, "report", lambda: report(StandardCleaning.fit(raw, APPLICATIONS, carry))
+    )

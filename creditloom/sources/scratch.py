@@ -11,7 +11,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -79,6 +79,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def store_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and free the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def _own_folder(spark: SparkSession) -> str:
     key = (spark.sparkContext.applicationId, spark.conf.get(CHECKPOINT_SETTING, None))
     with _own_folders_lock:
