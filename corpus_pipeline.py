@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm.corpus import store_result, store_step
+from creditloom.llm.corpus import store_step
 from creditloom.llm.decontamination import drop_contaminated
 from creditloom.llm.near_duplicates import drop_near_duplicates
 from creditloom.llm.packing import cut_documents, pack_pieces
@@ -19,6 +19,7 @@ from creditloom.llm.queries import BYTE_TOKENIZER, SEQUENCE_TOKENS, quality_mode
 from creditloom.llm.repeated_passages import strip_repeated_passages
 from creditloom.llm.shingle_prefixes import Similarity
 from creditloom.llm.tokenizing import tokenizer_file
+from creditloom.sources.scratch import store_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
