@@ -22,14 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import offsets_of, pack_lists, ranges, text_slices
-from creditloom.llm.corpus import (
-    one_row_per_id,
-    store_result,
-    store_step,
-    texts_of,
-    utf8,
-    without_ids,
-)
+from creditloom.llm.corpus import one_row_per_id, store_step, texts_of, utf8, without_ids
 from creditloom.llm.words import (
     ALPHANUMERIC,
     WORD_BATCH_BYTES,
@@ -38,6 +31,7 @@ from creditloom.llm.words import (
     shingles,
     split_words,
 )
+from creditloom.sources.scratch import store_result
 
 _FILTER_BITS_PER_KEY = 64
 _MAX_FILTER_BITS = 1 << 28

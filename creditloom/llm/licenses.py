@@ -19,11 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.corpus import store_result, texts_of
+from creditloom.llm.corpus import texts_of
 from creditloom.llm.license_templates import TEMPLATES, Template
 from creditloom.llm.words import ALPHANUMERIC
 from creditloom.operators.small import small_table
-from creditloom.sources.scratch import materialize
+from creditloom.sources.scratch import materialize, store_result
 
 _ANCHORS = (
     "word string, template int, anchor_place int, "

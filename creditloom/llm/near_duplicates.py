@@ -17,16 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.llm.components import connected_components
-from creditloom.llm.corpus import (
-    ceil_div,
-    one_row_per_id,
-    store_result,
-    store_step,
-    texts_of,
-    without_ids,
-)
+from creditloom.llm.corpus import ceil_div, one_row_per_id, store_step, texts_of, without_ids
 from creditloom.llm.shingle_prefixes import Similarity, profile_documents
 from creditloom.operators.small import small_table
+from creditloom.sources.scratch import store_result
 
 # Joining up to this many pairs per posting is cheaper than another round of linking to hubs.
 _CHEAP_PAIRS_PER_POSTING = 4

@@ -6,7 +6,8 @@ number of shards. The medians of a whole level are found together and exactly, b
 pre-aggregated histograms, so no task ever holds a node. Documents with equal coordinates are
 ordered by a hash, which lets a cut pass through a source that is larger than a shard.
 
-Only built-in DataFrame operations are used, and the texts are read once and never shuffled.
+Only built-in DataFrame operations are used, and the texts are read once and never shuffled. A
+node's histogram has a fixed number of buckets, and only a few numbers per node are collected.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from creditloom.llm.corpus import one_row_per_id, store_result, utf8
+from creditloom.llm.corpus import one_row_per_id, utf8
 from creditloom.operators.ordering import row_numbers
 from creditloom.operators.small import small_table
-from creditloom.sources.scratch import materialize
+from creditloom.sources.scratch import materialize, store_result
 
 ROW_OVERHEAD_BYTES = 8
 _COORDINATE_BITS = 22
