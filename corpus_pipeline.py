@@ -77,8 +77,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def last_output() -> DataFrame:
         docs = read_corpus_table(spark, sf_dir)
-        for name, stage in STAGES:
+        *filters, (_, last_stage) = STAGES
+        for name, stage in filters:
             docs = store_step(stage(spark, docs, sf_dir), name)
-        return docs
+        return last_stage(spark, docs, sf_dir)
 
     return store_result(spark, "training-sequences", last_output)
