@@ -4,10 +4,15 @@ Texts yield far more keys, such as shingles, than could be shuffled one row each
 occur once. So each block counts its own keys and sends them in packed form, without positions, to
 the tasks that own them. Those answer only for the keys that are repeated. However frequent a key
 is, it arrives once per block.
+
+With very many blocks, a message from each to every owner would hold next to nothing. Blocks and
+owners then form groups, and one relay for each pair of groups pools the keys and passes back the
+answers. That takes two more exchanges and gives the same counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,7 +33,11 @@ from creditloom.llm.arrays import (
 
 BLOCK_BYTES = 8 << 20
 _ROW_BYTES = 64
+_MAX_DIRECT_BLOCKS = 50_000
+_MAX_TASKS = 20_000
+# A key's address is its owner times 2 ** 32 plus its mark.
 _TALLIES = "owner int, block int, marks array<int>, counts array<long>"
+_RELAYED_TALLIES = "owner int, block int, marks array<long>, counts array<long>"
 
 
 @dataclass(frozen=True)
@@ -47,8 +56,10 @@ class Blocks:
         return cls(texts.withColumn("block", block), count)
 
     def gather(self, messages: DataFrame, key: str) -> GroupedData:
-        """Group rows by a small whole number, with as many tasks as there are blocks."""
-        return messages.repartitionById(self.count, key).groupBy(key)
+        """Group rows by a small whole number. Of very many groups, a task takes several."""
+        n_partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(self.count, max(n_partitions, _MAX_TASKS))
+        return messages.repartitionById(n_tasks, key).groupBy(key)
 
     def receive(
         self, messages: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -63,12 +74,23 @@ class Blocks:
         ``keys_of`` gives the uniform unsigned 64-bit keys of a block, which is in doc_id order.
         """
         n_owners = self.count
+        group = 1 if n_owners <= _MAX_DIRECT_BLOCKS else math.isqrt(n_owners)
 
         def tally(docs: pa.Table) -> pa.Table:
-            return _tally(docs["block"][0], keys_of(docs.sort_by("doc_id")), n_owners)
+            addresses = _addresses_of(keys_of(docs.sort_by("doc_id")), n_owners)
+            return _tallies(docs["block"][0], *np.unique(addresses, return_counts=True), group)
+
+        def ask_owners(tallies: DataFrame) -> DataFrame:
+            return self.gather(tallies, "owner").applyInArrow(_answer, _TALLIES)
 
-        tallies = self.gather(self.rows, "block").applyInArrow(tally, _TALLIES)
-        return self.gather(tallies, "owner").applyInArrow(_answer, _TALLIES)
+        blocks = self.gather(self.rows, "block")
+        if group == 1:
+            return ask_owners(blocks.applyInArrow(tally, _TALLIES))
+        relay = F.expr(f"int(block DIV {group} * {-(-n_owners // group)} + owner DIV {group})")
+        routed = blocks.applyInArrow(tally, _RELAYED_TALLIES).withColumn("relay", relay)
+        relays = self.gather(routed, "relay")
+        answers = self.gather(ask_owners(relays.applyInArrow(_pool, _TALLIES)), "block")
+        return relays.cogroup(answers).applyInArrow(_pass_back, _RELAYED_TALLIES)
 
 
 def key_counts(keys: np.ndarray, answers: pa.Table, n_blocks: int) -> np.ndarray:
@@ -77,49 +99,75 @@ def key_counts(keys: np.ndarray, answers: pa.Table, n_blocks: int) -> np.ndarray
     A count is never too low. It is too high for the few keys in ten thousand that share their owner
     and their 32-bit mark with another key, and then equally so in every block.
     """
-    marks, offsets = unpack_lists(answers["marks"])
-    owner = np.repeat(answers["owner"].to_numpy().astype(np.int64), np.diff(offsets))
-    repeated = pa.array(owner << 32 | marks.view(np.uint32))
-    place = pc.index_in(_addresses(keys, n_blocks), value_set=repeated).fill_null(len(repeated))
-    return np.append(unpack_lists(answers["counts"])[0], 1)[place.to_numpy()]
+    return _look_up(_addresses_of(keys, n_blocks), answers)
 
 
-def _addresses(keys: np.ndarray, n_owners: int) -> np.ndarray:
-    """Each key's owner in the upper 32 bits, and its mark in the lower."""
+def _addresses_of(keys: np.ndarray, n_owners: int) -> np.ndarray:
     return (keys % np.uint64(n_owners << 32)).view(np.int64)
 
 
-def _tally(block: pa.Scalar, keys: np.ndarray, n_owners: int) -> pa.Table:
-    addresses, counts = np.unique(_addresses(keys, n_owners), return_counts=True)
-    owner = (addresses >> 32).astype(np.int32)
+def _addresses_in(messages: pa.Table) -> np.ndarray:
+    marks, offsets = unpack_lists(messages["marks"])
+    owner = np.repeat(messages["owner"].to_numpy().astype(np.int64), np.diff(offsets))
+    return (owner << 32) + (marks.view(np.uint32) if marks.dtype == np.int32 else marks)
+
+
+def _look_up(addresses: np.ndarray, answers: pa.Table) -> np.ndarray:
+    repeated = pa.array(_addresses_in(answers))
+    place = pc.index_in(addresses, value_set=repeated).fill_null(len(repeated))
+    return np.append(unpack_lists(answers["counts"])[0], 1)[place.to_numpy()]
+
+
+def _tallies(sender: pa.Scalar, addresses: np.ndarray, counts: np.ndarray, group: int) -> pa.Table:
+    """Ascending addresses as one message for each group of owners, under the first of them."""
+    owner = (addresses >> 32) // group * group
     offsets = run_offsets(owner)
-    # Keys that the block itself repeats go first, and only they need a count.
+    marks = (addresses - (owner << 32)).astype(np.int32 if group == 1 else np.int64)
+    # Keys that the sender itself repeats go first, and only they need a count.
     order = np.argsort(2 * owner + (counts == 1), kind="stable")
     return pa.table(
         {
-            "owner": owner[offsets[:-1]],
-            "block": pa.repeat(block, len(offsets) - 1),
-            "marks": pack_lists(addresses[order].astype(np.int32), offsets),
+            "owner": owner[offsets[:-1]].astype(np.int32),
+            "block": pa.repeat(sender, len(offsets) - 1),
+            "marks": pack_lists(marks[order], offsets),
             "counts": pack_lists(counts[counts > 1], offsets_of(counts > 1)[offsets]),
         }
     )
 
 
-def _answer(tallies: pa.Table) -> pa.Table:
+def _totals(tallies: pa.Table) -> np.ndarray:
+    """For every mark in the messages to one owner, its count in all of them together."""
     marks, offsets = unpack_lists(tallies["marks"])
     stated, stated_offsets = unpack_lists(tallies["counts"])
     counts = np.ones(len(marks), np.int64)
     counts[ranges(offsets[:-1], np.diff(stated_offsets))] = stated
-
     order = np.argsort(marks)
     equal = run_offsets(marks[order])
     counts[order] = np.repeat(row_sums(counts[order], equal), np.diff(equal))
-    repeated = counts > 1
+    return counts
+
+
+def _replies(tallies: pa.Table, totals: np.ndarray) -> pa.Table:
+    marks, offsets = unpack_lists(tallies["marks"])
+    repeated = totals > 1
     offsets = offsets_of(repeated)[offsets]
     answers = {
         "owner": tallies["owner"],
         "block": tallies["block"],
         "marks": pack_lists(marks[repeated], offsets),
-        "counts": pack_lists(counts[repeated], offsets),
+        "counts": pack_lists(totals[repeated], offsets),
     }
     return pa.table(answers).filter(np.diff(offsets) > 0)
+
+
+def _answer(tallies: pa.Table) -> pa.Table:
+    return _replies(tallies, _totals(tallies))
+
+
+def _pool(tallies: pa.Table) -> pa.Table:
+    addresses, rows = np.unique(_addresses_in(tallies), return_index=True)
+    return _tallies(tallies["relay"][0], addresses, _totals(tallies)[rows], group=1)
+
+
+def _pass_back(tallies: pa.Table, answers: pa.Table) -> pa.Table:
+    return _replies(tallies, _look_up(_addresses_in(tallies), answers))
