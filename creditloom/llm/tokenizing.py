@@ -10,20 +10,21 @@ from __future__ import annotations
 
 import os
 import string
-from itertools import chain, pairwise
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from creditloom.llm.arrays import distinct_segments, offsets_of, unpack_bytes
+from creditloom.llm.arrays import distinct_segments, offsets_of, pack_bytes, unpack_bytes
 
 ID_TYPE = np.dtype("<u4")
-ENCODING_BYTES = 4 << 20
-_MAX_REMEMBERED = 500_000
+ENCODING_BYTES = 1 << 20
+_MAX_REMEMBERED = 320_000
 _MAX_REMEMBERED_LENGTH = 40
 _SEGMENTS_PER_CALL = 4096
+_WORDS_PER_ROW = 32
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,12 +43,15 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.end_id = end_id
-        self.largest_id = max(end_id, *tokenizer.get_vocab().values())
-        self._cuts_at_words = _splits_like_byte_level(tokenizer)
+        vocabulary = tokenizer.get_vocab()
+        self.largest_id = max(end_id, *vocabulary.values())
+        token_sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        token_sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._cuts_at_words = _is_plain_byte_level(tokenizer)
         added = tokenizer.get_added_tokens_decoder().values()
         self._reserved = [token.content.encode() for token in added]
         # Every worker process unpacks its own copy, and remembers encoded segments in the dict.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
+        self._shared = spark.sparkContext.broadcast((tokenizer, token_sizes, {}))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end ids included, and the offsets of each text's ids."""
@@ -72,8 +76,8 @@ class Encoder:
         visible = visible[1:-1]
         line_start = (data[:-1] == ord("\n")) & visible
         cut_before[:-1] = line_start | (data[:-1] == ord(" ")) & visible
-        word_end = among(string.ascii_letters.encode())[:-1] & among(string.punctuation.encode())[1:]
-        cut_before[1:] |= line_start | word_end
+        after_letter = among(string.ascii_letters.encode())[:-1]
+        cut_before[1:] |= line_start | after_letter & among(string.punctuation.encode())[1:]
 
         # The library looks for its added tokens before it splits, so texts with one stay whole.
         for token in self._reserved:
@@ -85,30 +89,59 @@ class Encoder:
         return cut_before
 
     def _ids_of(self, segments: list[bytes]) -> pa.Array:
-        tokenizer, remembered = self._shared.value
+        tokenizer, token_sizes, remembered = self._shared.value
         if len(remembered) > _MAX_REMEMBERED:
-            remembered.clear()
+            # Frequent segments are met early, so the latest ones are the least likely to return.
+            for _ in range(len(remembered) - _MAX_REMEMBERED * 7 // 8):
+                remembered.popitem()
         found = list(map(remembered.get, segments))
         missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _SEGMENTS_PER_CALL):
-            indices = missing[first : first + _SEGMENTS_PER_CALL]
-            texts = [segments[index].decode(errors="replace") for index in indices]
-            lists = [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            packed = np.fromiter(chain.from_iterable(lists), ID_TYPE).tobytes()
-            bounds = (ID_TYPE.itemsize * offsets_of(list(map(len, lists)))).tolist()
-            for index, (start, end) in zip(indices, pairwise(bounds), strict=True):
-                found[index] = packed[start:end]
+        for indices in batched(missing, _SEGMENTS_PER_CALL):
+            texts = {index: segments[index].decode(errors="replace") for index in indices}
+            words = {index: text for index, text in texts.items() if self._is_word(text)}
+            others = {index: text for index, text in texts.items() if index not in words}
+            encoded = chain(
+                _encode_words(tokenizer, token_sizes, list(words.values())),
+                _split(*_encode(tokenizer, list(others.values()))),
+            )
+            for index, ids in zip(chain(words, others), encoded, strict=True):
+                found[index] = ids
                 if len(segments[index]) <= _MAX_REMEMBERED_LENGTH:
-                    remembered[segments[index]] = found[index]
+                    remembered[segments[index]] = ids
         return pa.array(found, pa.large_binary())
 
+    def _is_word(self, text: str) -> bool:
+        return self._cuts_at_words and text[0] == " " and text[1:].isalnum()
 
-def _splits_like_byte_level(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    lists = [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(list(map(len, lists)))
+
+
+def _encode_words(tokenizer: Tokenizer, token_sizes: np.ndarray, words: list[str]) -> list[bytes]:
+    """Words with a leading space are encoded in rows, and told apart by their tokens' bytes."""
+    rows = ["".join(row) for row in batched(words, _WORDS_PER_ROW)]
+    ids, _ = _encode(tokenizer, rows)
+    spaces = np.frombuffer("".join([*rows, " "]).encode(), np.uint8) == ord(" ")
+    return _split(ids, np.searchsorted(offsets_of(token_sizes[ids]), np.flatnonzero(spaces)))
+
+
+def _split(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    return pack_bytes(ids, offsets).to_numpy(zero_copy_only=False).tolist()
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether it splits by the usual pattern, and its tokens spell exactly the text's bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not getattr(tokenizer.model, "dropout", None)
+        and isinstance(model, models.BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, splitter.alphabet())
+        and all(set(token) & set(string.punctuation) for token in added)
     )
