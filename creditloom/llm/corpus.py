@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.sql_text import quoted
 from creditloom.sources.scratch import materialize
 
+_MAX_BROADCAST_IDS = 2_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -30,8 +31,12 @@ def one_row_per_id(frame: DataFrame, id_column: str, preference: Column | str) -
 
 
 def without_ids(frame: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose id is not in the only column of ``ids``, with their columns in order."""
-    rest = frame.join(ids.toDF(id_column), id_column, "left_anti")
+    """The rows whose id is not in the only column of the stored table ``ids``.
+
+    Unless the ids are very many they are broadcast, so that the wide rows are not shuffled.
+    """
+    unwanted = F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids
+    rest = frame.join(unwanted.toDF(id_column), id_column, "left_anti")
     return rest.select(*map(quoted, frame.columns))
 
 
