@@ -124,17 +124,25 @@ def slices_by_size(offsets: np.ndarray, size: int) -> Iterator[slice]:
         first = end
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks and would hoard it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``n_bytes`` of ``text``, to bound working memory."""
     for batch in batches:
+        release_memory()
         offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
         for rows in slices_by_size(offsets, n_bytes):
             yield batch[rows]
+    release_memory()
 
 
 def distinct_segments(
     data: np.ndarray, offsets: np.ndarray, cut_before: np.ndarray
-) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Cut texts before the marked bytes.
 
     Returns the distinct segments, and each text as a ragged column of indices into them.
@@ -143,5 +151,4 @@ def distinct_segments(
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     coded = pack_bytes(data, cuts).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return distinct, coded.indices.to_numpy(), np.searchsorted(cuts, offsets)
+    return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, offsets)

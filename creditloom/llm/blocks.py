@@ -26,6 +26,7 @@ from creditloom.llm.arrays import (
     offsets_of,
     pack_lists,
     ranges,
+    release_memory,
     row_sums,
     run_offsets,
     unpack_lists,
@@ -66,7 +67,7 @@ class Blocks:
     ) -> DataFrame:
         """Call ``work`` with each block, in doc_id order, and the messages to that ``block``."""
         paired = self.gather(self.rows, "block").cogroup(self.gather(messages, "block"))
-        return paired.applyInArrow(lambda docs, mail: work(docs.sort_by("doc_id"), mail), schema)
+        return paired.applyInArrow(lambda docs, mail: work(_open_block(docs), mail), schema)
 
     def count_keys(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Messages that tell each block how often its keys occur; read them with ``key_counts``.
@@ -77,7 +78,7 @@ class Blocks:
         group = 1 if n_owners <= _MAX_DIRECT_BLOCKS else math.isqrt(n_owners)
 
         def tally(docs: pa.Table) -> pa.Table:
-            addresses = _addresses_of(keys_of(docs.sort_by("doc_id")), n_owners)
+            addresses = _addresses_of(keys_of(_open_block(docs)), n_owners)
             return _tallies(docs["block"][0], *np.unique(addresses, return_counts=True), group)
 
         def ask_owners(tallies: DataFrame) -> DataFrame:
@@ -102,6 +103,11 @@ def key_counts(keys: np.ndarray, answers: pa.Table, n_blocks: int) -> np.ndarray
     return _look_up(_addresses_of(keys, n_blocks), answers)
 
 
+def _open_block(docs: pa.Table) -> pa.Table:
+    release_memory()
+    return docs.sort_by("doc_id")
+
+
 def _addresses_of(keys: np.ndarray, n_owners: int) -> np.ndarray:
     return (keys % np.uint64(n_owners << 32)).view(np.int64)
 

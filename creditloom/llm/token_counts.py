@@ -137,7 +137,8 @@ def _count_batches(
         line_feed = data == ord("\n")
         cut_before = (data == ord(" ")) | line_feed | np.roll(line_feed, 1)
         spaced_offsets = offsets_of(n_bytes + (n_bytes > 0))
-        pre_tokens, codes, bounds = distinct_segments(data, spaced_offsets, cut_before)
+        distinct, codes, bounds = distinct_segments(data, spaced_offsets, cut_before)
+        pre_tokens = distinct.to_numpy(zero_copy_only=False).tolist()
 
         counts, scores = np.zeros(len(pre_tokens), np.int64), np.zeros(len(pre_tokens))
         # In sorted order a finished branch is never needed again, so clearing loses one path.

@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import os
 import string
-from itertools import batched, chain
+from itertools import batched, chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from creditloom.llm.arrays import distinct_segments, offsets_of, pack_bytes, unpack_bytes
 
 ID_TYPE = np.dtype("<u4")
-ENCODING_BYTES = 1 << 20
-_MAX_REMEMBERED = 320_000
+ENCODING_BYTES = 2 << 20
+_ENCODED = pa.schema({"segment": pa.binary(), "ids": pa.binary()})
+_MAX_REMEMBERED_BYTES = 24 << 20
 _MAX_REMEMBERED_LENGTH = 40
 _SEGMENTS_PER_CALL = 4096
 _WORDS_PER_ROW = 32
@@ -50,8 +52,8 @@ class Encoder:
         self._cuts_at_words = _is_plain_byte_level(tokenizer)
         added = tokenizer.get_added_tokens_decoder().values()
         self._reserved = [token.content.encode() for token in added]
-        # Every worker process unpacks its own copy, and remembers encoded segments in the dict.
-        self._shared = spark.sparkContext.broadcast((tokenizer, token_sizes, {}))
+        # Every worker process unpacks its own copy, and remembers encoded segments in the list.
+        self._shared = spark.sparkContext.broadcast((tokenizer, token_sizes, []))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end ids included, and the offsets of each text's ids."""
@@ -88,27 +90,33 @@ class Encoder:
                 place = raw.find(token, offsets[following])
         return cut_before
 
-    def _ids_of(self, segments: list[bytes]) -> pa.Array:
-        tokenizer, token_sizes, remembered = self._shared.value
-        if len(remembered) > _MAX_REMEMBERED:
-            # Frequent segments are met early, so the latest ones are the least likely to return.
-            for _ in range(len(remembered) - _MAX_REMEMBERED * 7 // 8):
-                remembered.popitem()
-        found = list(map(remembered.get, segments))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for indices in batched(missing, _SEGMENTS_PER_CALL):
-            texts = {index: segments[index].decode(errors="replace") for index in indices}
-            words = {index: text for index, text in texts.items() if self._is_word(text)}
-            others = {index: text for index, text in texts.items() if index not in words}
-            encoded = chain(
-                _encode_words(tokenizer, token_sizes, list(words.values())),
-                _split(*_encode(tokenizer, list(others.values()))),
-            )
-            for index, ids in zip(chain(words, others), encoded, strict=True):
-                found[index] = ids
-                if len(segments[index]) <= _MAX_REMEMBERED_LENGTH:
-                    remembered[segments[index]] = ids
-        return pa.array(found, pa.large_binary())
+    def _ids_of(self, segments: pa.Array) -> pa.Array:
+        """Frequent segments are met early, so the first ones are remembered, up to a limit."""
+        *_, remembered = self._shared.value
+        known = pa.Table.from_batches(remembered, _ENCODED)
+        hits = known.filter(pc.is_in(known["segment"], segments))
+        missing = segments.filter(pc.invert(pc.is_in(segments, hits["segment"])))
+        fresh = [
+            self._encode_segments(missing.slice(start, _SEGMENTS_PER_CALL))
+            for start in range(0, len(missing), _SEGMENTS_PER_CALL)
+        ]
+        if fresh and known.get_total_buffer_size() < _MAX_REMEMBERED_BYTES:
+            news = pa.concat_batches(fresh)
+            lengths = pc.binary_length(news["segment"])
+            remembered.append(news.filter(pc.less_equal(lengths, _MAX_REMEMBERED_LENGTH)))
+        encoded = pa.Table.from_batches([*hits.to_batches(), *fresh], _ENCODED)
+        return encoded["ids"].take(pc.index_in(segments, encoded["segment"])).combine_chunks()
+
+    def _encode_segments(self, segments: pa.Array) -> pa.RecordBatch:
+        tokenizer, token_sizes, _ = self._shared.value
+        texts = [each.decode(errors="replace") for each in segments.to_numpy(zero_copy_only=False)]
+        is_word = np.array(list(map(self._is_word, texts)))
+        ids = [
+            pack_bytes(*_encode_words(tokenizer, token_sizes, list(compress(texts, is_word)))),
+            pack_bytes(*_encode(tokenizer, list(compress(texts, ~is_word)))),
+        ]
+        words_first = segments.take(np.argsort(~is_word, kind="stable"))
+        return pa.record_batch([words_first, pa.concat_arrays(ids)], _ENCODED)
 
     def _is_word(self, text: str) -> bool:
         return self._cuts_at_words and text[0] == " " and text[1:].isalnum()
@@ -119,16 +127,14 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndar
     return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(list(map(len, lists)))
 
 
-def _encode_words(tokenizer: Tokenizer, token_sizes: np.ndarray, words: list[str]) -> list[bytes]:
+def _encode_words(
+    tokenizer: Tokenizer, token_sizes: np.ndarray, words: list[str]
+) -> tuple[np.ndarray, np.ndarray]:
     """Words with a leading space are encoded in rows, and told apart by their tokens' bytes."""
     rows = ["".join(row) for row in batched(words, _WORDS_PER_ROW)]
     ids, _ = _encode(tokenizer, rows)
     spaces = np.frombuffer("".join([*rows, " "]).encode(), np.uint8) == ord(" ")
-    return _split(ids, np.searchsorted(offsets_of(token_sizes[ids]), np.flatnonzero(spaces)))
-
-
-def _split(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    return pack_bytes(ids, offsets).to_numpy(zero_copy_only=False).tolist()
+    return ids, np.searchsorted(offsets_of(token_sizes[ids]), np.flatnonzero(spaces))
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
