@@ -43,10 +43,14 @@ _RELAYED_TALLIES = "owner int, block int, marks array<long>, counts array<long>"
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents dealt by a hash of their id. All steps of one query share one shuffle of them."""
+    """Documents dealt by a hash of their id. All steps of one query share one shuffle of them.
+
+    ``group`` blocks share a relay for as many receivers; if it is 1, messages go directly.
+    """
 
     rows: DataFrame
     count: int
+    group: int
 
     @classmethod
     def deal(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
@@ -54,7 +58,8 @@ class Blocks:
         n_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
         count = max(texts.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // block_bytes))
         block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-        return cls(texts.withColumn("block", block), count)
+        group = 1 if count <= _MAX_DIRECT_BLOCKS else math.isqrt(count)
+        return cls(texts.withColumn("block", block), count, group)
 
     def gather(self, messages: DataFrame, key: str) -> GroupedData:
         """Group rows by a small whole number. Of very many groups, a task takes several."""
@@ -62,6 +67,12 @@ class Blocks:
         n_tasks = min(self.count, max(n_partitions, _MAX_TASKS))
         return messages.repartitionById(n_tasks, key).groupBy(key)
 
+    def gather_at_relays(self, messages: DataFrame, receiver: str) -> GroupedData:
+        """Group messages by ``relay``, which serves a group of blocks and a group of receivers."""
+        n_groups = -(-self.count // self.group)
+        relay = F.expr(f"int({receiver} DIV {self.group} * {n_groups} + block DIV {self.group})")
+        return self.gather(messages.withColumn("relay", relay), "relay")
+
     def receive(
         self, messages: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
@@ -74,8 +85,7 @@ class Blocks:
 
         ``keys_of`` gives the uniform unsigned 64-bit keys of a block, which is in doc_id order.
         """
-        n_owners = self.count
-        group = 1 if n_owners <= _MAX_DIRECT_BLOCKS else math.isqrt(n_owners)
+        n_owners, group = self.count, self.group
 
         def tally(docs: pa.Table) -> pa.Table:
             addresses = _addresses_of(keys_of(_open_block(docs)), n_owners)
@@ -87,9 +97,7 @@ class Blocks:
         blocks = self.gather(self.rows, "block")
         if group == 1:
             return ask_owners(blocks.applyInArrow(tally, _TALLIES))
-        relay = F.expr(f"int(block DIV {group} * {-(-n_owners // group)} + owner DIV {group})")
-        routed = blocks.applyInArrow(tally, _RELAYED_TALLIES).withColumn("relay", relay)
-        relays = self.gather(routed, "relay")
+        relays = self.gather_at_relays(blocks.applyInArrow(tally, _RELAYED_TALLIES), "owner")
         answers = self.gather(ask_owners(relays.applyInArrow(_pool, _TALLIES)), "block")
         return relays.cogroup(answers).applyInArrow(_pass_back, _RELAYED_TALLIES)
 

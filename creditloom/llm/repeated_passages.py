@@ -2,8 +2,8 @@
 
 1. Each block of documents samples its suffixes (``suffix_sampling``). Their seeds are counted over
    the corpus, and a suffix whose seed occurs once is dropped, as it can match nothing.
-2. The block sorts the other suffixes and sends them out as front-coded runs. Suffixes need to meet
-   only if they start with the same seed, so the seed's hash names the task that gets them.
+2. The block sorts the other suffixes and sends them out as front-coded runs (``suffix_runs``).
+   They need to meet only if they start with the same seed, so its hash names the task to get them.
 3. That task merges its runs with a loser tree (``string_runs``) into a part of the sparse suffix
    array, with its common-prefix lengths. These and the bytes before the anchors tell which windows
    are equal. Hashes only route: every match is decided on the bytes.
@@ -42,7 +42,8 @@ from creditloom.llm.arrays import (
 )
 from creditloom.llm.blocks import BLOCK_BYTES, Blocks, key_counts
 from creditloom.llm.corpus import one_row_per_id, texts_of, utf8
-from creditloom.llm.string_runs import as_strings, front_code, merge_runs, shared_prefixes
+from creditloom.llm.string_runs import as_strings, shared_prefixes
+from creditloom.llm.suffix_runs import RUNS, Suffixes, deal_suffixes, merge_suffixes, relay_suffixes
 from creditloom.llm.suffix_sampling import Stretches, find_stretches, seed_length
 
 _SUFFIXES_PER_SORT = 1 << 18
@@ -55,14 +56,7 @@ _FINDINGS = pa.schema(
     {"block": pa.int32(), "first": _NUMBERS, "count": pa.binary(), "source": _NUMBERS}
 )
 # A run of suffixes for merge task ``part``, or findings that pass through it; these have a source.
-_RUNS = pa.schema(
-    [
-        *_FINDINGS,
-        ("part", pa.int32()),
-        ("doc_id", pa.list_(pa.int64())),
-        *[(name, pa.binary()) for name in ("lead", "shared", "tails", "before")],
-    ]
-)
+_MAIL = pa.unify_schemas([_FINDINGS, RUNS])
 _CUT_TEXTS = (
     "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, "
     "kept binary"
@@ -129,9 +123,12 @@ def _cut_texts(texts: DataFrame, rule: PassageRule) -> DataFrame:
     seed_counts = blocks.count_keys(
         lambda docs: find_stretches(*unpack_bytes(docs["text"]), rule.window)[1]
     )
-    runs = blocks.receive(
-        seed_counts, partial(_sort_block, rule, blocks.count), from_arrow_schema(_RUNS)
-    )
+    sort = partial(_sort_block, rule, blocks.count, blocks.group)
+    runs = blocks.receive(seed_counts, sort, from_arrow_schema(_MAIL))
+    if blocks.group > 1:
+        runs = blocks.gather_at_relays(runs, "part").applyInArrow(
+            lambda mail: _relay(rule.window, mail), runs.schema
+        )
     findings = blocks.gather(runs, "part").applyInArrow(
         lambda mail: _merge_part(rule.window, mail), from_arrow_schema(_FINDINGS)
     )
@@ -139,7 +136,9 @@ def _cut_texts(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return blocks.receive(findings, partial(_cut_block, rule), schema)
 
 
-def _sort_block(rule: PassageRule, n_blocks: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _sort_block(
+    rule: PassageRule, n_blocks: int, group: int, docs: pa.Table, answers: pa.Table
+) -> pa.Table:
     """The runs of a block's suffixes that may have a match, and the copies that it found itself."""
     data, offsets = unpack_bytes(docs["text"])
     stretches, seeds = find_stretches(data, offsets, rule.window)
@@ -153,7 +152,7 @@ def _sort_block(rule: PassageRule, n_blocks: int, docs: pa.Table, answers: pa.Ta
         rows = candidates[start : start + _SUFFIXES_PER_SORT]
         rows = rows[mail.sort_distinct(stretches.take(rows))]
         is_hot = frequency[rows] > rule.hot_seed_count
-        mail.send_runs(stretches.take(rows[~is_hot]), seeds[rows[~is_hot]] % n_blocks)
+        mail.send_runs(stretches.take(rows[~is_hot]), seeds[rows[~is_hot]] % n_blocks, group)
         hot = stretches.take(np.sort(rows[is_hot]))
         for some in slices_by_size(offsets_of(hot.count), _SUFFIXES_PER_SORT):
             windows = hot.take(some).single_windows()
@@ -161,7 +160,7 @@ def _sort_block(rule: PassageRule, n_blocks: int, docs: pa.Table, answers: pa.Ta
             hashes = np.zeros(len(windows.first), np.uint64)
             for skip in range(rule.window):
                 hashes = mix(hashes + data[windows.first + skip])
-            mail.send_runs(windows, n_blocks + hashes % n_window_parts)
+            mail.send_runs(windows, n_blocks + hashes % n_window_parts, group)
     return pa.concat_tables(mail.tables, promote_options="default")
 
 
@@ -173,7 +172,7 @@ class _Outbox:
     ) -> None:
         self._block, self._doc_ids, self._window = block, doc_ids, window
         self._data, self._offsets = data, offsets
-        self.tables = [_RUNS.empty_table()]
+        self.tables = [_MAIL.empty_table()]
 
     def sort_distinct(self, stretches: Stretches) -> np.ndarray:
         """The rows of the first of all equal stretches, by suffix. The others become findings."""
@@ -189,27 +188,14 @@ class _Outbox:
         self.tables.append(copies.append_column("part", copies["block"]))
         return order[equal[:-1]]
 
-    def send_runs(self, stretches: Stretches, parts: np.ndarray) -> None:
-        """Deal sorted stretches into one front-coded run per part."""
-        order = np.argsort(parts, kind="stable")
-        stretches, runs = stretches.take(order), run_offsets(parts[order])
-        suffixes, before = stretches.spell(self._data, self._window)
-        lengths = stretches.suffix_lengths(self._window)
-        shared, tails, tail_sizes = front_code(suffixes, lengths, runs)
-        before = before[np.arange(before.shape[1]) < stretches.lead[:, None]]
-        document = np.searchsorted(self._offsets, stretches.first, "right") - 1
-        columns = {
-            "part": parts[order[runs[:-1]]].astype(np.int32),
-            "block": np.full(len(runs) - 1, self._block, np.int32),
-            "doc_id": pack_lists(self._doc_ids[document], runs),
-            "first": pack_lists(stretches.first, runs),
-            "count": pack_bytes(stretches.count.astype(np.uint8), runs),
-            "lead": pack_bytes(stretches.lead.astype(np.uint8), runs),
-            "shared": pack_bytes(shared.astype(np.uint8), runs),
-            "tails": pack_bytes(tails, offsets_of(tail_sizes)[runs]),
-            "before": pack_bytes(before, offsets_of(stretches.lead)[runs]),
-        }
-        self.tables.append(pa.table(columns))
+    def send_runs(self, stretches: Stretches, parts: np.ndarray, group: int) -> None:
+        """Deal sorted stretches into one front-coded run per ``group`` parts."""
+        strings, before = stretches.spell(self._data, self._window)
+        doc_ids = self._doc_ids[np.searchsorted(self._offsets, stretches.first, "right") - 1]
+        block = np.full(len(parts), self._block, np.int32)
+        suffixes = Suffixes(parts.astype(np.int32), block, doc_ids, before, stretches)
+        runs = deal_suffixes(suffixes, strings, group)
+        self.tables.append(runs.append_column("block", pa.array(block[: len(runs)])))
 
 
 def _findings(
@@ -226,37 +212,33 @@ def _findings(
     return pa.table(columns, schema=_FINDINGS)
 
 
+def _runs_in(mail: pa.Table) -> pa.Table:
+    return mail.filter(mail["source"].is_null())
+
+
+def _passing(mail: pa.Table, schema: pa.Schema) -> pa.Table:
+    return mail.filter(mail["source"].is_valid()).select(schema.names).cast(schema)
+
+
+def _relay(window: int, mail: pa.Table) -> pa.Table:
+    forwarded = [_passing(mail, _MAIL), relay_suffixes(_runs_in(mail), window)]
+    return pa.concat_tables(forwarded, promote_options="default")
+
+
 def _merge_part(window: int, mail: pa.Table) -> pa.Table:
     """Merge the runs of a part, and report the windows that an earlier document has."""
-    passing = mail.filter(mail["source"].is_valid()).select(_FINDINGS.names).cast(_FINDINGS)
-    runs = mail.filter(mail["source"].is_null())
-    first, offsets = unpack_lists(runs["first"])
-    count, lead, shared = (
-        unpack_bytes(runs[name])[0].astype(np.int16) for name in ("count", "lead", "shared")
-    )
-    stretches = Stretches(first, count, lead)
-    tails = unpack_bytes(runs["tails"])[0].tobytes()
-    tail_offsets = offsets_of(np.maximum(stretches.suffix_lengths(window) - shared, 0))
-    order, shared = merge_runs(
-        shared.tolist(), tails, tail_offsets.tolist(), offsets.tolist(), window
-    )
-
-    before = np.zeros((len(first), window - seed_length(window)), np.uint8)
-    before[np.arange(before.shape[1]) < lead[:, None]] = unpack_bytes(runs["before"])[0]
-    doc_ids = unpack_lists(runs["doc_id"])[0]
-    is_repeat = _repeats(stretches.take(order), shared, before[order], doc_ids[order], window)
+    suffixes, shared = merge_suffixes(_runs_in(mail), window)
+    is_repeat = _repeats(suffixes, shared, window)
     starts, ends = true_runs(is_repeat.ravel())
     row, skipped = np.divmod(starts, is_repeat.shape[1])
-    block = np.repeat(runs["block"].to_numpy(), np.diff(offsets))
-    source = np.full(len(row), _EARLIER_DOCUMENT)
-    found = _findings(block[order[row]], first[order[row]] + skipped, ends - starts, source)
-    return pa.concat_tables([passing, found])
+    first, source = suffixes.stretches.first[row] + skipped, np.full(len(row), _EARLIER_DOCUMENT)
+    found = _findings(suffixes.block[row], first, ends - starts, source)
+    return pa.concat_tables([_passing(mail, _FINDINGS), found])
 
 
-def _repeats(
-    stretches: Stretches, shared: np.ndarray, before: np.ndarray, doc_ids: np.ndarray, window: int
-) -> np.ndarray:
+def _repeats(suffixes: Suffixes, shared: np.ndarray, window: int) -> np.ndarray:
     """For each window of each stretch in suffix order, whether an earlier document has it too."""
+    doc_ids, before, stretches = suffixes.doc_id, suffixes.before, suffixes.stretches
     is_repeat = np.zeros((len(doc_ids), before.shape[1] + 2), bool)
     for back, classes in enumerate(_window_classes(shared, before, window)):
         number = stretches.lead - back

@@ -32,6 +32,18 @@ def front_code(
     return shared, matrix[in_tail], np.maximum(lengths - shared, 0)
 
 
+def front_decode(
+    shared: np.ndarray, tails: np.ndarray, lengths: np.ndarray, width: int
+) -> np.ndarray:
+    """The matrix of front-coded strings. A shared byte is that of the last row that stated it."""
+    column, row = np.arange(width, dtype=np.int16), np.arange(len(shared))
+    matrix = np.zeros((len(shared), width), np.uint8)
+    matrix[(column >= shared[:, None]) & (column < lengths[:, None])] = tails
+    for place in range(width):
+        matrix[:, place] = matrix[np.maximum.accumulate(row * (shared <= place)), place]
+    return matrix
+
+
 def merge_runs(
     shared: list[int], tails: bytes, tail_offsets: list[int], run_offsets: list[int], width: int
 ) -> tuple[np.ndarray, np.ndarray]:

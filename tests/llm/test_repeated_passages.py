@@ -8,13 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from creditloom.llm import blocks
 from creditloom.llm.arrays import offsets_of
 from creditloom.llm.repeated_passages import (
     PassageRule,
     find_repeated_passages,
     strip_repeated_passages,
 )
-from creditloom.llm.string_runs import front_code, merge_runs
+from creditloom.llm.string_runs import front_code, front_decode, merge_runs
 from tests.llm import brute_force, made_up
 
 STRINGS = st.lists(st.sampled_from([0, 1, 255]), max_size=5).map(bytes)
@@ -42,6 +43,7 @@ def test_merging_front_coded_runs_sorts_them_and_finds_their_common_prefixes(run
     lengths = np.array([len(string) for run in runs for string in run], int)
     offsets = offsets_of([len(run) for run in runs])
     shared, tails, sizes = front_code(matrix, lengths, offsets)
+    assert np.array_equal(front_decode(shared, tails, lengths, 5), matrix)
 
     order, prefixes = merge_runs(
         shared.tolist(), tails.tobytes(), offsets_of(sizes).tolist(), offsets.tolist(), 5
@@ -68,6 +70,15 @@ def test_exactly_the_windows_of_earlier_documents_go(spark, rng, rule):
     assert all(row.n_bytes - row.n_removed == len(row.kept) for row in found.values())
 
 
+def test_runs_that_are_merged_at_relays_give_the_same_cuts(spark, rng, monkeypatch):
+    monkeypatch.setattr(blocks, "_MAX_DIRECT_BLOCKS", 4)
+    texts = made_up.numbered(rng, overlapping_texts(rng))
+    rule = PassageRule(hot_seed_count=20, block_bytes=7000)
+    found = made_up.by_id(find_repeated_passages(made_up.plain_table(spark, texts), rule))
+    expected = brute_force.repeated_passages(texts, rule.window)
+    assert {doc_id: (row.spans, row.kept) for doc_id, row in found.items()} == expected
+
+
 def test_very_long_texts_are_cut_to_their_end(spark, rng):
     long, tail = made_up.prose(rng, 50_000), made_up.prose(rng, 20)
     texts = {1: "z" * 600_000 + tail, 2: long + tail, 3: f"new {long} new", 4: "z" * 300_000}
