@@ -5,12 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
-
+from creditloom.commands import Commands
 from creditloom.ml.catalog import DEFAULT_MODEL, LEARNERS
 from creditloom.plans.cleaning import (
     run_capped_cleaning,
@@ -26,45 +24,21 @@ from creditloom.plans.reproduction import run_recorded, run_reproduction
 from creditloom.plans.stages import STAGES, run_stages
 from creditloom.plans.study import run_study
 from creditloom.plans.training import run_training
-from creditloom.session import build_session
 from creditloom.spec import APPLICATIONS, LOANS, TableSpec
 
-logger = logging.getLogger(__name__)
-
 _PRESETS = {"applications": APPLICATIONS, "loans": LOANS}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, show the start of its result, and return the exit status."""
-    options = vars(_parser().parse_args(argv))
-    job = options.pop("job")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("creditloom").setLevel(logging.INFO)
-    try:
-        result = job(build_session(), **options)
-        if isinstance(result, DataFrame):
-            result.show(truncate=60)
-    except Exception:
-        logger.exception("the job failed")
-        return 1
-    return 0
+    return _commands().run(argv)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="creditloom", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+def _commands() -> Commands:
+    commands = Commands("creditloom", __doc__)
 
     def command(name: str, job: Callable, *paths: str) -> argparse.ArgumentParser:
-        # Options that are not given stay out of the call, so the job's own defaults apply.
-        added = commands.add_parser(
-            name,
-            help=job.__doc__.splitlines()[0],
-            description=job.__doc__,
-            argument_default=argparse.SUPPRESS,
-        )
-        added.set_defaults(job=job)
-        for path in (*paths, "output_dir"):
-            added.add_argument(path)
+        added = commands.add(name, job, *paths)
         if "spec" in inspect.signature(job).parameters:
             added.add_argument("--spec", type=_spec, help="applications, loans, or a JSON file")
         return added
@@ -105,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stop-after", choices=STAGES)
     compare.add_argument("--models", dest="model_names", nargs="+")
     study.add_argument("--gate", type=float, help="the lowest acceptable test AUC")
-    return parser
+    return commands
 
 
 def _spec(name_or_path: str) -> TableSpec:

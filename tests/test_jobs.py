@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pandas.testing import assert_frame_equal
 
-from creditloom import APPLICATIONS, LOANS, cli
+from creditloom import APPLICATIONS, LOANS, cli, commands
 from creditloom.ml.trees import Forest
 from creditloom.operators.features import DERIVED_FEATURES, add_derived_features
 from creditloom.operators.scaling import Scaling
@@ -414,7 +414,7 @@ def test_absent_inputs_and_bad_settings_fail_before_anything_is_written(spark, d
 
 
 def test_the_command_line_cleans_a_csv_file_and_signals_failure(spark, tmp_path, out, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(commands, "build_session", lambda: spark)
     raw = pd.DataFrame(made_up.applications(random.Random(0), 60))[list(APPLICATIONS.raw_columns)]
     raw.to_csv(tmp_path / "raw.csv", index=False)
 
