@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from creditloom.llm.arrays import (
     offsets_of,
@@ -81,7 +82,12 @@ def merge_suffixes(runs: pa.Table, window: int) -> tuple[Suffixes, np.ndarray]:
 
 
 def relay_suffixes(runs: pa.Table, window: int) -> pa.Table:
-    """Merge runs that each serve several parts, and deal them into one run per part."""
+    """Merge runs that each serve several parts, and deal them into one run per part.
+
+    Equal suffixes are ordered by their origin, not their arrival, so a retry sends the same rows.
+    """
+    origins = [pc.list_element(runs[name], 0).to_numpy() for name in ("first", "blocks")]
+    runs = runs.take(np.lexsort(origins))
     suffixes = _unpack(runs, window)
     lengths = suffixes.stretches.suffix_lengths(window)
     order, _ = _merge(runs, lengths, window)

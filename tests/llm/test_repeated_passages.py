@@ -4,6 +4,7 @@ from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,9 @@ from creditloom.llm.repeated_passages import (
     find_repeated_passages,
     strip_repeated_passages,
 )
-from creditloom.llm.string_runs import front_code, front_decode, merge_runs
+from creditloom.llm.string_runs import as_strings, front_code, front_decode, merge_runs
+from creditloom.llm.suffix_runs import Suffixes, deal_suffixes, relay_suffixes
+from creditloom.llm.suffix_sampling import find_stretches
 from tests.llm import brute_force, made_up
 
 STRINGS = st.lists(st.sampled_from([0, 1, 255]), max_size=5).map(bytes)
@@ -79,6 +82,23 @@ def test_runs_that_are_merged_at_relays_give_the_same_cuts(spark, rng, monkeypat
     assert {doc_id: (row.spans, row.kept) for doc_id, row in found.items()} == expected
 
 
+def test_a_relay_sends_one_run_per_part_whatever_the_order_of_arrival(rng):
+    data = np.frombuffer(made_up.prose(rng, 100).encode(), np.uint8)
+    stretches, seeds = find_stretches(data, np.array([0, len(data)]), 50)
+    strings, before = stretches.spell(data, 50)
+    order, parts = np.argsort(as_strings(strings)), (seeds % 4).astype(np.int32)
+
+    def sent_by(block):
+        origin = np.full(len(order), block, np.int32)
+        suffixes = Suffixes(parts, origin, origin.astype(np.int64), before, stretches)
+        return deal_suffixes(suffixes.take(order), strings[order], group=4)
+
+    runs = pa.concat_tables(map(sent_by, range(3)))
+    relayed = relay_suffixes(runs, 50)
+    assert len(runs) == 3 and relayed["part"].to_pylist() == [0, 1, 2, 3]
+    assert relayed == relay_suffixes(runs.take([2, 0, 1]), 50)
+
+
 def test_very_long_texts_are_cut_to_their_end(spark, rng):
     long, tail = made_up.prose(rng, 50_000), made_up.prose(rng, 20)
     texts = {1: "z" * 600_000 + tail, 2: long + tail, 3: f"new {long} new", 4: "z" * 300_000}
