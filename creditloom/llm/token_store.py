@@ -19,6 +19,7 @@ job never leaves a store with missing, doubled or half-written shards.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -180,9 +181,9 @@ class ShardReader:
 
 
 def _shard_folder(spark: SparkSession, path: str) -> str:
-    """The full URI, which means the same on every machine."""
+    """The full URI, which means the same on every machine. Hadoop's ``s3a`` is Arrow's ``s3``."""
     file_system, folder = resolve(spark, f"{path}/shards")
-    return file_system.makeQualified(folder).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(folder).toUri().toASCIIString())
 
 
 def _write_shards(
