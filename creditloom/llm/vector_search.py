@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import offsets_of, owners, pack_lists, ranges, unpack_lists
@@ -33,6 +33,7 @@ from creditloom.llm.metric_tree import (
     squares,
 )
 from creditloom.operators.small import small_table
+from creditloom.sources.storage import is_complete
 
 _ROUTING_ROWS = 512
 _PLACED = "id long, vector array<long>, cell long, distance double, square double"
@@ -99,6 +100,34 @@ class VectorIndex:
         pages = store_step(trees.applyInArrow(_write_pages, _PAGES), "pages")
         return cls(pages, cells.drop("router"), routers[used], radii, top_squares)
 
+    def save(self, path: str) -> None:
+        """Write the pages, and last the root. An index that is not saved ends with its session."""
+        self.pages.write.parquet(f"{path}/pages")
+        n_cells, width = self.routers.shape
+        balls = {
+            "cell": np.arange(n_cells),
+            "router": pack_lists(self.routers.ravel(), width * np.arange(n_cells + 1)),
+            "radius": self.radii,
+            "top_square": self.top_squares,
+        }
+        root = self.pages.sparkSession.createDataFrame(pa.table(balls)).join(self.cells, "cell")
+        root.write.parquet(f"{path}/root")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """Open a saved index. Only its root, of at most ``max_cells`` entries, is read now."""
+        if not is_complete(spark, f"{path}/root"):
+            raise FileNotFoundError(f"vector index not found at {path}")
+        root = spark.read.parquet(f"{path}/root")
+        balls = root.toArrow().sort_by("cell")
+        return cls(
+            spark.read.schema(_PAGES).parquet(f"{path}/pages"),
+            F.broadcast(root.select("cell", "first_tree", "n_trees")),
+            _matrix(balls["router"], _width(balls["router"])),
+            balls["radius"].to_numpy(),
+            balls["top_square"].to_numpy(),
+        )
+
     def search(
         self,
         queries: DataFrame,
@@ -172,6 +201,10 @@ def _best(results: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
+def _width(vectors: pa.ChunkedArray) -> int:
+    return np.diff(unpack_lists(vectors)[1]).max(initial=1)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Rows of ``width`` components. Further ones could only be multiplied by zeros."""
     values, offsets = unpack_lists(vectors)
@@ -210,8 +243,7 @@ def _reachable_cells(
 
 
 def _write_pages(rows: pa.Table) -> pa.Table:
-    width = max(1, np.diff(unpack_lists(rows["vector"])[1]).max())
-    pages = build_pages(rows["id"].to_numpy(), _matrix(rows["vector"], width))
+    pages = build_pages(rows["id"].to_numpy(), _matrix(rows["vector"], _width(rows["vector"])))
     flat = [page._replace(vectors=page.vectors.astype(np.int32).ravel()) for page in pages]
     tree = rows["tree"][0].as_py()
     return pa.Table.from_pylist(
