@@ -9,11 +9,13 @@ multi-level sort of Kurpicz, Mehnert, Sanders and Schimek, "Scalable distributed
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from creditloom.llm.arrays import (
     offsets_of,
@@ -68,8 +70,8 @@ def deal_suffixes(suffixes: Suffixes, strings: np.ndarray, group: int = 1) -> pa
         "count": pack_bytes(stretches.count.astype(np.uint8), runs),
         "lead": pack_bytes(stretches.lead.astype(np.uint8), runs),
         "shared": pack_bytes(shared.astype(np.uint8), runs),
-        "tails": pack_bytes(tails, offsets_of(tail_sizes)[runs]),
-        "before": pack_bytes(before, offsets_of(stretches.lead)[runs]),
+        "tails": _compress(tails, offsets_of(tail_sizes)[runs]),
+        "before": _compress(before, offsets_of(stretches.lead)[runs]),
     }
     return pa.table(columns, schema=RUNS)
 
@@ -91,10 +93,21 @@ def relay_suffixes(runs: pa.Table, window: int) -> pa.Table:
     suffixes = _unpack(runs, window)
     lengths = suffixes.stretches.suffix_lengths(window)
     order, _ = _merge(runs, lengths, window)
-    strings = front_decode(_sizes(runs, "shared"), unpack_bytes(runs["tails"])[0], lengths, window)
+    strings = front_decode(_sizes(runs, "shared"), _decompress(runs["tails"]), lengths, window)
     return deal_suffixes(suffixes.take(order), strings[order])
 
 
+def _compress(text: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Scraps of text have few long repeats, so the shuffle's usual codec hardly shrinks them."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(text[start:end]) for start, end in pairwise(offsets.tolist())]
+
+
+def _decompress(frames: pa.ChunkedArray) -> np.ndarray:
+    texts = map(zstandard.ZstdDecompressor().decompress, frames.to_pylist())
+    return np.frombuffer(b"".join(texts), np.uint8)
+
+
 def _sizes(runs: pa.Table, name: str) -> np.ndarray:
     return unpack_bytes(runs[name])[0].astype(np.int16)
 
@@ -105,12 +118,12 @@ def _unpack(runs: pa.Table, window: int) -> Suffixes:
     )
     stretches = Stretches(first, _sizes(runs, "count"), _sizes(runs, "lead"))
     before = np.zeros((len(first), window - seed_length(window)), np.uint8)
-    before[np.arange(before.shape[1]) < stretches.lead[:, None]] = unpack_bytes(runs["before"])[0]
+    before[np.arange(before.shape[1]) < stretches.lead[:, None]] = _decompress(runs["before"])
     return Suffixes(part, block, doc_id, before, stretches)
 
 
 def _merge(runs: pa.Table, lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    shared, tails = _sizes(runs, "shared"), unpack_bytes(runs["tails"])[0].tobytes()
+    shared, tails = _sizes(runs, "shared"), _decompress(runs["tails"]).tobytes()
     tail_offsets = offsets_of(np.maximum(lengths - shared, 0))
     offsets = unpack_lists(runs["first"])[1]
     return merge_runs(shared.tolist(), tails, tail_offsets.tolist(), offsets.tolist(), window)
