@@ -61,3 +61,18 @@ def test_quantizing_rounds_down_and_nulls_what_is_no_number(spark):
     row = [[0.5, -0.01, 0.0, None, math.nan, -math.inf, 1e30]]
     embeddings = small_table(spark, [row], "embedding array<float>")
     assert embeddings.select(quantize("embedding")).first()[0] == [32, -1, 0, *[None] * 4]
+
+
+@pytest.mark.parametrize("n_vectors", [0, 60])
+def test_a_saved_index_comes_back_whole(spark, out, n_vectors):
+    vectors = enumerate(np.random.default_rng(1).integers(-9, 9, (n_vectors, 3)).tolist())
+    table = small_table(spark, vectors, "vec_id long, vector array<long>")
+    index = VectorIndex.build(table, tree_rows=16)
+    with pytest.raises(FileNotFoundError):
+        VectorIndex.load(spark, out)
+    index.save(out)
+    loaded = VectorIndex.load(spark, out)
+    for name in ("pages", "cells"):
+        assert sorted(getattr(loaded, name).collect()) == sorted(getattr(index, name).collect())
+    for name in ("routers", "radii", "top_squares"):
+        assert np.array_equal(getattr(loaded, name), getattr(index, name))
