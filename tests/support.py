@@ -3,6 +3,7 @@
 import json
 import math
 import re
+import uuid
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -38,6 +39,18 @@ def tuples(frame, *columns) -> list[tuple]:
     return _sorted_rows(frame.select(*columns or "*").toArrow())
 
 
+def count_jobs(spark, work) -> int:
+    """The number of Spark jobs that a call starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def csv_in(*path) -> pd.DataFrame:
     """The rows of a report that a job wrote."""
     parts = sorted(Path(*path).glob("*.csv"))
