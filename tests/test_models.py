@@ -15,10 +15,16 @@ from creditloom.ml.catalog import DEFAULT_GRIDS, grid_points, make_learner
 from creditloom.ml.logistic import Logistic
 from creditloom.ml.training_set import TrainingSet
 from creditloom.ml.trees import Forest, Tree
-from creditloom.ml.tuning import cross_validate, grid_search
+from creditloom.ml.tuning import cross_validate, grid_search, held_out_predictions
 from creditloom.sources.models import load_model, save_and_rescore, save_model
 from tests import made_up
-from tests.support import block_folds, fit_preprocessing, newton_logistic, pair_counting_auc
+from tests.support import (
+    block_folds,
+    count_jobs,
+    fit_preprocessing,
+    newton_logistic,
+    pair_counting_auc,
+)
 
 # Features with few distinct values, so that MLlib considers every possible cut point.
 COARSE = replace(
@@ -242,6 +248,20 @@ def test_a_regression_that_stops_short_of_its_optimum_is_an_error(training, monk
         Logistic(0.1, "balanced").fit(training)
 
 
+def test_the_regressions_of_all_folds_and_candidates_share_their_scans(spark, training):
+    learners = [Logistic(c, weights) for c in (0.1, 1, 10) for weights in ("balanced", "none")]
+    alone = count_jobs(spark, lambda: learners[-1].fit(training))
+    assert count_jobs(spark, lambda: held_out_predictions(training, learners)) <= 2 * alone <= 40
+
+
+def test_a_regression_on_separable_classes_reaches_the_optimum(spark, table):
+    separable = table.assign(age=table.credit_risk * 10.0 + table.loan_id % 3)
+    loans, (values, labels) = spark.createDataFrame(separable), arrays(separable)
+    classifier = Logistic(100).fit(TrainingSet(loans, LOANS)).stages[1]
+    expected, _ = newton_logistic(values, labels, 100)
+    assert classifier.getOrDefault("coefficients") == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_default_grids_need_few_fits_per_fold():
     sizes = {}
     for name in DEFAULT_GRIDS:
