@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from creditloom.ml.logistic import Logistic
 from creditloom.ml.training_set import TrainingSet
 from creditloom.ml.trees import Forest, Tree
 from creditloom.ml.tuning import cross_validate, grid_search, held_out_predictions
+from creditloom.operators.roc import area_under_curve
 from creditloom.sources.models import load_model, save_and_rescore, save_model
 from tests import made_up
 from tests.support import (
@@ -262,6 +264,22 @@ def test_a_regression_on_separable_classes_reaches_the_optimum(spark, table):
     assert classifier.getOrDefault("coefficients") == pytest.approx(expected, abs=1e-6)
 
 
+def test_the_families_of_a_tree_search_share_the_draw_of_each_fold(training, monkeypatch):
+    draw = Mock(wraps=training_set.exact_split)
+    monkeypatch.setattr(training_set, "exact_split", draw)
+    held_out_predictions(training, [Tree(1, min_leaf=n, max_fit_rows=100) for n in (1, 2)])
+    assert draw.call_count == len(training.folds)
+
+
+def test_counting_tied_scores_first_gives_the_exact_auc(training):
+    scores = held_out_predictions(training, [Tree(1), Tree(4), Tree(4, min_split=10_000)])
+    keys = ["candidate", "fold"]
+    found = area_under_curve(scores, keys, mostly_tied=True).toPandas().set_index(keys).auc_roc
+    groups = scores.toPandas().groupby(keys)
+    expected = {key: pair_counting_auc(rows.true_label, rows.probability) for key, rows in groups}
+    assert found.to_dict() == pytest.approx(expected, abs=1e-12)
+
+
 def test_the_default_grids_need_few_fits_per_fold():
     sizes = {}
     for name in DEFAULT_GRIDS:
