@@ -8,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from creditloom import TableSpec
 from creditloom.plans.cleaning import run_cleaning, run_extract_cleaning, run_file_cleaning
 from creditloom.plans.preparation import run_preparation
-from creditloom.sources import files
+from creditloom.sources import extracts, files
 from tests.support import csv_in, tuples
 
 SPEC = TableSpec(
@@ -54,6 +54,15 @@ def test_a_file_without_line_breaks_in_cells_can_be_shared_among_tasks(spark, in
     assert tasks.task.nunique() > 3 and sorted(map(int, tasks.a)) == list(range(2000))
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, inbox, capsys):
+    folder = inbox(one="\n \t\nb,alter\n" + "1,2\n" * 500, two="z\na\n", three="\n")
+    headers = extracts._read_headers(spark, folder, SPEC.renames)
+    found = {Path(file).name: names for file, names in headers.collect()}
+    assert found == {"one.csv": ["b", "age"], "two.csv": ["z"]}
+    headers.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_extracts_are_pooled_by_name_and_absent_features_are_left_out(spark, inbox, out):
     folder = inbox(
         usual='id,paid,lebensalter,kind,note\n1,1,20,1,"a\nb"\n2,0,30\n3,7,99,1\n',
