@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from creditloom.sources.scratch import materialize, scratch_scope
 from creditloom.sources.storage import complete_folders, escape_glob, is_complete, require
 from creditloom.sources.tables import SCHEMAS, table_path
 
@@ -42,14 +43,12 @@ def append_to_tables(
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, part in divide(batch).items():
+        # Spark's cache would be several times as large, and each table would read all of it.
+        with scratch_scope(batch.sparkSession):
+            for name, part in divide(materialize(batch, "batch")).items():
                 folder = f"{output_dir}/{name}/batch={batch_id}"
                 if not is_complete(batch.sparkSession, folder):
                     part.write.parquet(folder, mode="overwrite")
-        finally:
-            batch.unpersist()
 
     return start(rows.writeStream.foreachBatch(append), f"{output_dir}/checkpoint", interval)
 

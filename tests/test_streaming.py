@@ -1,6 +1,7 @@
 """Streams reach the batch answer whatever the arrival order, through restarts and replays."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from creditloom.queries import streams, streams_sql
 from creditloom.sources.tables import read_table, table_path
 from creditloom.streaming import merged_table
 from creditloom.streaming.applications import validate
-from creditloom.streaming.arrivals import stream_table, wait_for
+from creditloom.streaming.arrivals import append_to_tables, read_appended, stream_table, wait_for
 from creditloom.streaming.decisions import DailyRunMetrics
 from tests import made_up
 from tests.support import assert_same_rows, run_sql, tuples
@@ -99,6 +100,20 @@ def test_validation_reads_each_row_once(spark, data_dir, out):
     assert n_read == read_table(spark, data_dir, "loan_applications").count()
 
 
+def test_a_batch_is_divided_from_a_scratch_table_that_is_freed_afterwards(spark, scores_dir, out):
+    sources = []
+
+    def divide(batch):
+        sources.append((batch.is_cached, [Path(urlparse(url).path) for url in batch.inputFiles()]))
+        return {"scores": batch}
+
+    wait_for(append_to_tables(stream_table(spark, scores_dir, "test_scores"), divide, out))
+    ((is_cached, paths),) = sources
+    assert not is_cached and paths and not any(path.exists() for path in paths)
+    expected = read_table(spark, scores_dir, "test_scores")
+    assert_same_rows(read_appended(spark, f"{out}/scores").toArrow(), expected.toArrow())
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, scores_dir, out):
     table = DailyRunMetrics(spark, out)
     query = table.follow(stream_table(spark, scores_dir, "test_scores"), interval="1 second")
