@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from creditloom import LOANS
-from creditloom.ml import trees
+from creditloom.ml import logistic, trees
 from creditloom.ml.training_set import TrainingSet
 from tests import made_up
 from tests.support import tuples
@@ -31,3 +31,33 @@ def test_the_forests_of_a_fold_share_its_binned_rows(training, monkeypatch):
     shared = trees.Forest.fit_folds(training, [(plain, 0), (weighted, 0), (plain, 1)])
     assert find.call_count == 2
     assert tuples(shared[0].nodes) == tuples(plain.fit_classifier(training.without(0)).nodes)
+
+
+def test_regressions_with_close_optima_share_their_way_there(spark, monkeypatch):
+    # Optima lie close together once there are enough rows to outweigh the penalty.
+    features = [f"randn({seed}) AS {name}" for seed, name in enumerate(LOANS.features)]
+    rows = spark.range(8000, numPartitions=1).selectExpr("id AS loan_id", *features)
+    labelled = rows.selectExpr("*", "int(age + randn(99) > 0) AS credit_risk")
+    training = TrainingSet(spark.createDataFrame(labelled.toPandas()), LOANS, n_folds=2)
+    learners = [logistic.Logistic(c) for c in (10, 30, 100, 300)]
+    scan = Mock(wraps=logistic.summed_log_losses)
+    monkeypatch.setattr(logistic, "summed_log_losses", scan)
+    alone, n_steps = learners[-1].fit_classifier(training.without(0)), scan.call_count
+    scan.reset_mock()
+
+    shared = logistic.Logistic.fit_folds(training, [(learner, 0) for learner in learners])
+    assert sum(len(call.args[2]) for call in scan.call_args_list) < 3 * n_steps
+    assert shared[-1].point() == pytest.approx(alone.point(), abs=1e-7)
+
+
+def test_a_refit_reaches_the_same_optimum_from_near_and_far(training, monkeypatch):
+    learner = logistic.Logistic(0.1)
+    optimum = learner.fit(training).stages[1]
+    far = logistic.LogisticClassifier([1.0] * len(LOANS.features), -2.0)
+    assert learner.refit(training, [far]).stages[1].point() == pytest.approx(
+        optimum.point(), abs=1e-7
+    )
+    scan = Mock(wraps=logistic.summed_log_losses)
+    monkeypatch.setattr(logistic, "summed_log_losses", scan)
+    learner.refit(training, [optimum])
+    assert scan.call_count == 1
