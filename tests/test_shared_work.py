@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 
 from creditloom import LOANS
-from creditloom.ml import logistic, trees
+from creditloom.ml import logistic, training_set, trees
 from creditloom.ml.training_set import TrainingSet
 from tests import made_up
-from tests.support import tuples
+from tests.support import count_jobs, tuples
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +61,12 @@ def test_a_refit_reaches_the_same_optimum_from_near_and_far(training, monkeypatc
     monkeypatch.setattr(logistic, "summed_log_losses", scan)
     learner.refit(training, [optimum])
     assert scan.call_count == 1
+
+
+def test_a_large_training_set_is_cut_into_files_without_a_shuffle(spark, loans, monkeypatch):
+    sets, rows = [], loans.coalesce(1)
+    shuffling = count_jobs(spark, lambda: sets.append(TrainingSet(rows, LOANS)))
+    monkeypatch.setattr(training_set, "_MAX_ROWS_PER_PARTITION", 150)
+    assert count_jobs(spark, lambda: sets.append(TrainingSet(rows, LOANS))) < shuffling
+    small, large = sets
+    assert len(large.rows.inputFiles()) == 4 and tuples(large.rows) == tuples(small.rows)
