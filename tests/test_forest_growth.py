@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from creditloom import LOANS
-from creditloom.ml import forest_growth
+from creditloom.ml import forest_growth, gini
+from creditloom.ml.bit_fields import BitFields
 from creditloom.ml.gini import Rules, grow_subtree
 from creditloom.ml.training_set import TrainingSet
 from creditloom.ml.trees import Forest
@@ -74,3 +75,30 @@ def test_every_node_takes_the_best_cut_among_its_features(weights, depth, min_sp
             left, right = sides(rows, node.feature_index, node.threshold)
             pending += [(node.right_child, 2 * key + 1, right), (node.left_child, 2 * key, left)]
     assert not pending and len(nodes["node"]) > 20
+
+
+@pytest.mark.parametrize(("n_bins", "bin_type"), [(32, "u1"), (300, "u2")])
+def test_crowded_nodes_are_split_like_the_others(monkeypatch, n_bins, bin_type):
+    generator, widths = np.random.default_rng(1), [1, 2, 3, 5, 10, n_bins, n_bins]
+    bins = np.array([generator.integers(0, width, 6000) for width in widths], bin_type)
+    labels = (bins[3] + bins[4] + generator.integers(0, 9, 6000) > 9).astype(bin_type)
+    cuts = np.arange(n_bins - 1.0)
+    cut_points = np.array([np.where(cuts < width - 1, cuts + 0.5, np.nan) for width in widths])
+    rules = Rules(cut_points, (1.7, 0.7), np.array([7], "u8"), 30, 2, 1)
+    draws, grown = generator.integers(1, 4, 6000).astype(bin_type), []
+    for crowd in (10**9, 200, 1):
+        monkeypatch.setattr(gini, "_CROWD", crowd)
+        monkeypatch.setattr(gini, "_ROWS_AT_ONCE", 700)
+        grown.append(pd.DataFrame(grow_subtree(rules, 0, 1, bins, labels, draws)))
+    assert len(grown[0]) > 500 and all(nodes.equals(grown[0]) for nodes in grown)
+
+
+@pytest.mark.parametrize(("top", "word_type", "n_words"), [(255, "u1", 3), (299, "u2", 2)])
+def test_rows_picked_from_bit_fields_are_short_and_unchanged(top, word_type, n_words):
+    generator, highest = np.random.default_rng(2), [top, 0, 31, 3, 4, 1, gini.MAX_DRAWS]
+    lines = np.array([generator.integers(0, most + 1, 900) for most in highest], word_type)
+    fields = BitFields(highest, lines.dtype)
+    words = fields.pack(lines[:-1])
+    fields.fill(words, -1, lines[-1])
+    pieces = [words[:, :1].tobytes(), words[:, 1:].tobytes()]
+    assert len(words) == n_words and np.array_equal(fields.unpack(pieces), lines)

@@ -9,6 +9,7 @@ import pytest
 from creditloom import LOANS
 from creditloom.ml import logistic, training_set, trees
 from creditloom.ml.training_set import TrainingSet
+from creditloom.sources.scratch import scratch_scope
 from tests import made_up
 from tests.support import count_jobs, tuples
 
@@ -33,6 +34,17 @@ def test_the_forests_of_a_fold_share_its_binned_rows(training, monkeypatch):
     assert tuples(shared[0].nodes) == tuples(plain.fit_classifier(training.without(0)).nodes)
 
 
+def test_trees_and_forests_share_the_draw_of_a_fold(loans, monkeypatch):
+    draw = Mock(wraps=training_set.exact_split)
+    monkeypatch.setattr(training_set, "exact_split", draw)
+    examples = TrainingSet(loans, LOANS, n_folds=2).without(0)
+    with scratch_scope(loans.sparkSession):
+        trees.Tree(1, max_fit_rows=100).fit_classifier(examples)
+    trees.Forest(1, n_trees=2, max_fit_rows=100).fit_classifier(examples)
+    assert draw.call_count == 1
+    assert tuples(examples.at_most(100, 1).rows) != tuples(examples.at_most(100, 2).rows)
+
+
 def test_regressions_with_close_optima_share_their_way_there(spark, monkeypatch):
     # Optima lie close together once there are enough rows to outweigh the penalty.
     features = [f"randn({seed}) AS {name}" for seed, name in enumerate(LOANS.features)]
